@@ -1,0 +1,27 @@
+"""The files that every run of a supervised model on labelled payments delivers."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paysieve.operators import metrics, reports
+from paysieve.runtime import checkpointed, together
+from paysieve.sources.storage import write_csv, write_table
+
+
+def write_assessment(
+    scored_payments: DataFrame, features: DataFrame, cut: float, folder: str
+) -> DataFrame:
+    """Write one model's ranked report, metrics and misclassified rows; return the report."""
+    report = checkpointed(reports.ranked_report(scored_payments))
+    scored = report.withColumnRenamed("fraud_predicted_proba", "score")
+
+    def write_metrics() -> None:
+        write_table(metrics.evaluate(scored).withColumn("threshold", F.lit(cut)), f"{folder}/metrics")
+
+    together(
+        report.sparkSession,
+        write_metrics,
+        lambda: write_csv(report.drop("model").orderBy("fraud_rank"), f"{folder}/ranked_report"),
+        lambda: write_table(reports.misclassified(scored, features), f"{folder}/misclassified"),
+    )
+    return report.drop("model")
