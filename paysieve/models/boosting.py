@@ -1,11 +1,15 @@
 """Gradient-boosted trees that stop when average precision no longer improves.
 
-MLlib can neither watch that metric nor continue a fit. But its first trees don't
-depend on how many follow, so a fit is scored after every boosting round in one
-scan, and then cut back to the round at which training should have stopped.
+MLlib can neither watch that metric nor continue a fit, so trees are added in
+instalments. Each is an MLlib fit in which a row weighs as much as the ensemble so
+far is wrong about it. Under those weights the best log-odds are exactly what the
+ensemble still lacks (Fithian and Hastie, "Local case-control sampling", Annals of
+Statistics 2014), so the instalments add up to one ordinary MLlib model.
 """
 
 import json
+import re
+from collections import Counter
 from collections.abc import Sequence
 from fractions import Fraction
 from typing import Self
@@ -16,28 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.draws import SEED
-from paysieve.models.classifier import (
-    MLLIB_COLUMNS,
-    Classifier,
-    node_table,
-    ranked_inputs,
-    with_leaves,
-    with_mllib_vector,
-)
+from paysieve.models.classifier import Classifier, ranked_inputs, with_leaves
 from paysieve.operators import metrics
+from paysieve.operators.blocks import with_mllib_vectors
 from paysieve.operators.oversampling import oversample
 from paysieve.operators.sampling import in_sample
 from paysieve.runtime import small_table
 from paysieve.schema import MODEL_INPUTS
 
+MAX_ROUNDS = 100
 MAX_DEPTH = 6
 MAX_BINS = 64
 LEARNING_RATE = 0.3
 PATIENCE = 10
 VALIDATION_SHARE = Fraction(1, 5)
-
-# Most fits stop within the first budget of trees; the last one is the limit.
-TREE_BUDGETS = (30, 100)
+ROUNDS_PER_INSTALMENT = 10
 
 
 class BoostedModel(Classifier):
@@ -54,26 +51,32 @@ class BoostedModel(Classifier):
     def train(cls, rows: DataFrame) -> Self:
         """Hold rows back before oversampling, so that no synthetic fraud derives from them."""
         held_back = in_sample(rows, VALIDATION_SHARE, "validation")
-        fitted = oversample(rows.where(~held_back)).rows
-        for budget in TREE_BUDGETS:
-            boosted = cls.fit_trees(fitted, budget)
-            curve = boosted.precision_by_round(rows.where(held_back))
-            if stop := stopping_round(curve):
-                return cls(_first_trees(rows.sparkSession, boosted.model, stop), curve[:stop])
-        return cls(boosted.model, curve)
+        return cls.fit(oversample(rows.where(~held_back)).rows, rows.where(held_back))
+
+    @classmethod
+    def fit(cls, rows: DataFrame, validation: DataFrame, max_rounds: int = MAX_ROUNDS) -> Self:
+        """Add trees until ``PATIENCE`` of them in a row have not helped on ``validation``."""
+        spark = rows.sparkSession
+        boosted = cls.fit_trees(rows, min(ROUNDS_PER_INSTALMENT, max_rounds))
+        while True:
+            curve = boosted.precision_by_round(validation)
+            n_rounds = stopping_round(curve) or max_rounds
+            if n_rounds <= len(curve):
+                return cls(_ensemble(spark, [boosted.model], n_rounds), curve[:n_rounds])
+            boosted = boosted.continued(rows, min(ROUNDS_PER_INSTALMENT, max_rounds - len(curve)))
 
     @classmethod
     def fit_trees(cls, rows: DataFrame, n_trees: int) -> Self:
         """Fit a fixed number of trees on the rows as they are."""
-        learner = GBTClassifier(
-            **MLLIB_COLUMNS,
-            maxIter=n_trees,
-            maxDepth=MAX_DEPTH,
-            maxBins=MAX_BINS,
-            stepSize=LEARNING_RATE,
-            seed=SEED,
-        )
-        return cls(learner.fit(with_mllib_vector(rows)))
+        return cls(_learner(n_trees).fit(with_mllib_vectors(rows)))
+
+    def continued(self, rows: DataFrame, n_trees: int) -> Self:
+        """This model with one more instalment of trees."""
+        error = vector_to_array("probability")[1 - F.col("fraud")].alias("error")
+        weighted = self.model.transform(with_mllib_vectors(rows)).select("fraud", "features", error)
+        instalment = _learner(n_trees).setWeightCol("error").fit(weighted)
+        total = self.model.getNumTrees + n_trees
+        return type(self)(_ensemble(rows.sparkSession, [self.model, instalment], total))
 
     def explanations(self, rows: DataFrame) -> dict[str, DataFrame]:
         spark = rows.sparkSession
@@ -85,33 +88,34 @@ class BoostedModel(Classifier):
 
     def split_counts(self, spark: SparkSession) -> DataFrame:
         """How many splits test each input, ranked."""
-        splits = node_table(spark, self.model).where("nodeData.leftChild >= 0")
-        counts = dict(splits.groupBy("nodeData.split.featureIndex").count().collect())
-        per_input = [counts.get(index, 0) for index in range(len(MODEL_INPUTS))]
-        return ranked_inputs(spark, per_input, "n_splits", "long")
+        counts = Counter(map(int, re.findall(r"If \(feature (\d+) ", self.model.toDebugString)))
+        per_input = [counts[index] for index in range(len(MODEL_INPUTS))]
+        return ranked_inputs(spark, per_input, "split_count", "long")
 
     def score_by_round(self, rows: DataFrame) -> DataFrame:
         """Each row once per ``round_no``, with the ``score`` of that many trees."""
-        weights = self.model.treeWeights
-        leaves = node_table(rows.sparkSession, self.model).where("nodeData.leftChild < 0")
-        steps = [[] for _ in weights]
-        for tree, _, value in sorted(leaves.select("treeID", "nodeData.id", "nodeData.prediction").collect()):
-            steps[tree].append(weights[tree] * value)
-
-        by_tree = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
-        taken = F.zip_with(by_tree, vector_to_array("leaf"), lambda tree, leaf: tree[leaf.cast("int")])
+        trees = self.model.toDebugString.split("  Tree ")[1:]
+        leaf_steps = [
+            [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
+            for weight, tree in zip(self.model.treeWeights, trees, strict=True)
+        ]
+        steps = F.zip_with(
+            F.from_json(F.lit(json.dumps(leaf_steps)), "array<array<double>>"),
+            vector_to_array("leaf"),
+            lambda tree, leaf: tree[leaf.cast("int")],
+        )
         kept = [column for column in rows.columns if column != "features"]
         # MLlib's margin is half the log-odds.
         margin = "aggregate(slice(steps, 1, round_no), 0D, (total, step) -> total + step)"
         return (
             with_leaves(self.model, rows)
-            .select(*kept, taken.alias("steps"))
-            .selectExpr("*", f"explode(sequence(1, {len(weights)})) AS round_no")
+            .select(*kept, steps.alias("steps"))
+            .selectExpr("*", f"explode(sequence(1, {len(trees)})) AS round_no")
             .selectExpr(*kept, "round_no", f"1 / (1 + exp(-2 * {margin})) AS score")
         )
 
     def precision_by_round(self, rows: DataFrame) -> list[float]:
-        """Average precision on labelled rows after each round; 0 if they hold no fraud."""
+        """Average precision on labelled rows after each tree; 0 if they hold no fraud."""
         staged = self.score_by_round(rows.select("fraud", "features"))
         steps = metrics.score_steps(staged.withColumnRenamed("round_no", "model"))
         areas = metrics.accumulate(steps).groupBy("model").agg(*metrics.curve_areas())
@@ -120,7 +124,7 @@ class BoostedModel(Classifier):
 
 
 def stopping_round(curve: Sequence[float], patience: int = PATIENCE) -> int | None:
-    """The first round, from 1, that ends ``patience`` rounds without a new best value."""
+    """The first boosting round, from 1, that ends ``patience`` of them without a new best value."""
     best = 0
     for index, value in enumerate(curve):
         if value > curve[best]:
@@ -130,12 +134,26 @@ def stopping_round(curve: Sequence[float], patience: int = PATIENCE) -> int | No
     return None
 
 
-def _first_trees(spark: SparkSession, model: GBTClassificationModel, n: int) -> GBTClassificationModel:
-    """The ensemble of a model's first ``n`` trees. Only the JVM API has its constructor."""
-    jvm, whole = spark._jvm, model._java_obj
-    head = jvm.java.util.Arrays.copyOf
-    shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        model.uid, head(whole.trees(), n), head(whole.treeWeights(), n)
+def _learner(n_trees: int) -> GBTClassifier:
+    return GBTClassifier(
+        labelCol="fraud",
+        maxIter=n_trees,
+        maxDepth=MAX_DEPTH,
+        maxBins=MAX_BINS,
+        stepSize=LEARNING_RATE,
+        seed=SEED,
     )
-    shorter.setFeaturesCol(MLLIB_COLUMNS["featuresCol"])
-    return GBTClassificationModel._from_java(shorter)
+
+
+def _ensemble(
+    spark: SparkSession, models: Sequence[GBTClassificationModel], n_trees: int
+) -> GBTClassificationModel:
+    """One model of the first ``n_trees`` trees of several. Only the JVM API has its constructor."""
+    gateway = spark.sparkContext._gateway
+    ml = gateway.jvm.org.apache.spark.ml
+    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, n_trees)
+    weights = gateway.new_array(gateway.jvm.double, n_trees)
+    trees[:] = [tree for model in models for tree in model._java_obj.trees()][:n_trees]
+    weights[:] = [weight for model in models for weight in model.treeWeights][:n_trees]
+    joined = ml.classification.GBTClassificationModel(models[0].uid, trees, weights)
+    return GBTClassificationModel._from_java(joined)

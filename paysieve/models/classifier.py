@@ -5,17 +5,16 @@ from collections.abc import Sequence
 from typing import ClassVar, Self
 
 from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.confusion import flag
-from paysieve.runtime import new_folder, small_table
+from paysieve.operators.blocks import with_mllib_vectors
+from paysieve.runtime import small_table
 from paysieve.schema import MODEL_INPUTS
 from paysieve.sources.storage import require
 
-MLLIB_COLUMNS = {"featuresCol": "_vector", "labelCol": "fraud"}
-
 
 class Classifier(ABC):
     """A fitted MLlib model over rows with ``id``, ``fraud`` and the scaled array ``features``."""
@@ -39,7 +38,7 @@ class Classifier(ABC):
         """Replace ``features`` by ``model``, the fraud probability ``score`` and the decision."""
         # A tree that has never seen a fraud has no probability for it.
         probability = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
-        scored = self.model.transform(with_mllib_vector(rows)).select(
+        scored = self.model.transform(with_mllib_vectors(rows)).select(
             *[column for column in rows.columns if column != "features"],
             F.lit(self.name).alias("model"),
             probability.alias("score"),
@@ -57,23 +56,11 @@ class Classifier(ABC):
         return cls(cls.model_type.load(path))
 
 
-def with_mllib_vector(rows: DataFrame) -> DataFrame:
-    """Add ``features`` in the form that MLlib reads."""
-    return rows.withColumn(MLLIB_COLUMNS["featuresCol"], array_to_vector("features"))
-
-
 def with_leaves(model: Model, rows: DataFrame) -> DataFrame:
     """Add ``leaf``: per tree, the number, from the left, of the leaf that a row ends in."""
     unused = (model.predictionCol, model.rawPredictionCol, model.probabilityCol)
     only_leaves = {model.leafCol: "leaf", **dict.fromkeys(unused, "")}
-    return model.transform(with_mllib_vector(rows), only_leaves)
-
-
-def node_table(spark: SparkSession, model: Model) -> DataFrame:
-    """The nodes of a tree model, numbered in preorder. MLlib shows them only when saving."""
-    path = new_folder(spark)
-    model.save(path)
-    return spark.read.parquet(f"{path}/data")
+    return model.transform(with_mllib_vectors(rows), only_leaves)
 
 
 def ranked_inputs(spark: SparkSession, values: Sequence[float], name: str, sql_type: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""NumPy on blocks of feature vectors, for the arithmetic that Spark SQL and MLlib lack."""
+"""Feature vectors in the forms that learners need: for MLlib, or as NumPy blocks in tasks."""
 
 import math
 from collections.abc import Callable, Iterator
@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,13 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def with_mllib_vectors(rows: DataFrame) -> DataFrame:
+    """The rows with ``features`` as MLlib vectors, whether they come as such or as arrays."""
+    if isinstance(rows.schema["features"].dataType, VectorUDT):
+        return rows
+    return rows.withColumn("features", array_to_vector("features"))
+
+
 def laid_out(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Checkpoint training rows in partitions and an order that depend on their ids alone.
 

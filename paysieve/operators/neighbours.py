@@ -13,56 +13,63 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.functions.draws import draw
+from paysieve.functions.draws import draw, draw_fraction
 from paysieve.operators.blocks import as_matrix, row_score
 from paysieve.operators.lookup import broadcast_if_small
 from paysieve.runtime import checkpointed
 
 N_NEIGHBOURS = 5
-EXACT_REACH = 1.0
-APPROXIMATE_REACH = 0.35
+APPROXIMATE_RECALL = 0.97
+CALIBRATION_POINTS = 1_000
 
 BLOCK_ROWS = 2_000
 MAX_CELLS = 50_000
 
-_MATRIX_ENTRIES = 2**22
+_MATRIX_ENTRIES = 2**19
 _ROUNDING = 1e-10
-_MATCHES = "id string, neighbour_id string, distance double"
+_MATCHES = "id string, neighbour_id string, distance double, depth double"
 
 
 def nearest_neighbours(
-    points: DataFrame,
-    k: int = N_NEIGHBOURS,
-    *,
-    reach: float = EXACT_REACH,
-    block_rows: int = BLOCK_ROWS,
+    points: DataFrame, k: int = N_NEIGHBOURS, *, recall: float = 1.0, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """The ``k`` nearest other rows of each ``id``, by ``features``; ties go to the lower id.
 
-    With ``reach`` below 1, a point skips the cells that only touch the outer part of its
-    search radius. That is much cheaper and rarely misses a neighbour. ``points`` is read
-    several times, so it should be stored.
+    With ``recall`` below 1, points skip the cells that only touch the outer part of their
+    search radius. An exact search for a sample decides how much can be skipped while still
+    finding that share of the neighbours. ``points`` is read repeatedly, so it should be stored.
     """
     n_points = points.count()
+    # A visit's depth is how far out in the search radius the visited cell begins, from 0 to 1.
+    points = points.select("id", "features", F.lit(0.0).alias("depth"))
     if n_points <= block_rows:
         one_block = points.selectExpr("*", "0 AS block", "true AS searches", "true AS is_candidate")
-        return _closest(_match_blocks(one_block, ["block"], k), k)
+        return _closest(_match_blocks(one_block, ["block"], k), k).drop("depth")
 
     pivots = _draw_pivots(points, min(MAX_CELLS, math.ceil(4 * n_points / block_rows)))
     home_cell = row_score(lambda block: _home_cells(block, pivots.value).astype(float))
-    placed = checkpointed(points.select("id", "features", home_cell.cast("int").alias("cell")))
-    # Of many equal vectors only the lowest ids can ever be chosen, one of them by the others only.
+    placed = checkpointed(points.withColumn("cell", home_cell.cast("int")))
+    # Of many equal vectors, only the k + 1 with the lowest ids can be anybody's neighbours.
     among_equals = F.row_number().over(Window.partitionBy("features").orderBy("id"))
-    candidates = checkpointed(placed.withColumn("_n", among_equals).where(f"_n <= {k + 1}").drop("_n"))
-
+    candidates = placed.withColumn("copy_no", among_equals).where(F.col("copy_no") <= k + 1)
+    candidates = checkpointed(candidates.drop("copy_no"))
     at_home = checkpointed(_closest(_search(placed, candidates, k, block_rows), k))
-    radii = at_home.where(F.col("neighbour_rank") == k).selectExpr("id", "distance AS radius")
-    visits = checkpointed(_visits(placed.join(radii, "id", "left"), pivots, k, reach))
-    abroad = _search(visits, candidates, k, block_rows)
-    return _closest(at_home.drop("neighbour_rank").unionByName(abroad), k)
+
+    def neighbours_of(chosen: Column, max_depth: float) -> DataFrame:
+        found = at_home.where(chosen)
+        radii = found.where(F.col("neighbour_rank") == k).selectExpr("id", "distance AS radius")
+        visits = _visits(placed.where(chosen).join(radii, "id", "left"), pivots, k, max_depth)
+        abroad = _search(checkpointed(visits), candidates, k, block_rows)
+        return _closest(found.drop("neighbour_rank").unionByName(abroad), k)
+
+    max_depth = 1.0
+    if recall < 1:
+        in_sample = draw_fraction("id", "calibration") < CALIBRATION_POINTS / n_points
+        max_depth = neighbours_of(in_sample, 1.0).agg(F.percentile("depth", recall)).first()[0]
+    return neighbours_of(F.lit(True), max_depth).drop("depth")
 
 
 def _draw_pivots(points: DataFrame, n_cells: int) -> Broadcast:
@@ -102,6 +109,7 @@ def _match_blocks(blocks: DataFrame, keys: list[str], k: int) -> DataFrame:
                 "id": searchers["id"].take(rows),
                 "neighbour_id": candidates["id"].take(columns),
                 "distance": distances,
+                "depth": searchers["depth"].take(rows),
             }
         )
 
@@ -126,39 +134,44 @@ def _best_in_block(searchers: pa.Table, candidates: pa.Table, k: int) -> tuple[n
     return rows[best], columns[best], distances[best]
 
 
-def _visits(points: DataFrame, pivots: Broadcast, k: int, reach: float) -> DataFrame:
-    """A copy of each point for every other cell that may hold one of its neighbours."""
+def _visits(points: DataFrame, pivots: Broadcast, k: int, max_depth: float) -> DataFrame:
+    """A copy of each point for every other cell that begins within ``max_depth`` of its radius."""
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = max(1, _MATRIX_ENTRIES // len(pivots.value))
         for batch in batches:
             for start in range(0, batch.num_rows, step):
                 part = batch.slice(start, step)
-                rows, cells = np.nonzero(_cells_in_reach(part, pivots.value, k, reach))
+                depths = _cell_depths(part, pivots.value, k)
+                rows, cells = np.nonzero(depths <= max_depth)
                 copies = part.select(["id", "features"]).take(rows)
+                copies = copies.append_column("depth", pa.array(depths[rows, cells]))
                 yield copies.append_column("cell", pa.array(cells, pa.int32()))
 
-    return points.mapInArrow(plan, "id string, features array<double>, cell int")
+    return points.mapInArrow(plan, "id string, features array<double>, depth double, cell int")
 
 
-def _cells_in_reach(points: pa.RecordBatch, pivots: np.ndarray, k: int, reach: float) -> np.ndarray:
-    """Whether a point's radius crosses the plane halfway between its pivot and each other one.
+def _cell_depths(points: pa.RecordBatch, pivots: np.ndarray, k: int) -> np.ndarray:
+    """Per point and other cell: the distance to the plane between their pivots, in radii.
 
-    A point with too few neighbours at home has no radius yet. The pivots are points too,
-    so it takes the distance within which it has ``k`` of them besides itself.
+    A point with too few neighbours at home has no radius. The pivots are points too, so it
+    must visit every cell within the distance at which it has ``k`` pivots besides itself.
     """
     home = points["cell"].to_numpy()
-    to_pivot, doubt = _squared_distances(as_matrix(points["features"]), pivots)
-    fallback = np.sqrt(np.partition(to_pivot + doubt, k, axis=1)[:, k]) if k < len(pivots) else np.inf
-    radius = reach * points["radius"].to_numpy(zero_copy_only=False)
-    radius = np.where(np.isnan(radius), fallback, radius)
-
     at_home = np.arange(len(home)), home
+    to_pivot, doubt = _squared_distances(as_matrix(points["features"]), pivots)
     excess = (to_pivot - doubt) - (to_pivot + doubt)[at_home][:, None]
-    pivot_gap = np.sqrt(np.add(*_squared_distances(pivots[home], pivots)))
-    in_reach = excess <= 2 * radius[:, None] * pivot_gap
-    in_reach[at_home] = False
-    return in_reach
+    to_plane = excess / (2 * np.sqrt(np.add(*_squared_distances(pivots[home], pivots))))
+
+    radius = points["radius"].to_numpy(zero_copy_only=False)[:, None]
+    limit = np.sqrt(np.partition(to_pivot + doubt, k)[:, [k]]) if k < len(pivots) else np.inf
+    depths = np.where(
+        np.isnan(radius),
+        np.where(to_plane <= limit, 0.0, np.inf),
+        np.maximum(to_plane, 0) / np.maximum(radius, _ROUNDING),
+    )
+    depths[at_home] = np.inf
+    return depths
 
 
 def _home_cells(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -174,5 +187,5 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray,
 
 def _closest(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
-    ranked = matches.select("id", rank.alias("neighbour_rank"), "neighbour_id", "distance")
+    ranked = matches.select("id", rank.alias("neighbour_rank"), "neighbour_id", "distance", "depth")
     return ranked.where(F.col("neighbour_rank") <= k)

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.draws import SEED, draw, draw_fraction
-from paysieve.operators.blocks import MAX_PARTITION_ROWS, laid_out
+from paysieve.operators.blocks import MAX_PARTITION_ROWS, laid_out, with_mllib_vectors
 from paysieve.operators.lookup import broadcast_if_small
-from paysieve.operators.neighbours import EXACT_REACH, N_NEIGHBOURS, nearest_neighbours
+from paysieve.operators.neighbours import N_NEIGHBOURS, nearest_neighbours
 from paysieve.operators.ordered import with_row_number
 from paysieve.operators.sampling import class_sizes
 from paysieve.runtime import checkpointed, small_table
 
-NEIGHBOUR_REACH_SETTING = "spark.paysieve.neighbourReach"
+NEIGHBOUR_RECALL_SETTING = "spark.paysieve.neighbourRecall"
 SYNTHETIC_ID_PREFIX = "synthetic-"
 
 _SAMPLES = "sample_no long, base_id string, neighbour_id string, gap double, features array<double>"
@@ -24,7 +24,7 @@ _SAMPLES = "sample_no long, base_id string, neighbour_id string, gap double, fea
 
 @dataclass(frozen=True)
 class BalancedSet:
-    """Real and synthetic rows, ready to fit on, and the class sizes of the real ones."""
+    """Real and synthetic rows, ready for MLlib, and the class sizes of the real ones."""
 
     rows: DataFrame
     real_sizes: tuple[int, int]
@@ -45,10 +45,10 @@ def synthetic_frauds(
         return small_table(spark, [], _SAMPLES)
 
     frauds = checkpointed(rows.where("fraud = 1").select("id", "features"))
-    reach = float(spark.conf.get(NEIGHBOUR_REACH_SETTING, str(EXACT_REACH)))
+    recall = float(spark.conf.get(NEIGHBOUR_RECALL_SETTING, "1"))
     bases = with_row_number(frauds.toDF("id", "base"), [], ["id"], "base_no", n_rows=n_fraud)
     segments = (
-        nearest_neighbours(frauds, k, reach=reach)
+        nearest_neighbours(frauds, k, recall=recall)
         .join(bases, "id")
         .join(frauds.toDF("neighbour_id", "neighbour"), "neighbour_id")
     )
@@ -81,4 +81,4 @@ def oversample(rows: DataFrame, seed: int = SEED) -> BalancedSet:
     """Bring the frauds up to the number of honest rows."""
     sizes = class_sizes(rows)
     balanced = with_synthetic(rows, synthetic_frauds(rows, sizes, seed=seed))
-    return BalancedSet(laid_out(balanced, n_rows=2 * max(sizes)), sizes)
+    return BalancedSet(laid_out(with_mllib_vectors(balanced), n_rows=2 * max(sizes)), sizes)

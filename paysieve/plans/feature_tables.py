@@ -11,8 +11,9 @@ from paysieve.operators.features import FeatureState, feature_table
 from paysieve.operators.flows import DICTIONARY_COLUMNS, encode_flows, fit_flows
 from paysieve.operators.history import with_history
 from paysieve.operators.statistics import fit_statistics
+from paysieve.plans.stages import load_flow_dictionary, store_flow_dictionary
 from paysieve.runtime import checkpointed, new_folder, together
-from paysieve.sources.storage import current_version, load_table, publish, write_csv, write_table
+from paysieve.sources.storage import current_version, publish, write_csv, write_table
 from paysieve.sources.tables import read_batch, read_feed, read_payments
 
 
@@ -20,13 +21,7 @@ def fit_flow_dictionary(spark: SparkSession, data_dir: str, output_dir: str | No
     """Learn and store the integer code of every payment flow."""
     flows = fit_flows(fill_gaps(read_payments(spark, data_dir)))
     with publish(spark, output_dir) as folder:
-        return _store_dictionary(flows, folder)
-
-
-def load_flow_dictionary(spark: SparkSession, dictionary_dir: str) -> DataFrame:
-    """Read the dictionary that ``fit_flow_dictionary`` or ``build_training_table`` stored."""
-    folder = current_version(spark, dictionary_dir, "flow dictionary")
-    return load_table(spark, f"{folder}/flow_dictionary", "flow dictionary")
+        return store_flow_dictionary(flows, folder)
 
 
 def encode_batch_flows(spark: SparkSession, data_dir: str, *, dictionary_dir: str | None = None) -> DataFrame:
@@ -57,7 +52,7 @@ def build_training_table(
             spark,
             lambda: write_csv(features, f"{folder}/features"),
             lambda: write_table(payments, f"{folder}/payments"),
-            lambda: _store_dictionary(state.flows, folder),
+            lambda: store_flow_dictionary(state.flows, folder),
             lambda: state.save(f"{folder}/feature_state"),
         )
     return features
@@ -94,10 +89,6 @@ def frozen_feed_features(spark: SparkSession, data_dir: str, *, state_dir: str |
     return state.transform(feed)
 
 
-def _store_dictionary(flows: DataFrame, folder: str) -> DataFrame:
-    return write_table(flows.select(*DICTIONARY_COLUMNS), f"{folder}/flow_dictionary")
-
-
 def _stored_dictionary(spark: SparkSession, data_dir: str, dictionary_dir: str | None) -> DataFrame:
     if dictionary_dir is None:
         dictionary_dir = new_folder(spark)

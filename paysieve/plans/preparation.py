@@ -8,7 +8,7 @@ from paysieve.operators.cleaning import fill_gaps
 from paysieve.operators.features import FeatureState, feature_table
 from paysieve.operators.history import with_history
 from paysieve.operators.lookup import broadcast_if_small
-from paysieve.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
+from paysieve.operators.neighbours import APPROXIMATE_RECALL, nearest_neighbours
 from paysieve.operators.oversampling import synthetic_frauds, with_synthetic
 from paysieve.operators.preparation import ROW_LABELS, PreparedData, unsplit_vectors
 from paysieve.operators.scaling import Scaler
@@ -86,7 +86,7 @@ def fraud_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_fraud_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find five similar frauds for each fraud with a narrower search, for very many frauds."""
-    return nearest_neighbours(_fraud_vectors(spark, data_dir), reach=APPROXIMATE_REACH)
+    return nearest_neighbours(_fraud_vectors(spark, data_dir), recall=APPROXIMATE_RECALL)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
