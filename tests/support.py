@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from paysieve.runtime import small_table
 from paysieve.schema import LABELLED, SUCCEEDED
 from paysieve.sources.tables import TABLE_SCHEMAS
 
@@ -106,3 +108,28 @@ def _sorted(table: pa.Table) -> pd.DataFrame:
     sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pandas()
+
+
+def roc_area(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The share of fraud and honest pairs that the scores put in order, by brute force."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
+def mean_precision(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """Average precision by its definition."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]]))
+
+
+def vectors(spark: SparkSession, points: np.ndarray, labels: Sequence[int] | None = None) -> DataFrame:
+    """Rows of ``id``, ``fraud`` and ``features``. The ids sort like the row numbers."""
+    labels = [0] * len(points) if labels is None else labels
+    rows = [(f"{n:05d}", int(labels[n]), point) for n, point in enumerate(points.astype(float))]
+    return small_table(spark, rows, "id string, fraud int, features array<double>")
+
+
+def read_csv_files(folder: str | Path) -> pd.DataFrame:
+    """The rows of a folder's CSV files, taken in name order."""
+    files = sorted(Path(folder).glob("part-*.csv"))
+    return pd.concat([pd.read_csv(file, dtype={"id": str}) for file in files], ignore_index=True)
