@@ -27,11 +27,6 @@ def utc_hour(instant: Column) -> Column:
     return F.pmod(whole(F.unix_micros(instant), HOUR), 24).cast("int")
 
 
-def utc_weekday(instant: Column) -> Column:
-    """The day of the week, from 0 for Monday."""
-    return F.weekday(utc_date(instant))
-
-
 def hour_start(instant: Column) -> Column:
     """The instant at which the hour began."""
     return F.timestamp_micros(whole(F.unix_micros(instant), HOUR) * HOUR)

@@ -36,7 +36,7 @@ def t_statistic(first: Column, second: Column) -> Column:
 def two_sided_p_value(t: Column, df: Column) -> Column:
     """The probability of a t at least this far from 0, to about twelve digits."""
     p = _tail_area(F.abs(t), df) / _tail_area(F.lit(0.0), df)
-    return F.when(t.isNotNull(), F.when(p < SMALLEST_P_VALUE, 0.0).otherwise(F.least(p, F.lit(1.0))))
+    return F.when(t.isNull(), None).when(p < SMALLEST_P_VALUE, 0.0).when(p > 1, 1.0).otherwise(p)
 
 
 def _tail_area(start: Column, df: Column) -> Column:

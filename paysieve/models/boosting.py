@@ -22,15 +22,14 @@ from pyspark.sql import functions as F
 from paysieve.functions.draws import SEED
 from paysieve.models.classifier import Classifier, ranked_inputs, with_leaves
 from paysieve.operators import metrics
-from paysieve.operators.blocks import with_mllib_vectors
+from paysieve.operators.blocks import for_mllib, with_mllib_vectors
 from paysieve.operators.oversampling import oversample
 from paysieve.operators.sampling import in_sample
-from paysieve.runtime import small_table
+from paysieve.runtime import small_table, together
 from paysieve.schema import MODEL_INPUTS
 
 MAX_ROUNDS = 100
 MAX_DEPTH = 6
-MAX_BINS = 64
 LEARNING_RATE = 0.3
 PATIENCE = 10
 VALIDATION_SHARE = Fraction(1, 5)
@@ -51,15 +50,21 @@ class BoostedModel(Classifier):
     def train(cls, rows: DataFrame) -> Self:
         """Hold rows back before oversampling, so that no synthetic fraud derives from them."""
         held_back = in_sample(rows, VALIDATION_SHARE, "validation")
-        return cls.fit(oversample(rows.where(~held_back)).rows, rows.where(held_back))
+        balanced, validation = together(
+            rows.sparkSession,
+            lambda: oversample(rows.where(~held_back)),
+            lambda: for_mllib(rows.where(held_back)),
+        )
+        return cls.fit(balanced.rows, validation)
 
     @classmethod
     def fit(cls, rows: DataFrame, validation: DataFrame, max_rounds: int = MAX_ROUNDS) -> Self:
         """Add trees until ``PATIENCE`` of them in a row have not helped on ``validation``."""
         spark = rows.sparkSession
         boosted = cls.fit_trees(rows, min(ROUNDS_PER_INSTALMENT, max_rounds))
+        curve = []
         while True:
-            curve = boosted.precision_by_round(validation)
+            curve += boosted.precision_by_round(validation, first_round=len(curve) + 1)
             n_rounds = stopping_round(curve) or max_rounds
             if n_rounds <= len(curve):
                 return cls(_ensemble(spark, [boosted.model], n_rounds), curve[:n_rounds])
@@ -92,7 +97,7 @@ class BoostedModel(Classifier):
         per_input = [counts[index] for index in range(len(MODEL_INPUTS))]
         return ranked_inputs(spark, per_input, "split_count", "long")
 
-    def score_by_round(self, rows: DataFrame) -> DataFrame:
+    def score_by_round(self, rows: DataFrame, first_round: int = 1) -> DataFrame:
         """Each row once per ``round_no``, with the ``score`` of that many trees."""
         trees = self.model.toDebugString.split("  Tree ")[1:]
         leaf_steps = [
@@ -104,23 +109,27 @@ class BoostedModel(Classifier):
             vector_to_array("leaf"),
             lambda tree, leaf: tree[leaf.cast("int")],
         )
+
+        def total(first: int | str, length: int | str) -> str:
+            return f"aggregate(slice(steps, {first}, {length}), 0D, (sum, step) -> sum + step)"
+
         kept = [column for column in rows.columns if column != "features"]
-        # MLlib's margin is half the log-odds.
-        margin = "aggregate(slice(steps, 1, round_no), 0D, (total, step) -> total + step)"
+        half_log_odds = f"earlier + {total(first_round, f'round_no - {first_round - 1}')}"
         return (
             with_leaves(self.model, rows)
             .select(*kept, steps.alias("steps"))
-            .selectExpr("*", f"explode(sequence(1, {len(trees)})) AS round_no")
-            .selectExpr(*kept, "round_no", f"1 / (1 + exp(-2 * {margin})) AS score")
+            .selectExpr("*", f"{total(1, first_round - 1)} AS earlier")
+            .selectExpr("*", f"explode(sequence({first_round}, {len(trees)})) AS round_no")
+            .selectExpr(*kept, "round_no", f"1 / (1 + exp(-2 * ({half_log_odds}))) AS score")
         )
 
-    def precision_by_round(self, rows: DataFrame) -> list[float]:
+    def precision_by_round(self, rows: DataFrame, first_round: int = 1) -> list[float]:
         """Average precision on labelled rows after each tree; 0 if they hold no fraud."""
-        staged = self.score_by_round(rows.select("fraud", "features"))
+        staged = self.score_by_round(rows.select("fraud", "features"), first_round)
         steps = metrics.score_steps(staged.withColumnRenamed("round_no", "model"))
         areas = metrics.accumulate(steps).groupBy("model").agg(*metrics.curve_areas())
         found = dict(areas.select("model", "average_precision").collect())
-        return [found.get(round_no) or 0.0 for round_no in range(1, self.model.getNumTrees + 1)]
+        return [found.get(n) or 0.0 for n in range(first_round, self.model.getNumTrees + 1)]
 
 
 def stopping_round(curve: Sequence[float], patience: int = PATIENCE) -> int | None:
@@ -139,7 +148,6 @@ def _learner(n_trees: int) -> GBTClassifier:
         labelCol="fraud",
         maxIter=n_trees,
         maxDepth=MAX_DEPTH,
-        maxBins=MAX_BINS,
         stepSize=LEARNING_RATE,
         seed=SEED,
     )

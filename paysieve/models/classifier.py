@@ -63,7 +63,9 @@ def with_leaves(model: Model, rows: DataFrame) -> DataFrame:
     return model.transform(with_mllib_vectors(rows), only_leaves)
 
 
-def ranked_inputs(spark: SparkSession, values: Sequence[float], name: str, sql_type: str) -> DataFrame:
+def ranked_inputs(
+    spark: SparkSession, values: Sequence[float], name: str, sql_type: str
+) -> DataFrame:
     """One value per model input, ranked from the largest; ties go by name."""
     pairs = sorted(zip(MODEL_INPUTS, values, strict=True), key=lambda pair: (-pair[1], pair[0]))
     rows = [(feature, value, rank) for rank, (feature, value) in enumerate(pairs, start=1)]

@@ -10,12 +10,13 @@ from paysieve.models.boosting import BoostedModel
 from paysieve.models.classifier import Classifier
 from paysieve.models.logistic import LogisticModel
 from paysieve.models.tree import TreeModel
+from paysieve.operators.history import with_history
 from paysieve.operators.oversampling import BalancedSet, oversample
 from paysieve.operators.preparation import PreparedData, Preprocessor
 from paysieve.operators.sampling import training_rows
 from paysieve.runtime import together
 
-CLASSIFIERS = {kind.name: kind for kind in (LogisticModel, TreeModel, BoostedModel)}
+CLASSIFIERS = (LogisticModel, TreeModel, BoostedModel)
 
 
 def fit_logistic_and_tree(balanced: BalancedSet) -> list[Classifier]:
@@ -46,6 +47,10 @@ class FraudScorer:
         """Train one kind of model on the training rows."""
         return cls(data.preprocessor, kind.train(training_rows(data.vectors())))
 
+    def features(self, payments: DataFrame) -> DataFrame:
+        """The feature table of filled payments, with histories among just those payments."""
+        return self.preprocessor.state.transform(with_history(payments))
+
     def score(self, features: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
         """Score a feature table that this scorer's feature state has made."""
         return self.classifier.score(self.preprocessor.scaler.scaled_vectors(features, keep))
@@ -53,7 +58,9 @@ class FraudScorer:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store all parts in ``folder``."""
         together(
-            spark, lambda: self.preprocessor.save(spark, folder), lambda: self.classifier.save(folder)
+            spark,
+            lambda: self.preprocessor.save(spark, folder),
+            lambda: self.classifier.save(folder),
         )
 
     @classmethod

@@ -1 +1 @@
-"""Reusable DataFrame transformations that know nothing of paths or jobs."""
+"""Reusable DataFrame transformations, and the fitted state that some of them need."""

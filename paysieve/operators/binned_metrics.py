@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.operators import metrics
-from paysieve.operators.lookup import broadcast_if_small, pinned
+from paysieve.operators.lookup import broadcast_summary, pinned
 
 BINS_PER_LOG_ODDS = 256
 MAX_LOG_ODDS = 40.0
@@ -61,7 +61,7 @@ def estimate_areas(scored: DataFrame) -> DataFrame:
 
 
 def estimate_best_cuts(scored: DataFrame) -> DataFrame:
-    """Like ``metrics.best_cuts``, with exact counts at a cut within ``F2_TOLERANCE`` of the best."""
+    """Like ``metrics.best_cuts``, for an exactly counted cut within ``F2_TOLERANCE`` of it."""
     # No cut inside a bin beats catching all of its frauds and none of its honest rows.
     ceiling = F.expr("max(try_divide(5 * tp, 5 * tp + 4 * fn + fp - mixed * honest))")
     estimates = metrics.best_cuts(metrics.cuts(binned_steps(scored)), ceiling.alias("ceiling"))
@@ -82,6 +82,6 @@ def _exact_where(
     rough_models = estimates.where(too_rough).select("model")
     if rough_models.isEmpty():
         return estimates
-    rough_scores = scored.join(broadcast_if_small(rough_models), "model", "left_semi")
+    rough_scores = scored.join(broadcast_summary(rough_models), "model", "left_semi")
     exact = measure(metrics.score_steps(rough_scores))
     return estimates.where(~too_rough).unionByName(exact, allowMissingColumns=True)

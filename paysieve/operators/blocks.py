@@ -17,9 +17,10 @@ from paysieve.runtime import checkpointed
 # Task functions travel with their code, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(paysieve)
 
-MIN_PARTITION_ROWS = 12_500
-MAX_PARTITION_ROWS = 250_000
-WORTHWHILE_PARTITIONS = 8
+# How many rows a learner gets through in the time that it takes to launch one more task.
+MLLIB_ROWS_PER_LAUNCH = 60_000
+NUMPY_ROWS_PER_LAUNCH = 3_000
+MAX_PARTITION_ROWS = 500_000
 REDUCTION_FAN_IN = 64
 
 _PARTIAL_SUM = "part int, total array<double>"
@@ -39,18 +40,28 @@ def with_mllib_vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector("features"))
 
 
-def laid_out(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+def laid_out(rows: DataFrame, rows_per_launch: int, n_rows: int | None = None) -> DataFrame:
     """Checkpoint training rows in partitions and an order that depend on their ids alone.
 
     Learners sample and batch by position, so this is what makes a seed repeat a fit on
-    another cluster or file layout. It also bounds the rows that one task holds.
+    another cluster or file layout. They scan the rows hundreds of times, so the number of
+    partitions weighs the work per task against the cost of launching it.
     """
     n_rows = rows.count() if n_rows is None else n_rows
-    wanted = min(WORTHWHILE_PARTITIONS, math.ceil(n_rows / MIN_PARTITION_ROWS))
-    partitions = max(1, wanted, math.ceil(n_rows / MAX_PARTITION_ROWS))
+    partitions = math.ceil(max(1, math.sqrt(n_rows / rows_per_launch), n_rows / MAX_PARTITION_ROWS))
     return checkpointed(rows.repartition(partitions, "id").sortWithinPartitions("id"))
 
 
+def for_mllib(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """The rows, ``laid_out`` for an MLlib learner."""
+    return laid_out(with_mllib_vectors(rows), MLLIB_ROWS_PER_LAUNCH, n_rows)
+
+
+def for_numpy(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """The rows' vectors, ``laid_out`` for ``sum_over_partitions``."""
+    return laid_out(rows.select("id", "features"), NUMPY_ROWS_PER_LAUNCH, n_rows)
+
+
 def row_score(score: Callable[[np.ndarray], np.ndarray]) -> Column:
     """Apply a function from a matrix to one number per row to the column ``features``."""
 
@@ -61,7 +72,9 @@ def row_score(score: Callable[[np.ndarray], np.ndarray]) -> Column:
     return score_block("features")
 
 
-def sum_over_partitions(rows: DataFrame, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+def sum_over_partitions(
+    rows: DataFrame, summarise: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
     """Add up one vector per partition of ``laid_out`` rows, made from its ``features``.
 
     The vectors are added in a tree and in a fixed order. No task receives more than

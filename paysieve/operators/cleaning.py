@@ -5,20 +5,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.schema import RAW_COLUMNS
+from paysieve.schema import NUMERIC_COLUMNS, RAW_COLUMNS
 
-MISSING_TEXT = "0"
+# What stands in for a null in each column that may have one.
+GAP_FILLERS = {**dict.fromkeys(NUMERIC_COLUMNS, 0), "status": "0", "flowname": "0"}
 
 
 def fill_gaps(payments: DataFrame) -> DataFrame:
     """Replace null numbers by 0 and null text by ``'0'``."""
-    return payments.na.fill(0).na.fill(MISSING_TEXT)
+    return payments.na.fill(GAP_FILLERS)
 
 
 def label_batch(honest: DataFrame, frauds: DataFrame) -> DataFrame:
-    """One labelled row per id. A payment that was exported as honest and then confirmed is fraud."""
-    labelled = honest.withColumn("fraud", F.lit(0)).unionByName(frauds.withColumn("fraud", F.lit(1)))
-    return one_row_per_key(labelled, ["id"], F.max_by, "fraud")
+    """One labelled row per id. A payment that is in both tables was confirmed as fraud."""
+    honest, frauds = honest.withColumn("fraud", F.lit(0)), frauds.withColumn("fraud", F.lit(1))
+    return one_row_per_key(honest.unionByName(frauds), ["id"], F.max_by, "fraud")
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:

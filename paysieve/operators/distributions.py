@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.operators.lookup import broadcast_if_small, pinned
+from paysieve.operators.lookup import broadcast_summary, pinned
 from paysieve.operators.quantiles import melt
 
 DENSITY_POINTS = 200
@@ -28,7 +28,7 @@ def histograms(table: DataFrame, bins: Mapping[str, int]) -> DataFrame:
         )
     )
     bin_no = F.expr("int(least(floor((value - low) * n_bins / (high - low)), n_bins - 1))")
-    placed = values.join(broadcast_if_small(ranges), "feature")
+    placed = values.join(broadcast_summary(ranges), "feature")
     counts = placed.groupBy("feature", bin_no.alias("bin_no")).count()
     all_bins = ranges.selectExpr("*", "explode(sequence(0, n_bins - 1)) AS bin_no")
     return all_bins.join(counts, ["feature", "bin_no"], "left").selectExpr(
@@ -51,7 +51,7 @@ def densities(table: DataFrame, columns: Sequence[str], points: int = DENSITY_PO
     on_grid = (
         values.groupBy("feature", "value")
         .count()
-        .join(broadcast_if_small(shapes.where("low < high")), "feature")
+        .join(broadcast_summary(shapes.where("low < high")), "feature")
         .selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no")
         .selectExpr("*", f"low + (high - low) * point_no / {points - 1} AS x")
     )

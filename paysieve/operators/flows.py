@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.payment import UNKNOWN_CODE
-from paysieve.operators.lookup import broadcast_if_small, pinned
+from paysieve.operators.lookup import broadcast_summary, pinned
 from paysieve.operators.ordered import with_row_number
 
 DICTIONARY_COLUMNS = ("flowname", "flow_code")
@@ -32,7 +32,7 @@ def fit_flows(payments: DataFrame) -> DataFrame:
 
 def encode_flows(payments: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add the dictionary's columns. A name that it lacks gets ``flow_code`` -1."""
-    encoded = payments.join(broadcast_if_small(dictionary), "flowname", "left")
+    encoded = payments.join(broadcast_summary(dictionary), "flowname", "left")
     return encoded.na.fill({"flow_code": UNKNOWN_CODE})
 
 

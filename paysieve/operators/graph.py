@@ -4,8 +4,10 @@ Every step is an equi-join or a partial aggregate, so a party with millions of
 partners is never gathered into a list, and each step is stored before the next.
 """
 
+from collections import defaultdict, deque
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from paysieve.operators.lookup import broadcast_if_small
 from paysieve.runtime import checkpointed, spooled
 
 ROLES = ("sender", "receiver")
+USUAL_HOPS = 8
+MAX_LEFTOVER_LINKS = 500_000
 
 
 def parties(payments: DataFrame) -> DataFrame:
@@ -39,8 +43,8 @@ def connected_parties(payments: DataFrame) -> DataFrame:
     the graph by a constant factor, so even a long chain takes a logarithmic number of steps
     (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
     """
-    both_ways = "inline(array((sender_id AS a, receiver_id AS b), (receiver_id AS a, sender_id AS b)))"
-    links = spooled(payments.selectExpr(both_ways).where("a != b").distinct())
+    ends = payments.selectExpr("stack(2, sender_id, receiver_id, receiver_id, sender_id) AS (a, b)")
+    links = spooled(ends.where("a != b").distinct())
     merges = []
     while not links.isEmpty():
         lowest = F.least(_ticket("a", len(merges)), F.min(_ticket("b", len(merges))))
@@ -48,6 +52,7 @@ def connected_parties(payments: DataFrame) -> DataFrame:
         links = spooled(_follow(_follow(links, "a", merge), "b", merge).where("a != b").distinct())
         merges.append(merge)
 
+    # The merges are composed from the last to the first, so most joins are between small tables.
     everyone = parties(payments).withColumn("root", F.col("party_id"))
     roots = reduce(lambda later, merge: _follow(merge, "root", later), [*merges[::-1], everyone])
     roots = spooled(roots)
@@ -59,19 +64,45 @@ def hops_from(origins: DataFrame, payments: DataFrame) -> DataFrame:
     """The fewest ``hops``, each from a sender to a receiver, to every party that can be reached.
 
     A breadth-first search. Payments to a party are dropped once it is reached, so each
-    step works on a smaller graph, and no list of visited parties is needed.
+    step works on a smaller graph, and no list of visited parties is needed. A search that
+    is still going after ``USUAL_HOPS`` is following thin chains; as soon as the links left
+    over fit one task, that task walks them to the end instead of a job per hop.
     """
     links = payments.select("sender_id", "receiver_id").distinct()
     frontier = checkpointed(origins.select("party_id"))
     layers = [frontier.withColumn("hops", F.lit(0))]
     while not frontier.isEmpty():
         links = checkpointed(links.join(frontier.toDF("receiver_id"), "receiver_id", "left_anti"))
+        if len(layers) > USUAL_HOPS and links.count() <= MAX_LEFTOVER_LINKS:
+            layers.append(_walk_leftover(links, frontier, first_hop=len(layers)))
+            break
         onward = links.join(frontier.toDF("sender_id"), "sender_id", "left_semi")
         frontier = checkpointed(onward.selectExpr("receiver_id AS party_id").distinct())
         layers.append(frontier.withColumn("hops", F.lit(len(layers))))
     return reduce(DataFrame.union, layers)
 
 
+def _walk_leftover(links: DataFrame, frontier: DataFrame, first_hop: int) -> DataFrame:
+    def walk(leftover: pa.Table) -> pa.Table:
+        receivers, hops = defaultdict(list), {}
+        for link in leftover.to_pylist():
+            receivers[link["sender_id"]].append(link["receiver_id"])
+            if link["from_frontier"]:
+                hops[link["receiver_id"]] = first_hop
+        queue = deque(hops)
+        while queue:
+            party = queue.popleft()
+            reached = [receiver for receiver in receivers[party] if receiver not in hops]
+            hops.update(dict.fromkeys(reached, hops[party] + 1))
+            queue.extend(reached)
+        columns = pa.schema({"party_id": pa.string(), "hops": pa.int32()})
+        return pa.table([list(hops), list(hops.values())], schema=columns)
+
+    starts = frontier.selectExpr("party_id AS sender_id", "true AS from_frontier")
+    marked = links.join(starts, "sender_id", "left")
+    return marked.groupBy().applyInArrow(walk, "party_id string, hops int")
+
+
 def _ticket(party: str, step: int) -> Column:
     return F.struct(draw(party, f"merge {step}").alias("ticket"), F.col(party).alias("party"))
 

@@ -8,7 +8,7 @@ new batch continue from a long past without sorting that past again.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.clock import DAY, SECOND, whole
@@ -49,14 +49,10 @@ def continue_history(past: DataFrame, new: DataFrame) -> DataFrame:
     payment shrinks to one summary per receiver. The tables must not share an id.
     """
     resume_at = new.groupBy("sender_id").agg(F.min(F.unix_micros("timestamp")).alias("_resume_at"))
-    relevant = _events(past.select(*HISTORY_INPUTS)).join(broadcast_if_small(resume_at), "sender_id")
+    relevant = past.select(*HISTORY_INPUTS).join(broadcast_if_small(resume_at), "sender_id")
     id_if_interleaved = F.when(F.col("_at") >= F.col("_resume_at"), F.col("id")).alias("id")
-    summaries = relevant.groupBy("sender_id", "receiver_id", id_if_interleaved).agg(
-        F.max("_at").alias("_at"),
-        F.sum("_payments").alias("_payments"),
-        F.sum("_failures").alias("_failures"),
-        F.max("_failed_at").alias("_failed_at"),
-    )
+    pairs = _events(relevant).groupBy("sender_id", "receiver_id", id_if_interleaved)
+    summaries = pairs.agg(*_summary())
     return _replay(checkpointed(_events(new).unionByName(summaries, allowMissingColumns=True)))
 
 
@@ -97,21 +93,29 @@ def _events(payments: DataFrame) -> DataFrame:
     )
 
 
+def _summary() -> list[Column]:
+    """Aggregates that merge events into one that stands for them all."""
+    return [
+        F.max("_at").alias("_at"),
+        F.sum("_payments").alias("_payments"),
+        F.sum("_failures").alias("_failures"),
+        F.max("_failed_at").alias("_failed_at"),
+    ]
+
+
 def _replay(events: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
     """Run the sender and pair windows, which share one shuffle, and keep the payments."""
     order = ["_at", "id", *tie_breakers]
     sliced = slice_groups(events, ["sender_id"], order)
     rows = sliced.rows
     if sliced.split_rows is not None:
-        for carries in (_pair_carries(sliced.split_rows), _sender_carries(sliced.split_rows)):
-            rows = rows.unionByName(carries, allowMissingColumns=True)
+        rows = rows.unionByName(_carries(sliced.split_rows), allowMissingColumns=True)
 
     sender = Window.partitionBy("sender_id", SLICE)
     so_far = sender.orderBy(*order).rowsBetween(_START, Window.currentRow)
     earlier_instants = sender.orderBy("_at").rangeBetween(_START, -1)
-    earlier_in_pair = (
-        Window.partitionBy("sender_id", SLICE, "receiver_id").orderBy(*order).rowsBetween(_START, -1)
-    )
+    pair = Window.partitionBy("sender_id", SLICE, "receiver_id")
+    earlier_in_pair = pair.orderBy(*order).rowsBetween(_START, -1)
     windowed = (
         rows.repartition("sender_id", SLICE)
         .withColumn("_failures", F.sum("_failures").over(so_far))
@@ -138,31 +142,27 @@ def _replay(events: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
     ).drop(SLICE, "_at", "_payments", "_paid_at", "_failures", "_failed_at", "_is_payment")
 
 
-def _pair_carries(events: DataFrame) -> DataFrame:
-    """Per pair and slice, a summary of its earlier slices. Having no id, it sorts first."""
-    earlier = Window.partitionBy("sender_id", "receiver_id").orderBy(SLICE).rowsBetween(_START, -1)
-    carries = events.groupBy("sender_id", "receiver_id", SLICE).agg(
-        F.max(F.max("_at")).over(earlier).alias("_at"),
-        F.sum(F.sum("_payments")).over(earlier).alias("_payments"),
-    )
-    return carries.where(F.col("_at").isNotNull())
-
-
-def _sender_carries(events: DataFrame) -> DataFrame:
-    """Per sender and slice, a summary of its earlier failures. Having no time, it sorts first.
+def _carries(events: DataFrame) -> DataFrame:
+    """Per slice, summaries of the slices before it: one for the sender and one for each pair.
 
-    Slices that begin at the same instant hold nothing but that instant, so their
-    failures count for one another but aren't earlier than one another.
+    Having no id, a summary sorts before the slice's own events. Slices that begin at the
+    same instant hold nothing but that instant, so their failures count for one another
+    but aren't earlier than one another.
     """
-    totals = events.groupBy("sender_id", SLICE).agg(
+    per_sender, per_pair = ["sender_id", SLICE], ["sender_id", SLICE, "receiver_id"]
+    totals = events.groupingSets([per_sender, per_pair], *per_pair).agg(
+        (F.grouping("receiver_id") == 0).alias("of_pair"),
         F.min("_at").alias("begins"),
-        F.sum("_failures").alias("failures"),
-        F.max("_failed_at").alias("failed_at"),
+        *_summary(),
     )
-    sender = Window.partitionBy("sender_id")
+    group = Window.partitionBy("sender_id", "receiver_id", "of_pair")
+    earlier = group.orderBy(SLICE).rowsBetween(_START, -1)
+    earlier_instants = group.orderBy("begins").rangeBetween(_START, -1)
+    of_pair = F.col("of_pair")
     return totals.select(
-        "sender_id",
-        SLICE,
-        F.sum("failures").over(sender.orderBy(SLICE).rowsBetween(_START, -1)).alias("_failures"),
-        F.max("failed_at").over(sender.orderBy("begins").rangeBetween(_START, -1)).alias("_failed_at"),
-    )
+        *per_pair,
+        F.when(of_pair, F.max("_at").over(earlier)).alias("_at"),
+        F.when(of_pair, F.sum("_payments").over(earlier)).alias("_payments"),
+        F.when(~of_pair, F.sum("_failures").over(earlier)).alias("_failures"),
+        F.when(~of_pair, F.max("_failed_at").over(earlier_instants)).alias("_failed_at"),
+    ).where("_payments > 0 OR _failures > 0")

@@ -1,28 +1,50 @@
-"""Joins against tables that are usually small: broadcast only after measuring."""
+"""The only place that broadcasts a table, and it measures the table first.
 
-from pyspark.sql import DataFrame
+A table that proves too large is joined by shuffle, where adaptive execution splits hot keys.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField
 
 from paysieve.runtime import checkpointed
 
-MAX_LOOKUP_ROWS = 50_000
-MAX_LOOKUP_BYTES = 32 * 2**20
-
+MAX_SUMMARY_ROWS = 20_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
-def pinned(table: DataFrame) -> DataFrame:
-    """Compute a summary table once: into a local table if it is small, else to a checkpoint."""
-    if table.isLocal():
-        return table
-    head = table.limit(MAX_LOOKUP_ROWS + 1).toArrow()
-    if head.num_rows > MAX_LOOKUP_ROWS or head.nbytes > MAX_LOOKUP_BYTES:
-        return checkpointed(table)
-    return table.sparkSession.createDataFrame(head, table.schema)
+_WORD_BYTES = 8
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Pin one side of a join, and broadcast it only if it proved small.
+def pinned(summary: DataFrame) -> DataFrame:
+    """Compute a summary once: into a local table if it is small, else to a checkpoint.
 
-    A larger one is joined by shuffle, where adaptive execution splits hot keys.
+    A summary has a row per flow, age, model or the like, so it is nearly always small.
     """
-    table = pinned(table)
-    return F.broadcast(table) if table.isLocal() else table
+    if summary.isLocal():
+        return summary
+    head = summary.limit(MAX_SUMMARY_ROWS + 1).toArrow()
+    if head.num_rows > MAX_SUMMARY_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+        return checkpointed(summary)
+    return summary.sparkSession.createDataFrame(head, summary.schema)
+
+
+def broadcast_summary(summary: DataFrame) -> DataFrame:
+    """A ``pinned`` summary as one side of a join, broadcast only if it proved small."""
+    summary = pinned(summary)
+    return F.broadcast(summary) if summary.isLocal() else summary
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store a flat table that grows with the data, and broadcast it only while it is small."""
+    table = checkpointed(table)
+    size = table.agg(F.sum(sum(_bytes_of(field) for field in table.schema))).first()[0] or 0
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
+
+def _bytes_of(field: StructField) -> Column:
+    """The room that a number, a text or an array of numbers takes in a row."""
+    if isinstance(field.dataType, StringType):
+        return _WORD_BYTES + F.zeroifnull(F.octet_length(field.name))
+    if isinstance(field.dataType, ArrayType):
+        return _WORD_BYTES * (1 + F.zeroifnull(F.array_size(field.name)))
+    return F.lit(_WORD_BYTES)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions import confusion
 from paysieve.functions.confusion import CELLS
-from paysieve.operators.lookup import broadcast_if_small, pinned
+from paysieve.operators.lookup import broadcast_summary, pinned
 from paysieve.operators.ordered import with_row_number, with_running_sums
 from paysieve.runtime import checkpointed
 
@@ -116,7 +116,7 @@ def cuts(steps: DataFrame) -> DataFrame:
     totals = steps.groupBy("model").agg(
         F.sum("frauds").alias("n_fraud"), F.sum("honest").alias("n_nonfraud")
     )
-    cells = accumulate(steps).join(broadcast_if_small(totals), "model")
+    cells = accumulate(steps).join(broadcast_summary(totals), "model")
     cells = cells.selectExpr(
         "*", "n_nonfraud - stopped AS tn", "stopped AS fp", "n_fraud - caught AS fn", "caught AS tp"
     )
@@ -137,6 +137,11 @@ def best_cuts(all_cuts: DataFrame, *also: Column) -> DataFrame:
     return winners.select("model", "best.*", *winners.columns[2:])
 
 
+def tuned_cuts(scored: DataFrame) -> DataFrame:
+    """The ``best_cuts`` among all of each model's distinct scores."""
+    return best_cuts(cuts(score_steps(scored)))
+
+
 def with_model_rank(evaluation: DataFrame) -> DataFrame:
     """Rank the models by falling average precision; nulls come last and ties go by name."""
     order = [F.isnull("average_precision"), -F.col("average_precision"), "model"]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.draws import draw, draw_fraction
 from paysieve.operators.blocks import as_matrix, row_score
-from paysieve.operators.lookup import broadcast_if_small
+from paysieve.operators.lookup import broadcast_summary
 from paysieve.runtime import checkpointed
 
 N_NEIGHBOURS = 5
@@ -88,13 +88,15 @@ def _search(searchers: DataFrame, candidates: DataFrame, k: int, block_rows: int
         F.ceil(F.count_if("is_candidate") / block_rows).alias("width"),
     )
     blocks = (
-        rows.join(broadcast_if_small(grids.where("height > 0 AND width > 0")), "cell")
+        rows.join(broadcast_summary(grids.where("height > 0 AND width > 0")), "cell")
         .selectExpr(
             "*",
             "pmod(xxhash64(id), if(searches, height, width)) AS own",
             "explode(sequence(0, if(searches, width, height) - 1)) AS other",
         )
-        .selectExpr(*rows.columns, "if(searches, own * width + other, other * width + own) AS block")
+        .selectExpr(
+            *rows.columns, "if(searches, own * width + other, other * width + own) AS block"
+        )
     )
     return _match_blocks(blocks, ["cell", "block"], k)
 

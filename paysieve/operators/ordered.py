@@ -13,23 +13,26 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from paysieve.functions.draws import SEED
+from paysieve.operators.lookup import MAX_SUMMARY_ROWS
 
 SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.paysieve.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
+SLICES_PER_PARTITION = 4
 
 # Together these bound the sample at a million rows.
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 20
 
-_AMONG_TIES = 1
-_FIRST_POSITION = "{}"
+_BEFORE_TIES, _AMONG_TIES, _AFTER_TIES = range(3)
+_LOWEST_POSITION = "{}"
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_START = Window.unboundedPreceding
 
 
 @dataclass(frozen=True)
@@ -53,19 +56,19 @@ def slice_groups(
     hold nothing else, so "strictly earlier" can be decided slice by slice.
     ``n_rows``, an upper bound on the table's rows, saves counting them.
     """
-    fields = [*keys, order[0], F.lit(_AMONG_TIES), *order[1:]]
-    named = [(F.col(f) if isinstance(f, str) else f).alias(f"f{i}") for i, f in enumerate(fields)]
-    located = table.withColumns({"_position": F.struct(*named), "_group": F.xxhash64(F.lit(0), *keys)})
-    cuts = _sample_cuts(located, f"f{len(keys) + 1}", n_rows)
-
-    def numbered(rows: DataFrame) -> DataFrame:
-        positions = [_FIRST_POSITION, *[cut.position for cut in cuts]]
-        return _with_slice(rows, positions).drop("_position", "_group")
+    located = table.withColumns(
+        {"_position": _position(keys, order), "_group": F.xxhash64(F.lit(0), *keys)}
+    )
+    n_rows = table.count() if n_rows is None else n_rows
+    slice_rows = _rows_per_slice(table.sparkSession, n_rows)
+    cuts = _sample_cuts(located, slice_rows) if n_rows > slice_rows else []
 
+    positions = [_LOWEST_POSITION, *[cut.position for cut in cuts]]
+    rows = _with_slice(located, positions)
     if not cuts:
-        return Sliced(numbered(located), None)
+        return Sliced(rows, None)
     split_groups = ", ".join({f"{cut.group}L" for cut in cuts})
-    return Sliced(numbered(located), numbered(located.where(f"_group IN ({split_groups})")))
+    return Sliced(rows, _with_slice(located.where(f"_group IN ({split_groups})"), positions))
 
 
 def with_running_sums(
@@ -77,21 +80,20 @@ def with_running_sums(
     n_rows: int | None = None,
 ) -> DataFrame:
     """Add, for each term, its sum over the group's rows up to and including this one."""
+    if n_rows is None and table.isLocal():
+        n_rows = MAX_SUMMARY_ROWS
     sliced = slice_groups(table.withColumns(dict(terms)), keys, order, n_rows=n_rows)
     rows = sliced.rows.withColumn("_is_row", F.lit(True))
     if sliced.split_rows is not None:
-        earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(_START, -1)
         carries = sliced.split_rows.groupBy(*keys, SLICE).agg(
-            *[F.sum(F.sum(name)).over(earlier).alias(name) for name in terms],
+            *[F.sum(F.sum(name)).over(earlier_slices).alias(name) for name in terms],
             F.lit(False).alias("_is_row"),
         )
         rows = rows.unionByName(carries, allowMissingColumns=True)
 
-    so_far = (
-        Window.partitionBy(*keys, SLICE)
-        .orderBy("_is_row", *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    carry_first = Window.partitionBy(*keys, SLICE).orderBy("_is_row", *order)
+    so_far = carry_first.rowsBetween(_START, Window.currentRow)
     return (
         rows.repartition(*keys, SLICE)
         .withColumns({name: F.sum(name).over(so_far) for name in terms})
@@ -112,33 +114,41 @@ def with_row_number(
     return with_running_sums(table, keys, order, {name: F.lit(1)}, n_rows=n_rows)
 
 
-def _sample_cuts(located: DataFrame, tie_field: str, n_rows: int | None) -> list[Row]:
+def _position(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
+    """A struct that sorts like the rows. Its field ``side`` lets a cut pass a row's ties."""
+    columns = [F.col(field) if isinstance(field, str) else field for field in (*keys, *order)]
+    fields = [column.alias(f"field{number}") for number, column in enumerate(columns)]
+    fields.insert(len(keys) + 1, F.lit(_AMONG_TIES).alias("side"))
+    return F.struct(*fields)
+
+
+def _rows_per_slice(spark: SparkSession, n_rows: int) -> int:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    return max(min_rows, math.ceil(n_rows / min(MAX_SLICES, SLICES_PER_PARTITION * partitions)))
+
+
+def _sample_cuts(located: DataFrame, slice_rows: int) -> list[Row]:
     """The ``group`` and, as JSON, the ``position`` of each cut, in rising order.
 
-    Every chosen row gives three cuts: before its ties, at itself and after its ties.
+    About one row in ``slice_rows`` of a group is chosen, so a small group has none. Each
+    gives three cuts: before its ties, at itself and after its ties.
     """
-    conf = located.sparkSession.conf
-    n_rows = located.count() if n_rows is None else n_rows
-    n_slices = min(MAX_SLICES, 2 * int(conf.get("spark.sql.shuffle.partitions")))
-    min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(min_rows, math.ceil(n_rows / n_slices))
-    if n_rows <= slice_rows:
-        return []
-
     stride = min(SAMPLES_PER_SLICE, slice_rows)
+    every_stride = f"filter(sample, (_, index) -> (index + 1) % {stride} = 0)"
     chosen = (
         located.select("_group", "_position")
         .sample(stride / slice_rows, SEED)
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list("_position")).alias("sample"))
-        .selectExpr("_group", f"explode(filter(sample, (_, i) -> (i + 1) % {stride} = 0)) AS chosen")
+        .selectExpr("_group AS group", f"explode({every_stride}) AS chosen")
     )
-    around = [F.col("chosen").withField(tie_field, F.lit(_AMONG_TIES + side)) for side in (-1, 0, 1)]
+    sides = (_BEFORE_TIES, _AMONG_TIES, _AFTER_TIES)
+    around = F.array(*[F.col("chosen").withField("side", F.lit(side)) for side in sides])
     return (
-        chosen.select(F.explode(F.array(*around)).alias("cut"), "_group")
-        .agg(F.sort_array(F.collect_set(F.struct("cut", "_group"))).alias("cuts"))
-        .select(F.inline("cuts"))
-        .select(F.col("_group").alias("group"), F.to_json("cut", _EXACT_JSON).alias("position"))
+        chosen.select(F.explode(around).alias("cut"), "group")
+        .agg(F.inline(F.sort_array(F.collect_set(F.struct("cut", "group")))))
+        .select("group", F.to_json("cut", _EXACT_JSON).alias("position"))
         .collect()
     )
 
@@ -152,4 +162,4 @@ def _with_slice(located: DataFrame, cuts: Sequence[str]) -> DataFrame:
         cut = F.get(F.from_json(F.lit(f"[{level}]"), array_type, _EXACT_JSON), SLICE)
         passed = F.when(cut <= F.col("_position"), 1).otherwise(0)
         located = located.withColumn(SLICE, F.expr(f"2 * {SLICE}") + passed)
-    return located
+    return located.drop("_position", "_group")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.draws import SEED, draw, draw_fraction
-from paysieve.operators.blocks import MAX_PARTITION_ROWS, laid_out, with_mllib_vectors
+from paysieve.operators.blocks import MAX_PARTITION_ROWS, for_mllib
 from paysieve.operators.lookup import broadcast_if_small
 from paysieve.operators.neighbours import N_NEIGHBOURS, nearest_neighbours
 from paysieve.operators.ordered import with_row_number
@@ -81,4 +81,4 @@ def oversample(rows: DataFrame, seed: int = SEED) -> BalancedSet:
     """Bring the frauds up to the number of honest rows."""
     sizes = class_sizes(rows)
     balanced = with_synthetic(rows, synthetic_frauds(rows, sizes, seed=seed))
-    return BalancedSet(laid_out(with_mllib_vectors(balanced), n_rows=2 * max(sizes)), sizes)
+    return BalancedSet(for_mllib(balanced, n_rows=2 * max(sizes)), sizes)

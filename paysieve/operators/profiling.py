@@ -14,7 +14,7 @@ from paysieve.functions.student import (
     t_statistic,
     two_sided_p_value,
 )
-from paysieve.operators.lookup import broadcast_if_small, pinned
+from paysieve.operators.lookup import broadcast_summary, pinned
 from paysieve.operators.ordered import with_row_number
 from paysieve.operators.quantiles import (
     QUARTILES,
@@ -81,7 +81,7 @@ def t_tests_by_class(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def mark_outliers(values: DataFrame, fences_by_feature: DataFrame) -> DataFrame:
     """Add to molten values the fences of their feature, and ``is_outlier``."""
-    fenced = values.join(broadcast_if_small(fences_by_feature), "feature", "left")
+    fenced = values.join(broadcast_summary(fences_by_feature), "feature", "left")
     is_outlier = outside(F.col("value"), F.col("lower_fence"), F.col("upper_fence"))
     return fenced.withColumn("is_outlier", is_outlier)
 
@@ -163,7 +163,7 @@ def box_plots_by_class(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     quartiles = exact_quantiles(values, keys, QUARTILES)
     value = F.col("value")
     lower, upper = fences(F.col("q1"), F.col("q3")).values()
-    boxes = values.join(broadcast_if_small(quartiles), keys).groupBy(*keys, *QUARTILES)
+    boxes = values.join(broadcast_summary(quartiles), keys).groupBy(*keys, *QUARTILES)
     return boxes.agg(
         F.count("*").alias("n"),
         F.least(F.min(F.when(value >= lower, value)), "q1").alias("whisker_low"),
@@ -174,7 +174,11 @@ def box_plots_by_class(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _extent() -> list[Column]:
-    return [F.count("*").alias("n"), F.min("value").alias("minimum"), F.max("value").alias("maximum")]
+    return [
+        F.count("*").alias("n"),
+        F.min("value").alias("minimum"),
+        F.max("value").alias("maximum"),
+    ]
 
 
 def _outlier_percent(among: Column) -> Column:

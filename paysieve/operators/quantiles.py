@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.arithmetic import fences
-from paysieve.operators.lookup import broadcast_if_small, pinned
+from paysieve.operators.lookup import broadcast_summary, pinned
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -54,7 +54,7 @@ def exact_quantiles(
                 *[_narrowed(F.col(name), p).alias(name) for name, p in probabilities.items()]
             )
         )
-        bracketed = values.join(broadcast_if_small(brackets), list(keys))
+        bracketed = values.join(broadcast_summary(brackets), list(keys))
         too_wide = " OR ".join(f"{name}.rows > {MAX_BRACKET_ROWS}" for name in probabilities)
         if brackets.where(too_wide).isEmpty():
             break

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.confusion import flag
-from paysieve.operators.lookup import broadcast_if_small
+from paysieve.operators.lookup import broadcast_summary
 from paysieve.operators.ordered import with_row_number
 from paysieve.operators.quantiles import exact_quantiles
 from paysieve.runtime import checkpointed
@@ -44,7 +44,8 @@ def ranked_report(scored_payments: DataFrame) -> DataFrame:
 
 def misclassified(scored_payments: DataFrame, features: DataFrame) -> DataFrame:
     """Wrong decisions with raw columns and features. A feature with a raw name ends in ``_dev``."""
-    names = {name: f"{name}_dev" if name in LABELLED_COLUMNS else name for name in FEATURE_COLUMNS[1:]}
+    columns = [name for name in FEATURE_COLUMNS if name != "id"]
+    names = {name: f"{name}_dev" if name in LABELLED_COLUMNS else name for name in columns}
     renamed = features.selectExpr("id", *[f"{old} AS {new}" for old, new in names.items()])
     errors = scored_payments.where(is_wrong()).join(renamed, "id")
     return errors.selectExpr("model", *RAW_COLUMNS, *names.values(), "fraud", "fraud_predicted")
@@ -68,4 +69,4 @@ def with_score_quantiles(
     """Add exact quantiles of each model's scores, taken over ``among`` or else over all rows."""
     values = (scored if among is None else among).selectExpr("model", "score AS value")
     quantiles = exact_quantiles(values, ["model"], probabilities)
-    return scored.join(broadcast_if_small(quantiles), "model", "left")
+    return scored.join(broadcast_summary(quantiles), "model", "left")

@@ -6,20 +6,33 @@ with literals: sizes are exact, yet the table is never shuffled or sorted.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from paysieve.functions.draws import DRAW_BITS, SEED, draw
-from paysieve.operators.lookup import broadcast_if_small
+from paysieve.operators.lookup import broadcast_summary
 from paysieve.operators.ordered import with_row_number
 from paysieve.runtime import small_table
 
 TEST_SHARE = Fraction(3, 10)
 N_FOLDS = 5
-BUCKET_BITS = 12
+BUCKET_BITS = 8
+
+_TARGETS = "stratum int, share_no int, bucket long, bucket_rows long, rank_in_bucket long"
+
+
+class _Target(NamedTuple):
+    stratum: int
+    share_no: int
+    bucket: int
+    bucket_rows: int
+    rank_in_bucket: int
 
 
 def in_sample(table: DataFrame, share: Fraction, purpose: str, seed: int = SEED) -> Column:
@@ -59,7 +72,8 @@ def class_sizes(table: DataFrame) -> tuple[int, int]:
 
 def balanced_weight(n_honest: int, n_fraud: int) -> Column:
     """A weight under which each class sums to half the number of rows."""
-    return (n_honest + n_fraud) / (2.0 * F.when(F.col("fraud") == 1, n_fraud).otherwise(n_honest))
+    class_size = F.when(F.col("fraud") == 1, n_fraud).otherwise(n_honest)
+    return F.try_divide(F.lit((n_honest + n_fraud) / 2), class_size)
 
 
 def positive_weight(n_honest: int, n_fraud: int) -> Column:
@@ -78,23 +92,34 @@ def _deal(table: DataFrame, shares: Sequence[Fraction], stratum: Column, ticket:
 
 
 def _first_rows_after(tickets: DataFrame, shares: Sequence[Fraction]) -> list[Row]:
-    """Per stratum and share, the row that follows that share in ticket order, if there is one."""
+    """Per stratum and share, the row that follows that share in ticket order, if there is one.
+
+    A histogram of the tickets tells which bucket holds that row. Only those buckets are ranked.
+    """
     tickets = tickets.withColumn("bucket", F.shiftright("ticket", DRAW_BITS - BUCKET_BITS))
-    histogram = tickets.groupBy("stratum", "bucket").count().toArrow().to_pandas()
-
-    wanted, n_rows = [], 0
-    for stratum, buckets in histogram.sort_values("bucket").groupby("stratum"):
-        counts = buckets["count"].to_numpy()
-        ends = counts.cumsum()
-        for share_no, share in enumerate(shares):
-            rank = math.floor(share * int(ends[-1]) + Fraction(1, 2)) + 1
-            at = ends.searchsorted(rank)
-            if at < len(ends):
-                rank_in_bucket = rank - (ends[at] - counts[at])
-                wanted.append((stratum, buckets["bucket"].iloc[at], share_no, rank_in_bucket))
-                n_rows += int(counts[at])
-
-    targets = small_table(tickets.sparkSession, wanted, "stratum int, bucket long, share_no int, wanted long")
-    near = tickets.join(broadcast_if_small(targets), ["stratum", "bucket"])
-    ranked = with_row_number(near, ["stratum", "share_no"], ["ticket", "id"], "rank", n_rows=n_rows)
-    return ranked.where("rank = wanted").select("stratum", "ticket", "id").collect()
+    histogram = sorted(tickets.groupBy("stratum", "bucket").count().collect())
+    targets = [
+        target
+        for _, buckets in groupby(histogram, key=attrgetter("stratum"))
+        for target in _targets(list(buckets), shares)
+    ]
+    wanted = small_table(tickets.sparkSession, targets, _TARGETS)
+    ranked = with_row_number(
+        tickets.join(broadcast_summary(wanted), ["stratum", "bucket"]),
+        ["stratum", "share_no"],
+        ["ticket", "id"],
+        "rank",
+        n_rows=sum(target.bucket_rows for target in targets),
+    )
+    return ranked.where("rank = rank_in_bucket").select("stratum", "ticket", "id").collect()
+
+
+def _targets(buckets: Sequence[Row], shares: Sequence[Fraction]) -> Iterator[_Target]:
+    """Where, in one stratum's histogram, the row after each share lies."""
+    n_rows, passed = sum(size for _, _, size in buckets), 0
+    rows_before = [math.floor(share * n_rows + Fraction(1, 2)) for share in shares]
+    for stratum, bucket, size in buckets:
+        for share_no, before in enumerate(rows_before):
+            if passed <= before < passed + size:
+                yield _Target(stratum, share_no, bucket, size, before - passed + 1)
+        passed += size

@@ -59,7 +59,8 @@ class Scaler:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a stored scaler; raises ``MissingOutputError`` if there is none."""
-        _, inputs, means, stds = zip(*sorted(load_table(spark, path, "scaler").collect()), strict=True)
+        rows = sorted(load_table(spark, path, "scaler").collect())
+        _, inputs, means, stds = zip(*rows, strict=True)
         return cls(inputs, means, stds)
 
     def _expressions(self) -> list[str]:

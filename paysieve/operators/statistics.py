@@ -1,10 +1,12 @@
 """The means, deviations and fences that payments are measured against."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.arithmetic import outside, steady_mean, steady_std, zscore
-from paysieve.operators.lookup import broadcast_if_small, pinned
+from paysieve.operators.lookup import broadcast_summary, pinned
 from paysieve.operators.quantiles import outlier_fences
 from paysieve.runtime import together
 
@@ -35,14 +37,24 @@ def fit_moments(payments: DataFrame) -> DataFrame:
     return (
         payments.selectExpr(f"inline(array({observations}))")
         .groupBy("feature", "grouped_by", "group_value")
-        .agg(F.count("*").alias("n"), steady_mean(value).alias("mean"), steady_std(value).alias("std"))
+        .agg(
+            F.count("*").alias("n"),
+            steady_mean(value).alias("mean"),
+            steady_std(value).alias("std"),
+        )
     )
 
 
-def amount_fences(payments: DataFrame) -> dict[str, Column]:
-    """``lower_fence`` and ``upper_fence`` of the amounts, as literals; null for no payments."""
-    row = outlier_fences(payments, [FENCED_COLUMN]).first()
-    return {name: F.lit(row and row[name]).cast("double") for name in ("lower_fence", "upper_fence")}
+def fit_amount_fences(payments: DataFrame) -> DataFrame:
+    """One row with the ``lower_fence`` and ``upper_fence`` of the amounts, if there are any."""
+    return outlier_fences(payments, [FENCED_COLUMN])
+
+
+def fence_literals(fences: DataFrame) -> dict[str, Column]:
+    """The result of ``fit_amount_fences`` as constant columns; null if it is empty."""
+    row = fences.first()
+    names = ("lower_fence", "upper_fence")
+    return {name: F.lit(row[name] if row else None).cast("double") for name in names}
 
 
 def fit_statistics(payments: DataFrame) -> DataFrame:
@@ -50,7 +62,7 @@ def fit_statistics(payments: DataFrame) -> DataFrame:
     moments, fences = together(
         payments.sparkSession,
         lambda: pinned(fit_moments(payments)),
-        lambda: amount_fences(payments),
+        lambda: fence_literals(fit_amount_fences(payments)),
     )
     fenced = (F.col("feature") == FENCED_COLUMN) & (F.col("grouped_by") == WHOLE_TABLE)
     return pinned(moments.withColumns({name: F.when(fenced, at) for name, at in fences.items()}))
@@ -58,19 +70,23 @@ def fit_statistics(payments: DataFrame) -> DataFrame:
 
 def with_global_scores(payments: DataFrame, statistics: DataFrame) -> DataFrame:
     """Add the ``GLOBAL_SCORES``, which compare a payment with the whole fitted table."""
-    fitted = {row.feature: row for row in statistics.where(F.col("grouped_by") == WHOLE_TABLE).collect()}
+    rows = statistics.where(F.col("grouped_by") == WHOLE_TABLE).collect()
+    fitted = {row.feature: row.asDict() for row in rows}
 
-    def literals(feature: str, *fields: str) -> list[Column]:
-        return [F.lit(fitted[feature][field] if fitted else None).cast("double") for field in fields]
+    def measure(score: Callable[..., Column], name: str, *fields: str) -> Column:
+        constants = [F.lit(fitted.get(name, {}).get(field)).cast("double") for field in fields]
+        return score(F.col(name), *constants)
 
-    outlier = outside(F.col(FENCED_COLUMN), *literals(FENCED_COLUMN, "lower_fence", "upper_fence"))
-    zscores = [zscore(F.col(name), *literals(name, "mean", "std")) for name in GLOBAL_ZSCORES]
-    return payments.withColumns(dict(zip(GLOBAL_SCORES, [outlier.cast("int"), *zscores], strict=True)))
+    scores = [
+        measure(outside, FENCED_COLUMN, "lower_fence", "upper_fence").cast("int"),
+        *[measure(zscore, name, "mean", "std") for name in GLOBAL_ZSCORES],
+    ]
+    return payments.withColumns(dict(zip(GLOBAL_SCORES, scores, strict=True)))
 
 
 def with_group_scores(payments: DataFrame, moments: DataFrame) -> DataFrame:
-    """Add the ``GROUP_SCORES``, which compare it with fitted payments of the same age, if any."""
-    moments = broadcast_if_small(moments)
+    """Add the ``GROUP_SCORES``, which compare a payment with fitted ones of the same age."""
+    moments = broadcast_summary(moments)
     for (name, by), column in zip(GROUP_ZSCORES, GROUP_SCORES, strict=True):
         fitted = moments.where(f"feature = '{name}' AND grouped_by = '{by}'")
         payments = (

@@ -52,7 +52,9 @@ def molten(table: str, columns: Sequence[str] = NUMERIC_COLUMNS) -> str:
     """A row of id, fraud, feature and value for each of a table's rows and columns."""
     names = ", ".join(f"'{name}'" for name in columns)
     values = ", ".join(f'"{name}"::DOUBLE' for name in columns)
-    return f"(SELECT id, fraud, unnest([{names}]) AS feature, unnest([{values}]) AS value FROM {table})"
+    return f"""(
+        SELECT id, fraud, unnest([{names}]) AS feature, unnest([{values}]) AS value FROM {table}
+    )"""
 
 
 def fences_of(table: str) -> str:
@@ -92,13 +94,16 @@ def with_calendar(table: str) -> str:
             SELECT *, {UTC_TIME} AS utc, coalesce(sender_age >= 67, false)::INT AS is_pension
             FROM {table}
         ), due AS (
-            SELECT *, (date_trunc('month', utc) - to_months(if(day(utc) = 1, 2, 1)))::DATE + 19 AS due_on
+            SELECT *,
+                (date_trunc('month', utc) - to_months(if(day(utc) = 1, 2, 1)))::DATE + 19 AS due_on
             FROM dated
         ), paid AS (
             SELECT *, if(isodow(due_on) = 5, due_on - 1, due_on) AS pension_pay_day FROM due
         )
-        SELECT *, hour(utc)::INT AS "hour", (isodow(utc) - 1)::INT AS weekday, day(utc)::INT AS "day",
-            (is_pension * (utc::DATE - pension_pay_day - 1))::INT AS pensionpaid_transaction_days_diff
+        SELECT *,
+            hour(utc)::INT AS "hour", (isodow(utc) - 1)::INT AS weekday, day(utc)::INT AS "day",
+            (is_pension * (utc::DATE - pension_pay_day - 1))::INT
+                AS pensionpaid_transaction_days_diff
         FROM paid
     )"""
 
@@ -132,8 +137,8 @@ def features_of(
         by_receiver AS (SELECT receiver_age AS age, {moments} FROM fitted GROUP BY 1),
         derived AS (
             SELECT p.* EXCLUDE (status, flowname),
-                CASE status WHEN 'PaymentFailedV0' THEN 0 WHEN 'PaymentSucceededV0' THEN 1 ELSE -1 END
-                    AS status,
+                CASE status WHEN 'PaymentFailedV0' THEN 0 WHEN 'PaymentSucceededV0' THEN 1
+                    ELSE -1 END AS status,
                 coalesce(codes.code, -1) AS flowname,
                 coalesce(rates.rate, overall.rate) AS flow_fraud_rate,
                 (amount < lower_fence OR amount > upper_fence)::INT AS amount_outlier,

@@ -41,8 +41,8 @@ def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_f2_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune each model's cut to the best F2, which favours catching fraud over calm."""
-    return metrics.best_cuts(metrics.cuts(metrics.score_steps(read_labelled_scores(spark, data_dir))))
+    """Tune each model's cut to the best F2, in which a miss counts as four false alarms."""
+    return metrics.tuned_cuts(read_labelled_scores(spark, data_dir))
 
 
 def approx_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,13 +38,14 @@ WITH counts AS (
     FROM (SELECT *, unnest([0, 1]) AS class FROM {LABELLED_SCORES}) GROUP BY ALL
 ), classes AS (
     SELECT model, class::VARCHAR AS report_line, {quotient("hits", "predicted")} AS "precision",
-        {quotient("hits", "support")} AS recall, {quotient("2 * hits", "predicted + support")} AS f1,
-        support, accuracy
+        {quotient("hits", "support")} AS recall,
+        {quotient("2 * hits", "predicted + support")} AS f1, support, accuracy
     FROM counts
 )
 SELECT * FROM classes
 UNION ALL
-SELECT model, 'macro avg', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT, min(accuracy)
+SELECT model, 'macro avg', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT,
+    min(accuracy)
 FROM classes GROUP BY model
 UNION ALL
 SELECT model, 'weighted avg', sum("precision" * support) / sum(support),

@@ -49,11 +49,12 @@ def approx_class_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the classes differ in amount, fee and ages, with nulls filled or dropped."""
     payments = read_payments(spark, data_dir)
-    filled, dropped = (
-        profiling.t_tests_by_class(rows, NUMERIC_COLUMNS).select(F.lit(rule).alias("null_rule"), "*")
-        for rule, rows in (("filled", fill_gaps(payments)), ("dropped", payments.na.drop()))
-    )
-    return filled.union(dropped).drop("mean_nonfraud", "mean_fraud")
+
+    def tested(rule: str, rows: DataFrame) -> DataFrame:
+        tests = profiling.t_tests_by_class(rows, NUMERIC_COLUMNS)
+        return tests.select(F.lit(rule).alias("null_rule"), "*").drop("mean_nonfraud", "mean_fraud")
+
+    return tested("filled", fill_gaps(payments)).union(tested("dropped", payments.na.drop()))
 
 
 def iqr_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,9 @@ def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.party_pair_counts(_filled(spark, data_dir))
 
 
-def exploratory_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def exploratory_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the eight main profile tables, and return the summary per class and column."""
     parts = (
         describe_by_class,

@@ -14,17 +14,21 @@ from paysieve.plans.exploration import BOX_PLOT_COLUMNS
 from paysieve.schema import LABELLED, MODEL_INPUTS
 
 _IS_OUTLIER = "(value < lower_fence OR value > upper_fence)"
-_FRAUD_TIMES = molten(with_calendar("(SELECT * FROM payments WHERE fraud = 1)"), ["hour", "weekday"])
+_FRAUD_TIMES = molten(
+    with_calendar("(SELECT * FROM payments WHERE fraud = 1)"), ["hour", "weekday"]
+)
 
 
 def _t_tests(values: str, in_first: str) -> str:
     """Per feature: both samples' sizes n1 and n2, their means m1 and m2, and t."""
     return f"""(
-        SELECT *, (m1 - m2) / nullif(sqrt((n1 * v1 + n2 * v2) / (n1 + n2 - 2) * (1 / n1 + 1 / n2)), 0)
-            AS t_statistic
+        SELECT *,
+            (m1 - m2) / nullif(sqrt((n1 * v1 + n2 * v2) / (n1 + n2 - 2) * (1 / n1 + 1 / n2)), 0)
+                AS t_statistic
         FROM (SELECT feature, count(a) AS n1, avg(a) AS m1, var_pop(a) AS v1,
                      count(b) AS n2, avg(b) AS m2, var_pop(b) AS v2
-              FROM (SELECT feature, if({in_first}, value, NULL) AS a, if({in_first}, NULL, value) AS b
+              FROM (SELECT feature, if({in_first}, value, NULL) AS a,
+                           if({in_first}, NULL, value) AS b
                     FROM {values})
               GROUP BY feature)
     )"""

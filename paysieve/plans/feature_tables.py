@@ -17,14 +17,18 @@ from paysieve.sources.storage import current_version, publish, write_csv, write_
 from paysieve.sources.tables import read_batch, read_feed, read_payments
 
 
-def fit_flow_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_flow_dictionary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn and store the integer code of every payment flow."""
     flows = fit_flows(fill_gaps(read_payments(spark, data_dir)))
     with publish(spark, output_dir) as folder:
         return store_flow_dictionary(flows, folder)
 
 
-def encode_batch_flows(spark: SparkSession, data_dir: str, *, dictionary_dir: str | None = None) -> DataFrame:
+def encode_batch_flows(
+    spark: SparkSession, data_dir: str, *, dictionary_dir: str | None = None
+) -> DataFrame:
     """Encode the batch's flows with the stored dictionary; an unseen flow gets -1."""
     dictionary = _stored_dictionary(spark, data_dir, dictionary_dir)
     batch = fill_gaps(read_batch(spark, data_dir))
@@ -45,7 +49,9 @@ def build_training_table(
 ) -> DataFrame:
     """Turn the labelled history into the feature table, and store it with all that was fitted."""
     payments = fill_gaps(read_payments(spark, data_dir))
-    state, history = together(spark, lambda: FeatureState.fit(payments), lambda: with_history(payments))
+    state, history = together(
+        spark, lambda: FeatureState.fit(payments), lambda: with_history(payments)
+    )
     features = checkpointed(state.transform(history))
     with publish(spark, output_dir) as folder:
         together(
@@ -65,7 +71,7 @@ def transform_new_batch(
     *,
     dictionary_dir: str | None = None,
 ) -> DataFrame:
-    """Turn the labelled batch into a feature table, with stored flow codes and its own statistics."""
+    """Turn the labelled batch into features, with stored flow codes and its own statistics."""
     dictionary = _stored_dictionary(spark, data_dir, dictionary_dir)
     batch = fill_gaps(read_batch(spark, data_dir))
     with publish(spark, output_dir) as folder:
@@ -74,12 +80,15 @@ def transform_new_batch(
     return features
 
 
-def frozen_feed_features(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
+def frozen_feed_features(
+    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+) -> DataFrame:
     """Build the model inputs of unlabelled live payments from a stored feature state."""
     if state_dir is None:
         state_dir = new_folder(spark)
+        fitted = FeatureState.fit(fill_gaps(read_payments(spark, data_dir)))
         with publish(spark, state_dir) as folder:
-            FeatureState.fit(fill_gaps(read_payments(spark, data_dir))).save(f"{folder}/feature_state")
+            fitted.save(f"{folder}/feature_state")
     folder = current_version(spark, state_dir, "feature state")
     state, feed = together(
         spark,

@@ -8,8 +8,13 @@ from paysieve.functions.payment import age_gap, calendar_features, fee_ratio, st
 from paysieve.operators import statistics
 from paysieve.operators.cleaning import fill_gaps
 from paysieve.operators.flows import flow_rates
-from paysieve.operators.history import HISTORY_FEATURES, HISTORY_INPUTS, continue_history, with_history
-from paysieve.operators.lookup import broadcast_if_small
+from paysieve.operators.history import (
+    HISTORY_FEATURES,
+    HISTORY_INPUTS,
+    continue_history,
+    with_history,
+)
+from paysieve.operators.lookup import broadcast_summary
 from paysieve.operators.quantiles import approximate_quartiles
 from paysieve.runtime import checkpointed
 from paysieve.schema import NUMERIC_COLUMNS
@@ -59,7 +64,7 @@ def approx_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each payment the size of its flow and the share of fraud in it."""
     payments = fill_gaps(read_payments(spark, data_dir))
-    rated = payments.join(broadcast_if_small(flow_rates(payments)), "flowname")
+    rated = payments.join(broadcast_summary(flow_rates(payments)), "flowname")
     return rated.select("id", "flowname", "flow_payments", "flow_fraud_rate")
 
 

@@ -11,7 +11,8 @@ JUDGED_LINES = r"""(
             OR f[9] != '' AND try_cast(regexp_extract(f[9], '^[+-]?\d+$') AS INT) IS NULL
             OR f[10] != '' AND try_cast(regexp_extract(f[10], '^[+-]?\d+$') AS INT) IS NULL
             THEN 'bad_number'
-        WHEN NOT regexp_full_match(f[8], '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?[+-]\d\d:\d\d')
+        WHEN NOT regexp_full_match(f[8],
+                '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?[+-]\d\d:\d\d')
             OR try_cast(f[8] AS TIMESTAMPTZ) IS NULL THEN 'bad_timestamp'
         ELSE 'good' END AS verdict
     FROM (SELECT *, string_split(line_text, ',') AS f FROM shard_lines)

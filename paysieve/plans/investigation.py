@@ -53,7 +53,7 @@ def fraud_circles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_party_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every party over how many successful payments money from a fraud party reaches it."""
+    """Tell how many successful payments it takes from someone involved in fraud to each party."""
     payments = read_payments(spark, data_dir)
     origins = graph.parties(payments.where("fraud = 1"))
     reached = graph.hops_from(origins, payments.where(F.col("status") == SUCCEEDED))

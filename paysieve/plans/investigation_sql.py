@@ -42,7 +42,8 @@ WITH RECURSIVE links AS (
 ), reach(party_id, other) AS (
     SELECT a, a FROM links UNION SELECT party_id, b FROM reach JOIN links ON other = a
 ), members AS (
-    SELECT party_id, min(other) AS circle_id, count(*) AS circle_parties FROM reach GROUP BY party_id
+    SELECT party_id, min(other) AS circle_id, count(*) AS circle_parties
+    FROM reach GROUP BY party_id
 ), totals AS (
     SELECT circle_id, count(*) AS circle_frauds, sum(amount) AS circle_amount
     FROM {PAYMENTS} JOIN members ON sender_id = party_id WHERE fraud = 1 GROUP BY circle_id

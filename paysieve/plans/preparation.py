@@ -7,7 +7,7 @@ from paysieve.operators import sampling
 from paysieve.operators.cleaning import fill_gaps
 from paysieve.operators.features import FeatureState, feature_table
 from paysieve.operators.history import with_history
-from paysieve.operators.lookup import broadcast_if_small
+from paysieve.operators.lookup import broadcast_summary
 from paysieve.operators.neighbours import APPROXIMATE_RECALL, nearest_neighbours
 from paysieve.operators.oversampling import synthetic_frauds, with_synthetic
 from paysieve.operators.preparation import ROW_LABELS, PreparedData, unsplit_vectors
@@ -24,7 +24,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("class_rows"),
         F.count_if(F.col("split") == "test").alias("class_test_rows"),
     )
-    sized = split.join(broadcast_if_small(sizes), "fraud")
+    sized = split.join(broadcast_summary(sizes), "fraud")
     return sized.select(*ROW_LABELS, "class_rows", "class_test_rows")
 
 
@@ -60,7 +60,9 @@ def prepare_training_set(
     return prepared
 
 
-def standardize_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def standardize_batch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit and store a scaler on the history's features, and scale the batch's with it."""
     payments = fill_gaps(read_payments(spark, data_dir))
     state, history, batch = together(
@@ -89,7 +91,9 @@ def approx_fraud_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(_fraud_vectors(spark, data_dir), recall=APPROXIMATE_RECALL)
 
 
-def smote_oversample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def smote_oversample(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the history balanced with synthetic frauds, and return those with their origins."""
     rows = unsplit_vectors(read_payments(spark, data_dir))
     samples = synthetic_frauds(rows, sampling.class_sizes(rows))

@@ -16,7 +16,9 @@ def _scaled(features: str) -> str:
     )"""
 
 
-_SPREAD = ", ".join(f"""max(value) FILTER (feature = '{name}') AS "{name}" """ for name in MODEL_INPUTS)
+_SPREAD = ", ".join(
+    f"""max(value) FILTER (feature = '{name}') AS "{name}" """ for name in MODEL_INPUTS
+)
 
 STANDARDIZE_BATCH = f"""
 WITH batch AS ({TRANSFORM_NEW_BATCH}) SELECT id, {_SPREAD} FROM {_scaled("batch")} GROUP BY id
@@ -36,7 +38,8 @@ WITH frauds AS (
     SELECT a.id, b.id AS neighbour_id, list_distance(a.vector, b.vector) AS distance
     FROM frauds AS a JOIN frauds AS b ON a.id != b.id
 )
-SELECT id, row_number() OVER (PARTITION BY id ORDER BY distance, neighbour_id)::INT AS neighbour_rank,
+SELECT id,
+    row_number() OVER (PARTITION BY id ORDER BY distance, neighbour_id)::INT AS neighbour_rank,
     neighbour_id, distance
 FROM distances QUALIFY neighbour_rank <= 5
 """

@@ -9,7 +9,7 @@ from paysieve.operators import metrics, reports
 from paysieve.operators.cleaning import fill_gaps
 from paysieve.operators.features import feature_table
 from paysieve.operators.history import with_history
-from paysieve.operators.lookup import broadcast_if_small
+from paysieve.operators.lookup import broadcast_summary
 from paysieve.runtime import checkpointed
 from paysieve.sources.storage import publish, write_csv
 from paysieve.sources.tables import read_labelled_scores, read_payments, read_table
@@ -23,7 +23,9 @@ ERROR_PROFILE_COLUMNS = (
 )
 
 
-def prediction_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prediction_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write per model every scored payment with its raw columns, ranked by probability."""
     report = reports.ranked_report(read_labelled_scores(spark, data_dir))
     return _publish_per_model(report, output_dir, "ranked_report")
@@ -34,8 +36,8 @@ def suspected_fraud_list(
 ) -> DataFrame:
     """Write per model the ranked payments at or above its best-F2 cut."""
     scored = checkpointed(read_labelled_scores(spark, data_dir).select("model", *SUSPECT_COLUMNS))
-    cuts = metrics.best_cuts(metrics.cuts(metrics.score_steps(scored))).select("model", "threshold")
-    suspects = scored.join(broadcast_if_small(cuts), "model").where("score >= threshold")
+    cuts = metrics.tuned_cuts(scored).select("model", "threshold")
+    suspects = scored.join(broadcast_summary(cuts), "model").where("score >= threshold")
     return _publish_per_model(reports.with_fraud_rank(suspects), output_dir, "suspects")
 
 

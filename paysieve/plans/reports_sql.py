@@ -13,7 +13,8 @@ FROM {LABELLED_SCORES} AS s
 """
 
 SUSPECTED_FRAUD_LIST = f"""
-SELECT model, id, sender_id, receiver_id, "timestamp", amount, fraud, score, threshold, {_FRAUD_RANK}
+SELECT model, id, sender_id, receiver_id, "timestamp", amount, fraud, score, threshold,
+    {_FRAUD_RANK}
 FROM {LABELLED_SCORES} JOIN ({BEST_F2_THRESHOLD}) USING (model) WHERE score >= threshold
 """
 
@@ -35,7 +36,8 @@ FROM {LABELLED_SCORES} GROUP BY id, fraud, amount HAVING n_wrong >= 2
 """
 
 ERROR_PROFILE = f"""
-SELECT model, if(s.fraud = fraud_predicted, 't', 'f') || if(fraud_predicted = 1, 'p', 'n') AS outcome,
+SELECT model,
+    if(s.fraud = fraud_predicted, 't', 'f') || if(fraud_predicted = 1, 'p', 'n') AS outcome,
     count(*) AS n_payments, sum(s.amount) AS total_amount, avg(s.amount) AS mean_amount,
     avg(transaction_time_diff) AS mean_transaction_time_diff,
     avg(seconds_diff_last_failed) AS mean_seconds_diff_last_failed,

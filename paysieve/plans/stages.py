@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.confusion import FIXED_CUT, flag
+from paysieve.models.boosting import BoostedModel
 from paysieve.models.classifier import Classifier
 from paysieve.models.supervised import FraudScorer
 from paysieve.operators import metrics, reports
 from paysieve.operators.cleaning import fill_gaps
 from paysieve.operators.flows import DICTIONARY_COLUMNS
-from paysieve.operators.history import with_history
 from paysieve.operators.preparation import ROW_LABELS, PreparedData
 from paysieve.operators.sampling import holdout_rows, training_rows
-from paysieve.runtime import checkpointed, new_folder, together
+from paysieve.runtime import checkpointed, together
 from paysieve.sources.storage import (
     current_version,
     load_table,
-    publish,
+    publish_once,
     write_csv,
     write_table,
     write_tables,
@@ -35,14 +35,22 @@ def load_flow_dictionary(spark: SparkSession, dictionary_dir: str) -> DataFrame:
     return load_table(spark, f"{folder}/flow_dictionary", "flow dictionary")
 
 
-def load_or_train_scorer(spark: SparkSession, data_dir: str, model_dir: str | None) -> FraudScorer:
-    """Load the boosted model from ``model_dir``. Without one, first train it on ``payments``."""
-    if model_dir is None:
-        model_dir = new_folder(spark)
-        scorer = FraudScorer.train(PreparedData.from_payments(read_payments(spark, data_dir)))
-        with publish(spark, model_dir) as folder:
-            scorer.save(spark, folder)
-    return FraudScorer.load(spark, current_version(spark, model_dir, "model"))
+def load_scorer(
+    spark: SparkSession, model_dir: str, kind: type[Classifier] = BoostedModel
+) -> FraudScorer:
+    """Read the model that a training job published, with its feature state and scaler."""
+    return FraudScorer.load(spark, current_version(spark, model_dir, "model"), kind)
+
+
+def train_scorer_once(spark: SparkSession, data_dir: str, model_dir: str) -> str:
+    """Return ``model_dir``, after training a boosted model on ``payments`` if it holds none."""
+
+    def train(folder: str) -> None:
+        data = PreparedData.from_payments(read_payments(spark, data_dir))
+        FraudScorer.train(data).save(spark, folder)
+
+    publish_once(spark, model_dir, train)
+    return model_dir
 
 
 def train_and_store(data: PreparedData, kind: type[Classifier], folder: str) -> DataFrame:
@@ -78,10 +86,9 @@ def store_classifier(data: PreparedData, classifier: Classifier, folder: str) ->
 def assess_batch(scorer: FraudScorer, batch: DataFrame, folder: str) -> DataFrame:
     """Score a labelled batch and report on it. Its labels choose the cut, and nothing else."""
     batch = write_table(fill_gaps(batch), f"{folder}/payments")
-    features = scorer.preprocessor.state.transform(with_history(batch))
-    features = write_table(features, f"{folder}/features")
+    features = write_table(scorer.features(batch), f"{folder}/features")
     scores = scorer.score(features, ["id", "fraud"])
-    best = metrics.best_cuts(metrics.cuts(metrics.score_steps(scores))).first()
+    best = metrics.tuned_cuts(scores).first()
     cut = best.threshold if best else FIXED_CUT
     decided = scores.withColumn("fraud_predicted", flag(F.col("score"), cut, inclusive=True))
     return write_assessment(decided.drop("fraud").join(batch, "id"), features, cut, folder)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from paysieve.operators.cleaning import fill_gaps
-from paysieve.operators.lookup import broadcast_if_small
+from paysieve.operators.lookup import broadcast_summary
 from paysieve.runtime import spooled
 from paysieve.schema import NUMERIC_COLUMNS, RAW, RAW_COLUMNS
 
@@ -53,7 +53,7 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     judged = spooled(judge_lines(lines))
     first_blocks = judged.where(F.col("opens_file").isNotNull())
     headers = first_blocks.groupBy("opens_file").agg(F.min("line_id").alias("line_id"))
-    data_lines = judged.join(broadcast_if_small(headers.select("line_id")), "line_id", "left_anti")
+    data_lines = judged.join(broadcast_summary(headers.select("line_id")), "line_id", "left_anti")
     return data_lines.drop("opens_file")
 
 

@@ -7,7 +7,7 @@ run's scaler, and nothing is deleted under a reader's feet.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -77,6 +77,14 @@ def publish(spark: SparkSession, output_dir: str | None) -> Iterator[str]:
     mark_complete(spark, folder)
 
 
+def publish_once(spark: SparkSession, output_dir: str, write: Callable[[str], object]) -> str:
+    """The current version folder of ``output_dir``, which ``write`` fills if there is none yet."""
+    if not published_versions(spark, output_dir):
+        with publish(spark, output_dir) as folder:
+            write(folder)
+    return current_version(spark, output_dir)
+
+
 def published_versions(spark: SparkSession, output_dir: str) -> list[str]:
     """The complete version folders of ``output_dir``, oldest first."""
     return complete_folders(spark, f"{output_dir}/v[0-9]*")

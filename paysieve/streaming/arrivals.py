@@ -10,8 +10,10 @@ from paysieve.sources.tables import stream_table
 from paysieve.streaming.running import catch_up, keep_aggregate
 
 
-def stream_shard_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append arriving CSV lines to the labelled table, each payment once, and set bad ones aside."""
+def stream_shard_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Append arriving CSV lines to the labelled table, once each, and set bad ones aside."""
     output_dir = output_dir or new_folder(spark)
     lines = shards.judge_lines(stream_table(spark, data_dir, "shard_lines").where("line_no != 1"))
     tables = {
@@ -26,7 +28,9 @@ def stream_shard_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
     return spark.read.schema(LABELLED).parquet(f"{output_dir}/payments")
 
 
-def stream_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the latest state of every live payment as repeats and corrections arrive."""
     states = (
         stream_table(spark, data_dir, "payment_feed")

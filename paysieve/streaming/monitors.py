@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from paysieve.functions.arithmetic import outside
 from paysieve.functions.clock import HOUR, hour_start, utc_date
@@ -10,9 +9,10 @@ from paysieve.functions.payment import is_failure
 from paysieve.operators.cleaning import fill_gaps
 from paysieve.operators.metrics import confusion_matrix
 from paysieve.operators.reports import label_scores
-from paysieve.operators.statistics import amount_fences
+from paysieve.operators.statistics import fence_literals, fit_amount_fences
 from paysieve.runtime import new_folder, together
 from paysieve.schema import FEED
+from paysieve.sources.storage import load_table, publish_once, write_table
 from paysieve.sources.tables import read_payments, stream_table
 from paysieve.streaming.deliveries import find_changes
 from paysieve.streaming.keyed_table import KeyedTable
@@ -52,15 +52,15 @@ def stream_outlier_counts(
 ) -> DataFrame:
     """Count live payments per hour: all, failed, outside the history's fences, and late."""
     output_dir = output_dir or new_folder(spark)
-    fences = amount_fences(fill_gaps(read_payments(spark, data_dir)))
+    fences = _frozen_fences(spark, data_dir, f"{output_dir}/fences")
     tests = {
         "n_payments": F.lit(True),
         "n_failed": is_failure(),
         "n_outliers": outside(F.col("amount"), *fences.values()),
         "n_late": F.unix_micros("received_at") - F.unix_micros("timestamp") > LATE_AFTER,
     }
-    payments = KeyedTable(spark, f"{output_dir}/payments", ["id"], FEED)
-    hours = KeyedTable(spark, f"{output_dir}/hours", ["hour_start"], StructType.fromDDL(HOURLY_COUNTS))
+    payments = KeyedTable(spark, f"{output_dir}/payments", ["id"], FEED.toDDL())
+    hours = KeyedTable(spark, f"{output_dir}/hours", ["hour_start"], HOURLY_COUNTS)
 
     def apply(delivery: DataFrame, batch_id: int) -> None:
         changes = find_changes(payments.read(before=batch_id), delivery)
@@ -77,6 +77,17 @@ def stream_outlier_counts(
     return hours.read().where("n_payments > 0")
 
 
+def _frozen_fences(spark: SparkSession, data_dir: str, fences_dir: str) -> dict[str, Column]:
+    """The history's fences as of the stream's first run, so that all its counts are comparable."""
+
+    def fit(folder: str) -> None:
+        history = fill_gaps(read_payments(spark, data_dir))
+        write_table(fit_amount_fences(history), f"{folder}/amount")
+
+    folder = publish_once(spark, fences_dir, fit)
+    return fence_literals(load_table(spark, f"{folder}/amount", "fence table"))
+
+
 def _hourly(payments: DataFrame, tests: dict[str, Column], sign: int) -> DataFrame:
     by_hour = fill_gaps(payments).groupBy(hour_start(F.col("timestamp")).alias("hour_start"))
     return by_hour.agg(*[(sign * F.count_if(test)).alias(name) for name, test in tests.items()])

@@ -42,8 +42,11 @@ def for_each_delivery(
     catch_up(stream.sparkSession, output_dir, deliveries=writer)
 
 
-def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], output_dir: str, name: str) -> DataFrame:
+def keep_aggregate(
+    aggregate: DataFrame, keys: Sequence[str], output_dir: str, name: str
+) -> DataFrame:
     """Upsert the changing rows of a streaming aggregate into a stored table, and return it."""
-    table = KeyedTable(aggregate.sparkSession, f"{output_dir}/{name}", keys, aggregate.schema)
+    columns = aggregate.schema.toNullable().toDDL()
+    table = KeyedTable(aggregate.sparkSession, f"{output_dir}/{name}", keys, columns)
     for_each_delivery(aggregate, output_dir, table.upsert)
     return table.read()

@@ -6,7 +6,7 @@ import pytest
 from paysieve.models.boosting import BoostedModel, stopping_round
 from paysieve.models.logistic import LogisticModel
 from paysieve.models.tree import TreeModel
-from paysieve.operators.blocks import laid_out
+from paysieve.operators.blocks import for_mllib
 from paysieve.operators.sampling import balanced_weight
 from paysieve.schema import MODEL_INPUTS
 from paysieve.sources.storage import MissingOutputError
@@ -23,7 +23,7 @@ def noisy_problem(n_rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 def test_the_logistic_fit_reaches_the_optimum_that_newtons_method_finds(spark):
     points, labels = noisy_problem(600, seed=0)
-    rows, weight = laid_out(vectors(spark, points, labels)), balanced_weight(*np.bincount(labels).tolist())
+    rows, weight = for_mllib(vectors(spark, points, labels)), balanced_weight(*np.bincount(labels).tolist())
     fitted = LogisticModel.fit_weighted(rows, weight)
 
     design, weights = np.c_[points, np.ones(600)], (300 / np.bincount(labels))[labels]
@@ -58,7 +58,7 @@ def test_boosting_stops_when_its_patience_is_used_up(curve, expected):
 def test_boosting_improves_across_instalments_and_stops_by_its_validation_curve(spark, tmp_path):
     points, labels = noisy_problem(1_500, seed=1)
     held_points, held_labels = noisy_problem(300, seed=2)
-    rows, held = laid_out(vectors(spark, points, labels)), vectors(spark, held_points, held_labels)
+    rows, held = for_mllib(vectors(spark, points, labels)), vectors(spark, held_points, held_labels)
     boosted = BoostedModel.fit(rows, held, max_rounds=24)
     n_rounds = boosted.model.getNumTrees
     assert n_rounds == len(boosted.validation_curve) == (stopping_round(boosted.validation_curve) or 24)

@@ -73,7 +73,7 @@ def test_a_frozen_state_handles_unseen_values_and_needs_no_labels(spark, cases):
 
 
 def test_lookups_too_large_to_broadcast_give_the_same_features(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(lookup, "MAX_LOOKUP_ROWS", 0)
+    monkeypatch.setattr(lookup, "MAX_SUMMARY_ROWS", 0)
     features = feature_table(fill_gaps(read_payments(spark, awkward_dir)))
     assert_same_rows(features, run_sql(awkward_dir, BUILD_TRAINING_TABLE))
 

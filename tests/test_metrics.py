@@ -50,7 +50,7 @@ def test_hand_worked_evaluation(six_rows):
 
 
 def test_hand_worked_best_cut(six_rows):
-    best = metrics.best_cuts(metrics.cuts(metrics.score_steps(six_rows))).first()
+    best = metrics.tuned_cuts(six_rows).first()
     assert (best.threshold, best.f2) == (0.4, pytest.approx(15 / 17))
 
 

@@ -2,7 +2,6 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.types import StructType
 
 from paysieve.runtime import small_table
 from paysieve.streaming import keyed_table, results_sql
@@ -17,7 +16,7 @@ from tests.support import assert_same_rows, deliver, run_sql
 def test_a_keyed_table_upserts_across_snapshots_and_counts_a_retried_batch_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "BATCHES_PER_SNAPSHOT", 3)
     columns = "key string, value int"
-    table = KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(columns))
+    table = KeyedTable(spark, str(tmp_path), ["key"], columns)
     expected = {}
     for batch_id, changes in enumerate([{"a": 1, "b": 1}, {"b": 2}, {"b": None, "c": 3}, {}, {"a": 5}]):
         table.upsert(small_table(spark, [("first try", 0)], columns), batch_id)
