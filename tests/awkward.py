@@ -58,9 +58,15 @@ def awkward_scores(payments: list[dict]) -> list[dict]:
     rows = [{"id": "stranger", "model": "coarse", "score": 0.9}]
     for row in payments:
         fine = min(1.0, rng.random() * 0.8 + 0.3 * row["fraud"])
-        scores = {"fine": rng.choice([fine] * 9 + [None]), "coarse": round(fine * 4) / 4, "flat": 0.5}
+        scores = {
+            "fine": rng.choice([fine] * 9 + [None]),
+            "coarse": round(fine * 4) / 4,
+            "flat": 0.5,
+        }
         scores["only_fraud" if row["fraud"] else "only_honest"] = rng.random()
-        rows += [{"id": row["id"], "model": model, "score": score} for model, score in scores.items()]
+        rows += [
+            {"id": row["id"], "model": model, "score": score} for model, score in scores.items()
+        ]
     return rows + rows[:50]
 
 

@@ -122,7 +122,9 @@ def mean_precision(labels: Sequence[int], scores: Sequence[float]) -> float:
     return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]]))
 
 
-def vectors(spark: SparkSession, points: np.ndarray, labels: Sequence[int] | None = None) -> DataFrame:
+def vectors(
+    spark: SparkSession, points: np.ndarray, labels: Sequence[int] | None = None
+) -> DataFrame:
     """Rows of ``id``, ``fraud`` and ``features``. The ids sort like the row numbers."""
     labels = [0] * len(points) if labels is None else labels
     rows = [(f"{n:05d}", int(labels[n]), point) for n, point in enumerate(points.astype(float))]

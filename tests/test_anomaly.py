@@ -17,7 +17,8 @@ from tests.support import vectors
 @pytest.fixture(scope="module")
 def points():
     """Clusters of 1,500 and 500 points. A constant and a copied input make them singular."""
-    cloud = np.random.default_rng(0).normal(np.repeat([-1.0, 2.0], [1_500, 500])[:, None], 0.3, (2_000, 8))
+    centres = np.repeat([-1.0, 2.0], [1_500, 500])[:, None]
+    cloud = np.random.default_rng(0).normal(centres, 0.3, (2_000, 8))
     cloud[:, 6], cloud[:, 7] = cloud[:, 0], 0.0
     return cloud
 
@@ -32,7 +33,9 @@ def test_kmeans_flags_the_higher_cluster_and_measures_from_its_mean(spark, point
     result = cluster(vectors(spark, points)).toPandas().sort_values("id")
     assert result.fraud_predicted.tolist() == [0] * 1_500 + [1] * 500
     high = points[1_500:]
-    assert result.distance[1_500:].tolist() == pytest.approx(np.linalg.norm(high - high.mean(axis=0), axis=1))
+    assert result.distance[1_500:].tolist() == pytest.approx(
+        np.linalg.norm(high - high.mean(axis=0), axis=1)
+    )
 
 
 def test_the_forest_isolates_planted_rows_whatever_the_layout(spark, points):
@@ -45,7 +48,8 @@ def test_the_forest_isolates_planted_rows_whatever_the_layout(spark, points):
 
 def test_the_forest_finds_equal_rows_exactly_average(spark):
     same = np.ones((40, 3))
-    assert IsolationForest.fit(vectors(spark, same), n_trees=3).anomaly_score(same) == pytest.approx(0.5)
+    forest = IsolationForest.fit(vectors(spark, same), n_trees=3)
+    assert forest.anomaly_score(same) == pytest.approx(0.5)
 
 
 def test_the_mixture_recovers_the_clusters_and_their_density(spark, points):
@@ -53,9 +57,11 @@ def test_the_mixture_recovers_the_clusters_and_their_density(spark, points):
     assert sorted(mixture.weights) == pytest.approx([0.25, 0.75])
     density = 0
     for part in (points[:1_500], points[1_500:]):
-        covariance, offsets = np.cov(part.T, bias=True) + 1e-6 * np.eye(8), points - part.mean(axis=0)
+        covariance = np.cov(part.T, bias=True) + 1e-6 * np.eye(8)
+        offsets = points - part.mean(axis=0)
         exponent = -((offsets @ np.linalg.inv(covariance)) * offsets).sum(axis=1) / 2
-        density += len(part) / 2_000 * np.exp(exponent) / np.sqrt(np.linalg.det(2 * np.pi * covariance))
+        scale = np.sqrt(np.linalg.det(2 * np.pi * covariance))
+        density += len(part) / 2_000 * np.exp(exponent) / scale
     assert mixture.log_likelihood(points) == pytest.approx(np.log(density), abs=1e-5)
     assert_planted_rows_score_highest(lambda rows: -mixture.log_likelihood(rows), points)
 
@@ -64,7 +70,8 @@ def test_the_autoencoders_gradient_equals_finite_differences(points):
     network, batch = Autoencoder.untrained((8, 6, 5, 3, 5, 6, 8)), points[::200]
 
     def loss(step):
-        return replace(network, parameters=network.parameters + step).reconstruction_error(batch).mean()
+        moved = replace(network, parameters=network.parameters + step)
+        return moved.reconstruction_error(batch).mean()
 
     numeric = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(network.parameters))]
     assert network.loss_and_gradient(batch)[1] == pytest.approx(numeric, abs=1e-7)
@@ -82,5 +89,7 @@ def test_the_autoencoder_learns_over_several_partitions_and_legs(spark, points,
 def test_partial_sums_add_up_through_a_tree_with_empty_partitions(spark, monkeypatch):
     monkeypatch.setattr(blocks, "REDUCTION_FAN_IN", 3)
     few = np.arange(16.0).reshape(8, 2)
-    total = blocks.sum_over_partitions(vectors(spark, few).repartition(11, "id"), lambda x: x.sum(axis=0))
+    total = blocks.sum_over_partitions(
+        vectors(spark, few).repartition(11, "id"), lambda x: x.sum(axis=0)
+    )
     assert total.tolist() == few.sum(axis=0).tolist()

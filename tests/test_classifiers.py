@@ -8,6 +8,7 @@ from paysieve.models.logistic import LogisticModel
 from paysieve.models.tree import TreeModel
 from paysieve.operators.blocks import for_mllib
 from paysieve.operators.sampling import balanced_weight
+from paysieve.plans.explanation import weighted_logistic_fit
 from paysieve.schema import MODEL_INPUTS
 from paysieve.sources.storage import MissingOutputError
 from tests.support import mean_precision, vectors
@@ -23,7 +24,8 @@ def noisy_problem(n_rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 def test_the_logistic_fit_reaches_the_optimum_that_newtons_method_finds(spark):
     points, labels = noisy_problem(600, seed=0)
-    rows, weight = for_mllib(vectors(spark, points, labels)), balanced_weight(*np.bincount(labels).tolist())
+    rows = for_mllib(vectors(spark, points, labels))
+    weight = balanced_weight(*np.bincount(labels).tolist())
     fitted = LogisticModel.fit_weighted(rows, weight)
 
     design, weights = np.c_[points, np.ones(600)], (300 / np.bincount(labels))[labels]
@@ -32,13 +34,21 @@ def test_the_logistic_fit_reaches_the_optimum_that_newtons_method_finds(spark):
         p = 1 / (1 + np.exp(-design @ beta))
         hessian = (design.T * weights * p * (1 - p)) @ design + ridge
         beta -= np.linalg.solve(hessian, design.T @ (weights * (p - labels)) + ridge @ beta)
-    minimum = weights @ np.logaddexp(0, (1 - 2 * labels) * (design @ beta)) + beta @ ridge @ beta / 2
+    losses = np.logaddexp(0, (1 - 2 * labels) * (design @ beta))
+    minimum = weights @ losses + beta @ ridge @ beta / 2
 
     assert fitted.objective(rows, weight) == pytest.approx(minimum, rel=1e-5)
     assert [*fitted.weights, fitted.intercept] == pytest.approx(beta, abs=0.01)
     assert fitted.weights[3] == 0
 
 
+def test_the_weighted_fit_job_beats_a_model_that_knows_nothing(spark, awkward_dir):
+    terms = weighted_logistic_fit(spark, awkward_dir).toPandas()
+    assert terms.feature.tolist() == [*MODEL_INPUTS, "intercept"]
+    (objective,) = terms.objective.unique()
+    assert (terms.coefficient[:-1] ** 2).sum() / 2 < objective < 300 * np.log(2)
+
+
 def test_a_tree_that_saw_no_fraud_is_one_honest_leaf(spark):
     rows = vectors(spark, noisy_problem(20, seed=0)[0])
     tree = TreeModel.train(rows)
@@ -61,7 +71,8 @@ def test_boosting_improves_across_instalments_and_stops_by_its_validation_curve(
     rows, held = for_mllib(vectors(spark, points, labels)), vectors(spark, held_points, held_labels)
     boosted = BoostedModel.fit(rows, held, max_rounds=24)
     n_rounds = boosted.model.getNumTrees
-    assert n_rounds == len(boosted.validation_curve) == (stopping_round(boosted.validation_curve) or 24)
+    assert n_rounds == len(boosted.validation_curve)
+    assert n_rounds == (stopping_round(boosted.validation_curve) or 24)
 
     def staged(table):
         scores = boosted.score_by_round(table).toPandas()

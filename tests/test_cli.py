@@ -26,7 +26,13 @@ def test_a_job_that_stores_nothing_has_its_table_published(spark, awkward_dir, t
 
 def test_one_jobs_output_folder_is_anothers_option(spark, awkward_dir, tmp_path):
     dictionary_dir = f"{tmp_path}/flows"
-    encode = ["encode_batch_flows", awkward_dir, f"{tmp_path}/out", "--dictionary-dir", dictionary_dir]
+    encode = [
+        "encode_batch_flows",
+        awkward_dir,
+        f"{tmp_path}/out",
+        "--dictionary-dir",
+        dictionary_dir,
+    ]
     with pytest.raises(SystemExit, match="No flow dictionary"):
         main(encode)
     main(["fit_flow_dictionary", awkward_dir, dictionary_dir, "--show", "0"])

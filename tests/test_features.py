@@ -46,7 +46,12 @@ EXPECTED = {
 @pytest.fixture(scope="module")
 def cases(spark):
     rows = [
-        payment(name, timestamp=utc(time), bankfees=10.0, **dict(zip(INPUT_COLUMNS, values, strict=True)))
+        payment(
+            name,
+            timestamp=utc(time),
+            bankfees=10.0,
+            **dict(zip(INPUT_COLUMNS, values, strict=True)),
+        )
         for name, (time, *values) in CASES.items()
     ]
     return frame(spark, rows)

@@ -27,6 +27,14 @@ def test_hops_follow_direction_and_take_shortcuts(spark):
     assert hops == {"a": 0, "o": 0, "b": 1, "d": 1, "g": 1, "c": 2, "e": 2, "f": 3}
 
 
+def test_hops_reach_the_end_of_a_very_long_chain(spark):
+    chain = [f"c{n}" for n in range(3_000)]
+    links = [*pairwise(chain), *pairwise(chain[::-1]), ("c1000", "c2000"), ("outsider", "c2999")]
+    origins = small_table(spark, [("c0",)], "party_id string")
+    hops = hops_from(origins, small_table(spark, links, LINKS)).collect()
+    assert sorted(hops) == sorted((f"c{n}", min(n, 1_001 + abs(n - 2_000))) for n in range(3_000))
+
+
 def test_an_empty_graph_has_no_circles_and_no_distances(spark):
     links = small_table(spark, [], LINKS)
     assert connected_parties(links).count() == 0

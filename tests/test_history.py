@@ -20,7 +20,11 @@ def brute_force(payments: list[dict]) -> dict[str, tuple]:
             if other["sender_id"] == this["sender_id"]
             and (other["timestamp"], other["id"]) <= (now, this["id"])
         ]
-        paid = [p["timestamp"] for p in so_far if p["receiver_id"] == this["receiver_id"] and p is not this]
+        paid = [
+            p["timestamp"]
+            for p in so_far
+            if p["receiver_id"] == this["receiver_id"] and p is not this
+        ]
         failed = [p["timestamp"] for p in so_far if p["status"] == FAILED]
         result[this["id"]] = (
             len(paid),
@@ -53,7 +57,9 @@ def test_failures_in_one_bulk_run_are_not_earlier_than_one_another(spark, tiny_s
 
 def test_continuing_a_history_equals_recomputing_it(spark, tiny_slices):
     past = awkward_payments(300, seed=7)
-    late = [row for row in awkward_payments(100, seed=8, prefix="p0") if row["timestamp"] >= BULK_RUN]
+    late = [
+        row for row in awkward_payments(100, seed=8, prefix="p0") if row["timestamp"] >= BULK_RUN
+    ]
     expected = brute_force(past + late)
     actual = by_id(continue_history(frame(spark, past), frame(spark, late)))
     assert actual == {row["id"]: expected[row["id"]] for row in late}

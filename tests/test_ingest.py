@@ -10,7 +10,16 @@ from paysieve.schema import SchemaError
 from paysieve.sources import shards
 from paysieve.sources.tables import read_payments
 from tests.awkward import awkward_files, csv_line
-from tests.support import assert_same_rows, deliver, frame, payment, read_csv_files, run_sql, settings, utc
+from tests.support import (
+    assert_same_rows,
+    deliver,
+    frame,
+    payment,
+    read_csv_files,
+    run_sql,
+    settings,
+    utc,
+)
 
 
 @pytest.fixture(scope="module")
@@ -21,19 +30,25 @@ def shard_dir(tmp_path_factory):
     return str(folder)
 
 
-def test_files_read_in_small_blocks_lose_only_their_first_line(spark, shard_dir, awkward_dir, tmp_path):
+def test_files_read_in_small_blocks_lose_only_their_first_line(
+    spark, shard_dir, awkward_dir, tmp_path
+):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
         loaded = ingest.load_labeled_shards(spark, shard_dir, str(tmp_path))
     assert_same_rows(loaded, run_sql(awkward_dir, f"SELECT * FROM {SHARD_PAYMENTS}"))
 
-    quarantine = {tuple(row) for row in spark.read.parquet(f"{tmp_path}/v000001/quarantine").collect()}
+    quarantine = {
+        tuple(row) for row in spark.read.parquet(f"{tmp_path}/v000001/quarantine").collect()
+    }
     assert ("a b+c_fraud.csv", "bad_shape", "cut,short") in quarantine
     assert ("a_nonfraud_0.csv", "bad_shape", "") in quarantine
     assert ("a_nonfraud_0.csv", "bad_number", shards.HEADER) in quarantine
     assert not {"a_nonfraud_2.csv", "a_nonfraud.csv"} & {name for name, _, _ in quarantine}
 
 
-def test_copies_of_a_line_get_consecutive_histories(spark, shard_dir, awkward_dir, tiny_slices, tmp_path):
+def test_copies_of_a_line_get_consecutive_histories(
+    spark, shard_dir, awkward_dir, tiny_slices, tmp_path
+):
     feature_tables.fit_flow_dictionary(spark, awkward_dir, str(tmp_path))
     features = ingest.shards_to_feature_table(spark, shard_dir, dictionary_dir=str(tmp_path))
     expected = features_of(SHARD_PAYMENTS, fitted=SHARD_PAYMENTS, coded=PAYMENTS)
@@ -49,9 +64,15 @@ def test_windows_line_ends_are_read_and_gaps_can_be_kept(spark, tmp_path):
 
 def test_the_snapshot_keeps_any_text_and_a_rerun_replaces_it(spark, tmp_path):
     # Made-up texts that each break some CSV dialect.
-    texts = ["", " ", ' "a", b ', "back\\", '\\"', "two\nlines", "cr\r\nlf", "\t", "#", "\\N", "支払い"]
+    texts = ["", " ", ' "a", b ', "back\\", '\\"']
+    texts += ["two\nlines", "cr\r\nlf", "\t", "#", "\\N", "支払い"]
     rows = [
-        payment(f"{n:02d}", flowname=text, amount=0.1 + 1e-16 * n, timestamp=utc(f"2025-01-01 00:00:00.{n:06d}"))
+        payment(
+            f"{n:02d}",
+            flowname=text,
+            amount=0.1 + 1e-16 * n,
+            timestamp=utc(f"2025-01-01 00:00:00.{n:06d}"),
+        )
         for n, text in enumerate(texts)
     ]
     deliver(tmp_path, "payments", rows[::-1])
@@ -75,7 +96,11 @@ def test_merging_a_batch_again_changes_nothing(spark, awkward_dir, tmp_path):
 
 
 def test_a_wrong_schema_is_refused_with_all_its_faults(spark, tmp_path):
-    wrong = frame(spark, [payment("a")]).selectExpr("* EXCEPT (amount, fraud)", "string(amount) AS amount")
+    wrong = frame(spark, [payment("a")]).selectExpr(
+        "* EXCEPT (amount, fraud)", "string(amount) AS amount"
+    )
     wrong.write.parquet(f"{tmp_path}/payments.parquet")
-    with pytest.raises(SchemaError, match="amount should be double but is string; fraud .* missing"):
+    with pytest.raises(
+        SchemaError, match="amount should be double but is string; fraud .* missing"
+    ):
         read_payments(spark, str(tmp_path))

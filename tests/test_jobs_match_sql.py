@@ -71,7 +71,9 @@ def results(request, cases) -> Iterator[dict[tuple[str, str], Future]]:
 
     selected = [item.callspec.params for item in request.session.items if item.function is test_job]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        yield {(params["name"], params["tables"]): pool.submit(run, **params) for params in selected}
+        yield {
+            (params["name"], params["tables"]): pool.submit(run, **params) for params in selected
+        }
         pool.shutdown(cancel_futures=True)
 
 

@@ -64,7 +64,9 @@ def test_binned_areas_keep_their_tolerances(logs, scored):
     assert sorted(row.model for row in estimates) == sorted(scores)
     for row in estimates:
         assert row.roc_auc == pytest.approx(roc_area(labels, scores[row.model]), rel=0.002)
-        assert row.average_precision == pytest.approx(mean_precision(labels, scores[row.model]), rel=0.01)
+        assert row.average_precision == pytest.approx(
+            mean_precision(labels, scores[row.model]), rel=0.01
+        )
 
 
 def test_binned_cuts_are_nearly_best_and_exactly_counted(logs, scored):

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from paysieve.operators.neighbours import APPROXIMATE_RECALL, nearest_neighbours
-from tests.support import vectors
+from paysieve.plans.preparation import approx_fraud_neighbours
+from paysieve.plans.preparation_sql import FRAUD_NEAREST_NEIGHBOURS
+from tests.support import assert_same_rows, run_sql, vectors
 
 
 def brute_force(points: np.ndarray, k: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -46,6 +48,11 @@ def test_few_points_are_all_neighbours_of_one_another(spark, block_rows):
     assert (search(spark, points, block_rows=block_rows)[0] == brute_force(points)[0]).all()
 
 
+def test_the_narrower_search_misses_nothing_among_few_frauds(spark, awkward_dir):
+    expected = run_sql(awkward_dir, FRAUD_NEAREST_NEIGHBOURS)
+    assert_same_rows(approx_fraud_neighbours(spark, awkward_dir), expected)
+
+
 @pytest.mark.parametrize("dimensions", [3, 27])
 def test_the_narrower_search_finds_nearly_all_neighbours(spark, dimensions):
     points = np.random.default_rng(1).normal(size=(1_500, dimensions))

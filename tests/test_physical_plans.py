@@ -20,13 +20,17 @@ def explain(spark, capsys):
         table.explain()
         return capsys.readouterr().out
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999}):
+    with settings(
+        spark,
+        {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999},
+    ):
         yield plan_of
 
 
 def test_the_feature_table_shuffles_payments_once_and_stays_in_the_jvm(spark, awkward_dir, explain):
     plan = explain(feature_table(fill_gaps(read_payments(spark, awkward_dir))))
-    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\w+)", plan) == [("sender_id", "_slice")]
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\w+)", plan)
+    assert shuffles == [("sender_id", "_slice")]
     assert not re.search("Python|Cartesian|NestedLoop|SortMergeJoin", plan)
 
 
@@ -40,7 +44,7 @@ def test_folds_need_no_shuffle_and_read_two_columns(spark, awkward_dir, explain)
     ("job", "pushed"),
     [
         ("fraud_to_older_receivers", "EqualTo(fraud,1)"),
-        ("fraud_party_failures", "EqualTo(status,PaymentFailedV0)"),
+        ("fraud_party_failures", "EqualNullSafe(status,PaymentFailedV0)"),
         ("confusion_metrics", "IsNotNull(score)"),
     ],
 )
@@ -53,4 +57,5 @@ def test_a_table_is_broadcast_only_below_the_size_limit(spark, explain, monkeypa
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 5_000)
     for text_length, broadcast in ((10, True), (1_000, False)):
         table = spark.range(20).selectExpr("id", f"repeat('x', {text_length}) AS text")
-        assert ("BroadcastHashJoin" in explain(spark.range(99).join(side(table), "id"))) == broadcast
+        plan = explain(spark.range(99).join(side(table), "id"))
+        assert ("BroadcastHashJoin" in plan) == broadcast

@@ -29,7 +29,9 @@ def test_exact_quantiles_equal_numpy(spark, monkeypatch, max_bracket_rows):
     result = quantiles.exact_quantiles(table, ["name"], PROBABILITIES).collect()
     assert {row.name for row in result} == set(groups)
     for name, *found in result:
-        assert found == pytest.approx(np.quantile(groups[name], list(PROBABILITIES.values())), rel=1e-12)
+        assert found == pytest.approx(
+            np.quantile(groups[name], list(PROBABILITIES.values())), rel=1e-12
+        )
 
 
 def assert_close_in_rank(values, estimate, p):

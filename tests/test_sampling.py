@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from paysieve.operators.oversampling import oversample, synthetic_frauds
-from paysieve.operators.sampling import class_sizes, with_folds, with_split
+from paysieve.operators.sampling import balanced_weight, class_sizes, with_folds, with_split
 from paysieve.plans.preparation import smote_oversample, stratified_folds, stratified_split
 from paysieve.plans.preparation_sql import FRAUD_NEAREST_NEIGHBOURS
 from paysieve.sources.tables import read_payments
@@ -12,11 +12,14 @@ from tests.support import assert_same_rows, run_sql, shared_tables, vectors
 
 
 def labels(spark, n_honest, n_fraud):
-    return spark.range(n_honest + n_fraud).selectExpr("string(id) AS id", f"int(id < {n_fraud}) AS fraud")
+    return spark.range(n_honest + n_fraud).selectExpr(
+        "string(id) AS id", f"int(id < {n_fraud}) AS fraud"
+    )
 
 
 @pytest.mark.parametrize(
-    ("sizes", "test_sizes"), [((30_005, 15), (9_002, 5)), ((2, 1), (1, 0)), ((5, 0), (2, 0)), ((0, 0), (0, 0))]
+    ("sizes", "test_sizes"),
+    [((30_005, 15), (9_002, 5)), ((2, 1), (1, 0)), ((5, 0), (2, 0)), ((0, 0), (0, 0))],
 )
 def test_the_split_takes_30_percent_of_each_class_rounded_half_up(spark, sizes, test_sizes):
     assert class_sizes(with_split(labels(spark, *sizes)).where("split = 'test'")) == test_sizes
@@ -53,15 +56,27 @@ def test_split_and_folds_follow_neither_time_nor_sender(spark):
             assert group.fold.value_counts(normalize=True).between(0.15, 0.25).all()
 
 
+@pytest.mark.parametrize(
+    ("sizes", "weights"), [((3, 1), {2 / 3, 2}), ((3, 0), {0.5}), ((0, 0), set())]
+)
+def test_balanced_weights_survive_a_missing_class(spark, sizes, weights):
+    rows = labels(spark, *sizes).select(balanced_weight(*sizes)).collect()
+    assert {weight for (weight,) in rows} == weights
+
+
 def test_synthetic_frauds_lie_between_a_fraud_and_an_evenly_drawn_neighbour(spark):
     points = np.random.default_rng(0).normal(size=(4_020, 3))
     rows = vectors(spark, points, [1] * 10 + [0] * 4_010)
     samples = synthetic_frauds(rows, class_sizes(rows))
-    assert_same_rows(samples.drop("features"), synthetic_frauds(rows.repartition(3), (4_010, 10)).drop("features"))
+    assert_same_rows(
+        samples.drop("features"),
+        synthetic_frauds(rows.repartition(3), (4_010, 10)).drop("features"),
+    )
 
     samples = samples.toPandas()
     assert sorted(samples.sample_no) == list(range(1, 4_001))
-    base, neighbour = points[samples.base_id.to_numpy(int)], points[samples.neighbour_id.to_numpy(int)]
+    base = points[samples.base_id.to_numpy(int)]
+    neighbour = points[samples.neighbour_id.to_numpy(int)]
     gaps = samples.gap.to_numpy()
     assert np.stack(samples.features) == pytest.approx(base + gaps[:, None] * (neighbour - base))
     assert np.histogram(gaps, bins=4, range=(0, 1))[0] == pytest.approx([1_000] * 4, rel=0.15)
@@ -69,7 +84,9 @@ def test_synthetic_frauds_lie_between_a_fraud_and_an_evenly_drawn_neighbour(spar
     assert len(pairs) == 50 and pairs.between(45, 120).all()
 
 
-@pytest.mark.parametrize(("sizes", "balanced"), [((9, 2), (9, 9)), ((9, 1), (9, 1)), ((3, 5), (3, 5))])
+@pytest.mark.parametrize(
+    ("sizes", "balanced"), [((9, 2), (9, 9)), ((9, 1), (9, 1)), ((3, 5), (3, 5))]
+)
 def test_oversampling_reaches_parity_where_it_can(spark, sizes, balanced):
     points = np.arange(sum(sizes))[:, None]
     result = oversample(vectors(spark, points, np.repeat([0, 1], sizes)))
@@ -79,7 +96,9 @@ def test_oversampling_reaches_parity_where_it_can(spark, sizes, balanced):
 def test_the_oversampling_job_stores_a_balanced_set(spark, awkward_dir, tmp_path):
     samples = smote_oversample(spark, awkward_dir, str(tmp_path)).toPandas()
     neighbours = run_sql(awkward_dir, FRAUD_NEAREST_NEIGHBOURS).to_pandas()
-    assert set(samples.base_id + samples.neighbour_id) <= set(neighbours.id + neighbours.neighbour_id)
+    assert set(samples.base_id + samples.neighbour_id) <= set(
+        neighbours.id + neighbours.neighbour_id
+    )
     balanced = spark.read.parquet(f"{tmp_path}/v000001/balanced").toPandas()
     assert balanced.id.is_unique and len(balanced) == 300 + len(samples)
     assert balanced.fraud.mean() == 0.5

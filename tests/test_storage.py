@@ -24,7 +24,9 @@ def test_readers_see_only_the_newest_complete_version(spark, tmp_path):
 
 def fake_session(master: str, conf: dict) -> tuple[SimpleNamespace, list]:
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf=conf), chosen
 
 

@@ -13,12 +13,16 @@ from tests.awkward import awkward_feed, awkward_tables
 from tests.support import assert_same_rows, deliver, run_sql
 
 
-def test_a_keyed_table_upserts_across_snapshots_and_counts_a_retried_batch_once(spark, tmp_path, monkeypatch):
+def test_a_keyed_table_upserts_across_snapshots_and_counts_a_retried_batch_once(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(keyed_table, "BATCHES_PER_SNAPSHOT", 3)
     columns = "key string, value int"
     table = KeyedTable(spark, str(tmp_path), ["key"], columns)
     expected = {}
-    for batch_id, changes in enumerate([{"a": 1, "b": 1}, {"b": 2}, {"b": None, "c": 3}, {}, {"a": 5}]):
+    for batch_id, changes in enumerate(
+        [{"a": 1, "b": 1}, {"b": 2}, {"b": None, "c": 3}, {}, {"a": 5}]
+    ):
         table.upsert(small_table(spark, [("first try", 0)], columns), batch_id)
         table.upsert(small_table(spark, changes.items(), columns), batch_id)
         assert sorted(table.read(before=batch_id).collect()) == sorted(expected.items())
