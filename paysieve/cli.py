@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -79,6 +80,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. If it stores nothing by itself, its table is published as ``result``."""
     options = vars(build_parser().parse_args(argv))
     name, input_dir, output_dir, show = map(options.pop, ("job", "input_dir", "output_dir", "show"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("paysieve").setLevel(logging.INFO)
     job, spark = jobs()[name], build_session()
     try:
         if "output_dir" in inspect.signature(job).parameters:

@@ -4,10 +4,12 @@ MLlib can neither watch that metric nor continue a fit, so trees are added in
 instalments. Each is an MLlib fit in which a row weighs as much as the ensemble so
 far is wrong about it. Under those weights the best log-odds are exactly what the
 ensemble still lacks (Fithian and Hastie, "Local case-control sampling", Annals of
-Statistics 2014), so the instalments add up to one ordinary MLlib model.
+Statistics 2014), so the instalments add up to one ordinary MLlib model. As in every
+MLlib fit, an instalment's first tree is not shrunk by the learning rate.
 """
 
 import json
+import logging
 import re
 from collections import Counter
 from collections.abc import Sequence
@@ -28,6 +30,8 @@ from paysieve.operators.sampling import in_sample
 from paysieve.runtime import small_table, together
 from paysieve.schema import MODEL_INPUTS
 
+log = logging.getLogger(__name__)
+
 MAX_ROUNDS = 100
 MAX_DEPTH = 6
 LEARNING_RATE = 0.3
@@ -65,6 +69,7 @@ class BoostedModel(Classifier):
         curve = []
         while True:
             curve += boosted.precision_by_round(validation, first_round=len(curve) + 1)
+            log.info("Validation average precision after %d trees: %.4f", len(curve), curve[-1])
             n_rounds = stopping_round(curve) or max_rounds
             if n_rounds <= len(curve):
                 return cls(_ensemble(spark, [boosted.model], n_rounds), curve[:n_rounds])
@@ -99,11 +104,7 @@ class BoostedModel(Classifier):
 
     def score_by_round(self, rows: DataFrame, first_round: int = 1) -> DataFrame:
         """Each row once per ``round_no``, with the ``score`` of that many trees."""
-        trees = self.model.toDebugString.split("  Tree ")[1:]
-        leaf_steps = [
-            [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-            for weight, tree in zip(self.model.treeWeights, trees, strict=True)
-        ]
+        leaf_steps = self._leaf_steps()
         steps = F.zip_with(
             F.from_json(F.lit(json.dumps(leaf_steps)), "array<array<double>>"),
             vector_to_array("leaf"),
@@ -119,7 +120,7 @@ class BoostedModel(Classifier):
             with_leaves(self.model, rows)
             .select(*kept, steps.alias("steps"))
             .selectExpr("*", f"{total(1, first_round - 1)} AS earlier")
-            .selectExpr("*", f"explode(sequence({first_round}, {len(trees)})) AS round_no")
+            .selectExpr("*", f"explode(sequence({first_round}, {len(leaf_steps)})) AS round_no")
             .selectExpr(*kept, "round_no", f"1 / (1 + exp(-2 * ({half_log_odds}))) AS score")
         )
 
@@ -131,6 +132,14 @@ class BoostedModel(Classifier):
         found = dict(areas.select("model", "average_precision").collect())
         return [found.get(n) or 0.0 for n in range(first_round, self.model.getNumTrees + 1)]
 
+    def _leaf_steps(self) -> list[list[float]]:
+        """Per tree and leaf, from the left, what a row that ends there adds to its margin."""
+        trees = self.model.toDebugString.split("  Tree ")[1:]
+        return [
+            [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
+            for weight, tree in zip(self.model.treeWeights, trees, strict=True)
+        ]
+
 
 def stopping_round(curve: Sequence[float], patience: int = PATIENCE) -> int | None:
     """The first boosting round, from 1, that ends ``patience`` of them without a new best value."""

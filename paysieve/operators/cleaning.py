@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.schema import NUMERIC_COLUMNS, RAW_COLUMNS
+from paysieve.schema import LABELLED_COLUMNS, NUMERIC_COLUMNS, RAW_COLUMNS
 
 # What stands in for a null in each column that may have one.
 GAP_FILLERS = {**dict.fromkeys(NUMERIC_COLUMNS, 0), "status": "0", "flowname": "0"}
@@ -19,7 +19,13 @@ def fill_gaps(payments: DataFrame) -> DataFrame:
 def label_batch(honest: DataFrame, frauds: DataFrame) -> DataFrame:
     """One labelled row per id. A payment that is in both tables was confirmed as fraud."""
     honest, frauds = honest.withColumn("fraud", F.lit(0)), frauds.withColumn("fraud", F.lit(1))
-    return one_row_per_key(honest.unionByName(frauds), ["id"], F.max_by, "fraud")
+    return one_row_per_payment(honest.unionByName(frauds))
+
+
+def one_row_per_payment(labelled: DataFrame) -> DataFrame:
+    """Resolve repeated ids. A fraud label wins, and then the greater values, for repeatability."""
+    winner = F.max(F.struct("fraud", *RAW_COLUMNS[1:])).alias("row")
+    return labelled.groupBy("id").agg(winner).select("id", "row.*").select(*LABELLED_COLUMNS)
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:

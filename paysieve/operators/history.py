@@ -15,7 +15,7 @@ from paysieve.functions.clock import DAY, SECOND, whole
 from paysieve.functions.payment import is_failure
 from paysieve.operators.lookup import broadcast_if_small
 from paysieve.operators.ordered import SLICE, slice_groups, with_running_sums
-from paysieve.runtime import checkpointed
+from paysieve.runtime import spooled
 
 HISTORY_INPUTS = ("id", "sender_id", "receiver_id", "status", "timestamp")
 HISTORY_FEATURES = (
@@ -53,7 +53,7 @@ def continue_history(past: DataFrame, new: DataFrame) -> DataFrame:
     id_if_interleaved = F.when(F.col("_at") >= F.col("_resume_at"), F.col("id")).alias("id")
     pairs = _events(relevant).groupBy("sender_id", "receiver_id", id_if_interleaved)
     summaries = pairs.agg(*_summary())
-    return _replay(checkpointed(_events(new).unionByName(summaries, allowMissingColumns=True)))
+    return _replay(spooled(_events(new).unionByName(summaries, allowMissingColumns=True)))
 
 
 def failure_runs(payments: DataFrame, min_length: int = 2) -> DataFrame:

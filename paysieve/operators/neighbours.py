@@ -26,6 +26,8 @@ APPROXIMATE_RECALL = 0.97
 CALIBRATION_POINTS = 1_000
 
 BLOCK_ROWS = 2_000
+CELLS_PER_BLOCK = 4
+# The pivots are broadcast. This many of them, with 27 inputs each, take 11 MB.
 MAX_CELLS = 50_000
 
 _MATRIX_ENTRIES = 2**19
@@ -49,7 +51,8 @@ def nearest_neighbours(
         one_block = points.selectExpr("*", "0 AS block", "true AS searches", "true AS is_candidate")
         return _closest(_match_blocks(one_block, ["block"], k), k).drop("depth")
 
-    pivots = _draw_pivots(points, min(MAX_CELLS, math.ceil(4 * n_points / block_rows)))
+    n_cells = min(MAX_CELLS, math.ceil(CELLS_PER_BLOCK * n_points / block_rows))
+    pivots = _draw_pivots(points, n_cells)
     home_cell = row_score(lambda block: _home_cells(block, pivots.value).astype(float))
     placed = checkpointed(points.withColumn("cell", home_cell.cast("int")))
     # Of many equal vectors, only the k + 1 with the lowest ids can be anybody's neighbours.

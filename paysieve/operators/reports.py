@@ -9,7 +9,7 @@ from paysieve.functions.confusion import flag
 from paysieve.operators.lookup import broadcast_summary
 from paysieve.operators.ordered import with_row_number
 from paysieve.operators.quantiles import exact_quantiles
-from paysieve.runtime import checkpointed
+from paysieve.runtime import spooled
 from paysieve.schema import FEATURE_COLUMNS, LABELLED_COLUMNS, RAW_COLUMNS
 
 REPORT_COLUMNS = (*LABELLED_COLUMNS, "fraud_predicted", "fraud_predicted_proba", "fraud_rank")
@@ -33,7 +33,7 @@ def is_wrong() -> Column:
 
 def with_fraud_rank(scored: DataFrame) -> DataFrame:
     """Number each model's rows from 1 by falling score, ties by id."""
-    return with_row_number(checkpointed(scored), ["model"], [-F.col("score"), "id"], "fraud_rank")
+    return with_row_number(spooled(scored), ["model"], [-F.col("score"), "id"], "fraud_rank")
 
 
 def ranked_report(scored_payments: DataFrame) -> DataFrame:

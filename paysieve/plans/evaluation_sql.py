@@ -5,12 +5,13 @@ from paysieve.plans.common_sql import CONFUSION_CELLS, LABELLED_SCORES, quotient
 _CUTS = f"""(
     SELECT *, tp / (tp + fp) AS "precision", {quotient("tp", "tp + fn")} AS recall,
         5 * tp / (5 * tp + 4 * fn + fp) AS f2
-    FROM (SELECT DISTINCT model, score AS threshold,
-              count(*) FILTER (fraud = 1) OVER flagged AS tp,
-              count(*) FILTER (fraud = 0) OVER flagged AS fp,
-              count(*) FILTER (fraud = 1) OVER (PARTITION BY model) - tp AS fn,
-              count(*) FILTER (fraud = 0) OVER (PARTITION BY model) - fp AS tn
-          FROM {LABELLED_SCORES} WINDOW flagged AS (PARTITION BY model ORDER BY score DESC))
+    FROM (SELECT model, score AS threshold,
+              (sum(sum(fraud)) OVER flagged)::BIGINT AS tp,
+              (sum(sum(1 - fraud)) OVER flagged)::BIGINT AS fp,
+              (sum(sum(fraud)) OVER (PARTITION BY model))::BIGINT - tp AS fn,
+              (sum(sum(1 - fraud)) OVER (PARTITION BY model))::BIGINT - fp AS tn
+          FROM {LABELLED_SCORES} GROUP BY model, score
+          WINDOW flagged AS (PARTITION BY model ORDER BY score DESC))
 )"""
 
 

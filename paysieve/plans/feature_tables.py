@@ -13,7 +13,7 @@ from paysieve.operators.history import with_history
 from paysieve.operators.statistics import fit_statistics
 from paysieve.plans.stages import load_flow_dictionary, store_flow_dictionary
 from paysieve.runtime import checkpointed, new_folder, together
-from paysieve.sources.storage import current_version, publish, write_csv, write_table
+from paysieve.sources.storage import current_version, export_csv, publish, write_table
 from paysieve.sources.tables import read_batch, read_feed, read_payments
 
 
@@ -52,11 +52,10 @@ def build_training_table(
     state, history = together(
         spark, lambda: FeatureState.fit(payments), lambda: with_history(payments)
     )
-    features = checkpointed(state.transform(history))
     with publish(spark, output_dir) as folder:
-        together(
+        features, *_ = together(
             spark,
-            lambda: write_csv(features, f"{folder}/features"),
+            lambda: export_csv(state.transform(history), f"{folder}/features"),
             lambda: write_table(payments, f"{folder}/payments"),
             lambda: store_flow_dictionary(state.flows, folder),
             lambda: state.save(f"{folder}/feature_state"),
@@ -75,9 +74,8 @@ def transform_new_batch(
     dictionary = _stored_dictionary(spark, data_dir, dictionary_dir)
     batch = fill_gaps(read_batch(spark, data_dir))
     with publish(spark, output_dir) as folder:
-        features = checkpointed(feature_table(write_table(batch, f"{folder}/payments"), dictionary))
-        write_csv(features, f"{folder}/features")
-    return features
+        features = feature_table(write_table(batch, f"{folder}/payments"), dictionary)
+        return export_csv(features, f"{folder}/features")
 
 
 def frozen_feed_features(

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,6 +16,12 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path objects of a location."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor can reach.
 
@@ -36,6 +43,15 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/paysieve-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path for data that is needed no longer than this application runs."""
+    folder = new_folder(spark)
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return f"{folder}/scratch"
+
+
 def checkpointed(table: DataFrame) -> DataFrame:
     """Compute ``table`` once into the shared folder, where it outlives any executor."""
     shared_folder(table.sparkSession)
@@ -44,7 +60,7 @@ def checkpointed(table: DataFrame) -> DataFrame:
 
 def spooled(table: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: readers skip columns and know its true size."""
-    path = new_folder(table.sparkSession)
+    path = scratch_path(table.sparkSession)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 

@@ -6,15 +6,16 @@ run that stops halfway is never seen, a model never gets paired with another
 run's scaler, and nothing is deleted under a reader's feet.
 """
 
+import logging
 import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from paysieve.runtime import new_folder
+from paysieve.runtime import locate, new_folder
+
+log = logging.getLogger(__name__)
 
 COMPLETE_MARKER = "_COMPLETE"
 
@@ -34,12 +35,6 @@ class MissingOutputError(FileNotFoundError):
     """Something that an earlier job should have stored is not there."""
 
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system and path objects of a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, in name order, on any file system that Spark can read."""
     file_system, location = locate(spark, pattern)
@@ -53,12 +48,6 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Declare that everything in ``folder`` has been written."""
-    file_system, marker = locate(spark, f"{folder}/{COMPLETE_MARKER}")
-    file_system.create(marker, False).close()
-
-
 def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders that match a glob and are marked complete, in name order."""
     return [marker.rpartition("/")[0] for marker in find(spark, f"{pattern}/{COMPLETE_MARKER}")]
@@ -74,12 +63,15 @@ def publish(spark: SparkSession, output_dir: str | None) -> Iterator[str]:
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     yield folder
-    mark_complete(spark, folder)
+    file_system.create(location.suffix(f"/{COMPLETE_MARKER}"), False).close()
+    log.info("Published %s", folder)
 
 
 def publish_once(spark: SparkSession, output_dir: str, write: Callable[[str], object]) -> str:
     """The current version folder of ``output_dir``, which ``write`` fills if there is none yet."""
-    if not published_versions(spark, output_dir):
+    if published_versions(spark, output_dir):
+        log.info("Keeping what an earlier run published under %s", output_dir)
+    else:
         with publish(spark, output_dir) as folder:
             write(folder)
     return current_version(spark, output_dir)
@@ -123,7 +115,8 @@ def write_csv(table: DataFrame, path: str, *, folder_per: str | None = None) ->
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back, without loss, a table without nulls that ``write_csv`` wrote."""
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST")
-    return reader.csv(path).na.fill("")
+def export_csv(table: DataFrame, path: str) -> DataFrame:
+    """Write a table without nulls as CSV, and return it as read back, which loses nothing."""
+    write_csv(table, path)
+    reader = table.sparkSession.read.schema(table.schema)
+    return reader.options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST").csv(path).na.fill("")

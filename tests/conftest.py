@@ -1,14 +1,13 @@
 """Fixtures that all tests share."""
 
 from collections.abc import Iterator
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from paysieve.operators.ordered import MIN_SLICE_ROWS_SETTING
 from paysieve.session import build_session
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_files, awkward_tables
 from tests.support import deliver, settings
 
 
@@ -38,8 +37,17 @@ def tiny_slices(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder of the awkward tables, each in three files."""
-    folder: Path = tmp_path_factory.mktemp("awkward")
+    folder = tmp_path_factory.mktemp("awkward")
     for name, rows in awkward_tables().items():
         for part in range(3):
             deliver(folder, name, rows[part::3])
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def shard_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The awkward CSV exports, as files."""
+    folder = tmp_path_factory.mktemp("shards")
+    for name, lines in awkward_files().items():
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)

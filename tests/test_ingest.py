@@ -9,7 +9,7 @@ from paysieve.plans.reports import prediction_report
 from paysieve.schema import SchemaError
 from paysieve.sources import shards
 from paysieve.sources.tables import read_payments
-from tests.awkward import awkward_files, csv_line
+from tests.awkward import csv_line
 from tests.support import (
     assert_same_rows,
     deliver,
@@ -22,14 +22,6 @@ from tests.support import (
 )
 
 
-@pytest.fixture(scope="module")
-def shard_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("shards")
-    for name, lines in awkward_files().items():
-        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
-    return str(folder)
-
-
 def test_files_read_in_small_blocks_lose_only_their_first_line(
     spark, shard_dir, awkward_dir, tmp_path
 ):
