@@ -81,7 +81,7 @@ def with_running_sums(
 ) -> DataFrame:
     """Add, for each term, its sum over the group's rows up to and including this one."""
     if n_rows is None and table.isLocal():
-        n_rows = MAX_SUMMARY_ROWS
+        n_rows = MAX_SUMMARY_ROWS  # A pinned summary has been measured already.
     sliced = slice_groups(table.withColumns(dict(terms)), keys, order, n_rows=n_rows)
     rows = sliced.rows.withColumn("_is_row", F.lit(True))
     if sliced.split_rows is not None:

@@ -1,6 +1,7 @@
 """The means, deviations and fences that payments are measured against."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,27 +12,38 @@ from paysieve.operators.quantiles import outlier_fences
 from paysieve.runtime import together
 
 WHOLE_TABLE = "all"
-FENCED_COLUMN = "amount"
-
-# The columns that get a z-score over the whole table, and those that get one within an age.
-GLOBAL_ZSCORES = ("amount", "sender_age", "receiver_age")
-GROUP_ZSCORES = (
-    ("amount", "sender_age"),
-    ("amount", "receiver_age"),
-    ("bankfees", "sender_age"),
-    ("bankfees", "receiver_age"),
-    ("sender_age", "receiver_age"),
-)
-GLOBAL_SCORES = (f"{FENCED_COLUMN}_outlier", *[f"{name}_zscore" for name in GLOBAL_ZSCORES])
-GROUP_SCORES = tuple(f"{name}_zscore_{by}" for name, by in GROUP_ZSCORES)
-
-
-def fit_moments(payments: DataFrame) -> DataFrame:
+FENCES = ("lower_fence", "upper_fence")
+
+
+@dataclass(frozen=True)
+class Measures:
+    """Which columns are measured, and how. The defaults are those of the feature table.
+
+    ``fenced`` columns get an outlier flag and ``overall`` columns a z-score. For each pair
+    in ``within``, the first gets a z-score among rows with the same integer in the second.
+    """
+
+    fenced: tuple[str, ...] = ("amount",)
+    overall: tuple[str, ...] = ("amount", "sender_age", "receiver_age")
+    within: tuple[tuple[str, str], ...] = (
+        ("amount", "sender_age"),
+        ("amount", "receiver_age"),
+        ("bankfees", "sender_age"),
+        ("bankfees", "receiver_age"),
+        ("sender_age", "receiver_age"),
+    )
+
+
+MEASURES = Measures()
+
+
+def fit_moments(payments: DataFrame, measures: Measures = MEASURES) -> DataFrame:
     """``n``, ``mean`` and sample ``std`` per ``feature``, ``grouped_by`` and ``group_value``."""
+    ungrouped = [(name, WHOLE_TABLE) for name in dict.fromkeys(measures.fenced + measures.overall)]
     observations = ", ".join(
         f"('{name}' AS feature, '{by}' AS grouped_by,"
         f" {0 if by == WHOLE_TABLE else by} AS group_value, double({name}) AS value)"
-        for name, by in [*[(name, WHOLE_TABLE) for name in GLOBAL_ZSCORES], *GROUP_ZSCORES]
+        for name, by in [*ungrouped, *measures.within]
     )
     value = F.col("value")
     return (
@@ -45,31 +57,22 @@ def fit_moments(payments: DataFrame) -> DataFrame:
     )
 
 
-def fit_amount_fences(payments: DataFrame) -> DataFrame:
-    """One row with the ``lower_fence`` and ``upper_fence`` of the amounts, if there are any."""
-    return outlier_fences(payments, [FENCED_COLUMN])
-
-
-def fence_literals(fences: DataFrame) -> dict[str, Column]:
-    """The result of ``fit_amount_fences`` as constant columns; null if it is empty."""
-    row = fences.first()
-    names = ("lower_fence", "upper_fence")
-    return {name: F.lit(row[name] if row else None).cast("double") for name in names}
-
-
-def fit_statistics(payments: DataFrame) -> DataFrame:
-    """The ``fit_moments``, with the outlier fences on the row of all amounts."""
+def fit_statistics(payments: DataFrame, measures: Measures = MEASURES) -> DataFrame:
+    """The ``fit_moments``, with the ``FENCES`` on the whole-table row of each fenced column."""
     moments, fences = together(
         payments.sparkSession,
-        lambda: pinned(fit_moments(payments)),
-        lambda: fence_literals(fit_amount_fences(payments)),
+        lambda: pinned(fit_moments(payments, measures)),
+        lambda: broadcast_summary(outlier_fences(payments, measures.fenced)),
     )
-    fenced = (F.col("feature") == FENCED_COLUMN) & (F.col("grouped_by") == WHOLE_TABLE)
-    return pinned(moments.withColumns({name: F.when(fenced, at) for name, at in fences.items()}))
+    fences = fences.withColumn("grouped_by", F.lit(WHOLE_TABLE))
+    fenced = moments.join(fences, ["feature", "grouped_by"], "left")
+    return pinned(fenced.select(*moments.columns, *FENCES))
 
 
-def with_global_scores(payments: DataFrame, statistics: DataFrame) -> DataFrame:
-    """Add the ``GLOBAL_SCORES``, which compare a payment with the whole fitted table."""
+def with_global_scores(
+    payments: DataFrame, statistics: DataFrame, measures: Measures = MEASURES
+) -> DataFrame:
+    """Add ``<column>_outlier`` and ``<column>_zscore``, relative to the whole fitted table."""
     rows = statistics.where(F.col("grouped_by") == WHOLE_TABLE).collect()
     fitted = {row.feature: row.asDict() for row in rows}
 
@@ -77,21 +80,21 @@ def with_global_scores(payments: DataFrame, statistics: DataFrame) -> DataFrame:
         constants = [F.lit(fitted.get(name, {}).get(field)).cast("double") for field in fields]
         return score(F.col(name), *constants)
 
-    scores = [
-        measure(outside, FENCED_COLUMN, "lower_fence", "upper_fence").cast("int"),
-        *[measure(zscore, name, "mean", "std") for name in GLOBAL_ZSCORES],
-    ]
-    return payments.withColumns(dict(zip(GLOBAL_SCORES, scores, strict=True)))
+    flags = {f"{c}_outlier": measure(outside, c, *FENCES).cast("int") for c in measures.fenced}
+    zscores = {f"{c}_zscore": measure(zscore, c, "mean", "std") for c in measures.overall}
+    return payments.withColumns(flags | zscores)
 
 
-def with_group_scores(payments: DataFrame, moments: DataFrame) -> DataFrame:
-    """Add the ``GROUP_SCORES``, which compare a payment with fitted ones of the same age."""
+def with_group_scores(
+    payments: DataFrame, moments: DataFrame, measures: Measures = MEASURES
+) -> DataFrame:
+    """Add ``<column>_zscore_<group>``, relative to the fitted rows of the same group, or 0."""
     moments = broadcast_summary(moments)
-    for (name, by), column in zip(GROUP_ZSCORES, GROUP_SCORES, strict=True):
+    for name, by in measures.within:
         fitted = moments.where(f"feature = '{name}' AND grouped_by = '{by}'")
         payments = (
             payments.join(fitted.selectExpr(f"group_value AS {by}", "mean", "std"), by, "left")
-            .withColumn(column, zscore(F.col(name), F.col("mean"), F.col("std")))
+            .withColumn(f"{name}_zscore_{by}", zscore(F.col(name), F.col("mean"), F.col("std")))
             .drop("mean", "std")
         )
     return payments

@@ -17,7 +17,7 @@ from paysieve.operators.history import (
 from paysieve.operators.lookup import broadcast_summary
 from paysieve.operators.quantiles import approximate_quartiles
 from paysieve.runtime import checkpointed
-from paysieve.schema import NUMERIC_COLUMNS
+from paysieve.schema import LABELLED_COLUMNS, NUMERIC_COLUMNS
 from paysieve.sources.tables import read_batch, read_payments
 
 
@@ -42,14 +42,14 @@ def global_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark unusual amounts, and measure amount and ages against the whole table."""
     payments = fill_gaps(read_payments(spark, data_dir))
     scored = statistics.with_global_scores(payments, statistics.fit_statistics(payments))
-    return scored.select("id", *statistics.GLOBAL_SCORES)
+    return _id_and_new_columns(scored)
 
 
 def group_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure amount, fee and sender age against payments with a party of the same age."""
     payments = fill_gaps(read_payments(spark, data_dir))
     scored = statistics.with_group_scores(payments, statistics.fit_moments(payments))
-    return scored.select("id", *statistics.GROUP_SCORES)
+    return _id_and_new_columns(scored)
 
 
 def approx_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +92,7 @@ def incremental_history_features(spark: SparkSession, data_dir: str) -> DataFram
     past = read_payments(spark, data_dir)
     new = read_batch(spark, data_dir).select(*HISTORY_INPUTS).join(past, "id", "left_anti")
     return continue_history(past, checkpointed(new)).select("id", *HISTORY_FEATURES)
+
+
+def _id_and_new_columns(payments: DataFrame) -> DataFrame:
+    return payments.select("id", *[c for c in payments.columns if c not in LABELLED_COLUMNS])

@@ -8,8 +8,9 @@ from paysieve.functions.clock import HOUR, hour_start, utc_date
 from paysieve.functions.payment import is_failure
 from paysieve.operators.cleaning import fill_gaps
 from paysieve.operators.metrics import confusion_matrix
+from paysieve.operators.quantiles import outlier_fences
 from paysieve.operators.reports import label_scores
-from paysieve.operators.statistics import fence_literals, fit_amount_fences
+from paysieve.operators.statistics import FENCES
 from paysieve.runtime import new_folder, together
 from paysieve.schema import FEED
 from paysieve.sources.storage import load_table, publish_once, write_table
@@ -56,7 +57,7 @@ def stream_outlier_counts(
     tests = {
         "n_payments": F.lit(True),
         "n_failed": is_failure(),
-        "n_outliers": outside(F.col("amount"), *fences.values()),
+        "n_outliers": outside(F.col("amount"), *fences),
         "n_late": F.unix_micros("received_at") - F.unix_micros("timestamp") > LATE_AFTER,
     }
     payments = KeyedTable(spark, f"{output_dir}/payments", ["id"], FEED.toDDL())
@@ -77,15 +78,16 @@ def stream_outlier_counts(
     return hours.read().where("n_payments > 0")
 
 
-def _frozen_fences(spark: SparkSession, data_dir: str, fences_dir: str) -> dict[str, Column]:
+def _frozen_fences(spark: SparkSession, data_dir: str, fences_dir: str) -> list[Column]:
     """The history's fences as of the stream's first run, so that all its counts are comparable."""
 
     def fit(folder: str) -> None:
         history = fill_gaps(read_payments(spark, data_dir))
-        write_table(fit_amount_fences(history), f"{folder}/amount")
+        write_table(outlier_fences(history, ["amount"]), f"{folder}/amount")
 
     folder = publish_once(spark, fences_dir, fit)
-    return fence_literals(load_table(spark, f"{folder}/amount", "fence table"))
+    stored = load_table(spark, f"{folder}/amount", "fence table").first()
+    return [F.lit(stored[name] if stored else None).cast("double") for name in FENCES]
 
 
 def _hourly(payments: DataFrame, tests: dict[str, Column], sign: int) -> DataFrame:

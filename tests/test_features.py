@@ -9,6 +9,12 @@ from paysieve.operators.cleaning import fill_gaps
 from paysieve.operators.features import FeatureState, feature_table
 from paysieve.operators.history import with_history
 from paysieve.operators.scaling import Scaler
+from paysieve.operators.statistics import (
+    Measures,
+    fit_statistics,
+    with_global_scores,
+    with_group_scores,
+)
 from paysieve.plans import feature_tables
 from paysieve.plans.feature_tables_sql import BUILD_TRAINING_TABLE, ENCODE_BATCH_FLOWS
 from paysieve.runtime import small_table
@@ -83,6 +89,18 @@ def test_lookups_too_large_to_broadcast_give_the_same_features(spark, awkward_di
     assert_same_rows(features, run_sql(awkward_dir, BUILD_TRAINING_TABLE))
 
 
+def test_other_columns_can_be_measured_too(cases):
+    measures = Measures(("sender_age", "amount"), ("fraud",), (("sender_age", "fraud"),))
+    fitted = fit_statistics(cases, measures)
+    scored = with_group_scores(with_global_scores(cases, fitted, measures), fitted, measures)
+    rows = scored.toPandas().set_index("id")
+    assert rows.index[rows.sender_age_outlier == 1].tolist() == ["e9"]
+    assert rows.fraud_zscore["e2"] == pytest.approx((1 - 2 / 9) / rows.fraud.std())
+    honest_ages = rows.sender_age[rows.fraud == 0]
+    expected = (80 - honest_ages.mean()) / honest_ages.std()
+    assert rows.sender_age_zscore_fraud[["e9", "e2"]].tolist() == pytest.approx([expected, 0])
+
+
 def test_no_payments_give_no_features(cases):
     assert feature_table(cases.where("amount < 0")).count() == 0
 
