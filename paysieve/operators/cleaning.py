@@ -1,7 +1,8 @@
 """Filling gaps, labelling batches and resolving repeated deliveries."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,23 @@ def fill_gaps(payments: DataFrame) -> DataFrame:
     return payments.na.fill(GAP_FILLERS)
 
 
+def distinct_rows(table: DataFrame) -> DataFrame:
+    """Each row once, for a table or a stream.
+
+    Spark collapses a table's copies before shuffling them, but not a stream's. So a stream
+    is thinned in place first, lest a flood of copies of one row all go to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    if table.isStreaming:
+        table = table.mapInArrow(thin, table.schema)
+    return table.distinct()
+
+
 def label_batch(honest: DataFrame, frauds: DataFrame) -> DataFrame:
     """One labelled row per id. A payment that is in both tables was confirmed as fraud."""
     honest, frauds = honest.withColumn("fraud", F.lit(0)), frauds.withColumn("fraud", F.lit(1))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.confusion import flag
+from paysieve.operators.cleaning import distinct_rows
 from paysieve.operators.lookup import broadcast_summary
 from paysieve.operators.ordered import with_row_number
 from paysieve.operators.quantiles import exact_quantiles
@@ -17,7 +18,7 @@ REPORT_COLUMNS = (*LABELLED_COLUMNS, "fraud_predicted", "fraud_predicted_proba",
 
 def usable_scores(log: DataFrame) -> DataFrame:
     """A score log, bounded or streaming, without repeats and failed screenings."""
-    return log.where(F.col("score").isNotNull()).distinct()
+    return distinct_rows(log.where(F.col("score").isNotNull()))
 
 
 def label_scores(log: DataFrame, payments: DataFrame) -> DataFrame:

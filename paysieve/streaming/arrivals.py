@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.operators.cleaning import distinct_rows
 from paysieve.runtime import new_folder
 from paysieve.schema import LABELLED, RAW_COLUMNS
 from paysieve.sources import shards
@@ -17,7 +18,7 @@ def stream_shard_ingest(
     output_dir = output_dir or new_folder(spark)
     lines = shards.judge_lines(stream_table(spark, data_dir, "shard_lines").where("line_no != 1"))
     tables = {
-        "payments": shards.labelled_payments(lines).dropDuplicates(),
+        "payments": distinct_rows(shards.labelled_payments(lines)),
         "quarantine": shards.rejected_lines(lines),
     }
     writers = {
