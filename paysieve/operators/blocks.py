@@ -5,18 +5,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-import paysieve
 from paysieve.runtime import checkpointed
 
-# Task functions travel with their code, so executors needn't have this package installed.
-cloudpickle.register_pickle_by_value(paysieve)
-
 # How many rows a learner gets through in the time that it takes to launch one more task.
 MLLIB_ROWS_PER_LAUNCH = 60_000
 NUMPY_ROWS_PER_LAUNCH = 3_000

@@ -8,11 +8,16 @@ from typing import Any
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import paysieve
+
+# Task functions travel with their code, so executors needn't have this package installed.
+cloudpickle.register_pickle_by_value(paysieve)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
