@@ -3,13 +3,30 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.llm.byte_bpe import encode_texts, read_ranks
 from paysieve.llm.credentials import STRONG_KINDS, find_credentials
+from paysieve.llm.language_id import fit_language_model, identify_languages
 from paysieve.llm.line_dedup import remove_repeated_lines
 from paysieve.llm.sharding import assign_shards
-from paysieve.llm.tables import on_all_cores, read_corpus_table
-from paysieve.runtime import spooled
+from paysieve.llm.tables import on_all_cores, read_corpus_table, tokenizer_path
+from paysieve.llm.token_files import Vocabulary, read_token_files, write_token_files
+from paysieve.llm.top_k import quantised, top_k
+from paysieve.llm.training_sample import is_held_out
+from paysieve.runtime import scratch_path, spooled
+from paysieve.sources.storage import publish
 
 N_SHARDS = 16
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
+QUANTISATION_SCALE, QUERY_STRIDE, N_NEIGHBOURS = 256, 50, 5
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, with a model that never saw the ``held_out`` fifth."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_language_model(docs.where(~is_held_out()))
+    identified = identify_languages(_texts(spark, data_dir), model)
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +82,44 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode every document with byte-level BPE, and digest the ids and the bytes."""
+    ranks = read_ranks(tokenizer_path(RANKS_FILE, tokenizer_dir))
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return encode_texts(_texts(spark, data_dir), ranks, and_decode=True).select(
+        "doc_id",
+        F.array_size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th embedding, the five others with the highest integer inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select(
+        "vec_id", quantised("embedding", QUANTISATION_SCALE).alias("vector")
+    )
+    return top_k(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, N_NEIGHBOURS)
+
+
+def token_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write all documents as rANS-coded token ids, and describe each as read from the files."""
+    path = tokenizer_path(WORD_TOKENIZER_FILE, tokenizer_dir)
+    vocabulary = Vocabulary.from_file(path, END_ID, by_word=True)
+    with publish(spark, output_dir or scratch_path(spark)) as folder:
+        write_token_files(read_corpus_table(spark, data_dir, "documents"), vocabulary, folder)
+    stored = read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_bytes").alias("ids_crc32"))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the three-line passages that occurred earlier in the corpus."""
     return remove_repeated_lines(_texts(spark, data_dir)).drop("removed_ranges")

@@ -1,4 +1,6 @@
-"""The Parquet tables of a corpus folder."""
+"""The inputs of corpus jobs: a folder of Parquet tables, and one of tokenizer files."""
+
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A file in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def on_all_cores(table: DataFrame) -> DataFrame:
     """Deal out a table of a few small files, which would otherwise leave most cores idle."""
     spark, files = table.sparkSession, table.inputFiles()
