@@ -5,17 +5,22 @@ from pyspark.sql import functions as F
 
 from paysieve.llm.byte_bpe import encode_texts, read_ranks
 from paysieve.llm.credentials import STRONG_KINDS, find_credentials
+from paysieve.llm.decontamination import LeakRule, find_leaks
 from paysieve.llm.language_id import fit_language_model, identify_languages
 from paysieve.llm.line_dedup import remove_repeated_lines
+from paysieve.llm.minhash import MinHash
+from paysieve.llm.near_duplicates import find_near_duplicates
 from paysieve.llm.sharding import assign_shards
 from paysieve.llm.tables import on_all_cores, read_corpus_table, tokenizer_path
 from paysieve.llm.token_files import Vocabulary, read_token_files, write_token_files
 from paysieve.llm.top_k import quantised, top_k
+from paysieve.llm.toxicity import fit_toxicity_model, score_toxicity
 from paysieve.llm.training_sample import is_held_out
 from paysieve.runtime import scratch_path, spooled
 from paysieve.sources.storage import publish
 
 N_SHARDS = 16
+NEAR_COPY_PERCENT = 85
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
 QUANTISATION_SCALE, QUERY_STRIDE, N_NEIGHBOURS = 256, 50, 5
@@ -82,6 +87,16 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a model that never saw the ``held_out`` fifth."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    model = fit_toxicity_model(docs, labels.select("doc_id", "toxic"))
+    return score_toxicity(_texts(spark, data_dir), model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", "predicted", "toxic_spans"
+    )
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -96,6 +111,12 @@ def bpe_round_trip(
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their five-word shingles, directly or in chains."""
+    found = find_near_duplicates(_texts(spark, data_dir), MinHash(NEAR_COPY_PERCENT))
+    return found.drop("text")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th embedding, the five others with the highest integer inner product."""
     vectors = read_corpus_table(spark, data_dir, "embeddings").select(
@@ -125,5 +146,12 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(_texts(spark, data_dir)).drop("removed_ranges")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it leaks benchmark items, and which."""
+    items = read_corpus_table(spark, data_dir, "benchmark").select("item_id", "text")
+    found = find_leaks(_texts(spark, data_dir), items, LeakRule())
+    return found.select("doc_id", "contaminated", F.array_size("leaks").alias("n_items"), "leaks")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))

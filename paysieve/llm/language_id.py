@@ -72,7 +72,7 @@ def fit_language_model(
     room = F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0)) + 1
     start = (1 + draw("text", "excerpt") % room).cast("int")
     sample = (
-        sample_per_class(labelled, "lang", max_documents)
+        sample_per_class(labelled, "lang", "text", max_documents)
         .select("lang", "ticket", F.substring("text", start, EXCERPT_CHARACTERS).alias("text"))
         .where(F.col("text").rlike(r"\p{L}"))
         .toArrow()

@@ -15,10 +15,10 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_FOLDS).eqNullSafe(0)
 
 
-def sample_per_class(examples: DataFrame, label: str, max_rows: int) -> DataFrame:
+def sample_per_class(examples: DataFrame, label: str, key: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` distinct examples, with an equal quota for each value of ``label``.
 
-    A hash of ``text``, added as ``ticket``, decides. So the sample doesn't depend on ids or on
+    A hash of the column ``key``, added as ``ticket``, decides. So the sample doesn't depend on
     partitioning, and copies count once. Only about twice the quota leaves the scan.
     ``class_rows`` is added too: how many examples the row's class had.
     """
@@ -28,7 +28,7 @@ def sample_per_class(examples: DataFrame, label: str, max_rows: int) -> DataFram
     quota = max_rows // max(len(counts), 1)
     columns = f"{label} {examples.schema[label].dataType.simpleString()}, class_rows long"
     return (
-        examples.withColumn("ticket", draw_fraction("text", "training sample"))
+        examples.withColumn("ticket", draw_fraction(key, "training sample"))
         .join(F.broadcast(small_table(examples.sparkSession, counts, columns)), label)
         .where(F.col("ticket") * F.col("class_rows") < 2 * quota)
         .distinct()

@@ -30,8 +30,8 @@ class Utf8:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Utf8":
-        """View valid, non-null Arrow strings."""
-        texts = texts.cast(pa.large_string())
+        """View the bytes of Arrow strings that aren't null."""
+        texts = texts.cast(pa.large_binary())
         _, offsets, data = texts.buffers()
         offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
         return cls(np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])

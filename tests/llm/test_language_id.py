@@ -92,7 +92,7 @@ def test_fewer_than_two_languages(spark, rows, expected):
 def test_the_sample_is_bounded_balanced_and_free_of_copies(spark):
     rows = [(f"text {n}", "big") for n in range(900)] + [("copy", "small")] * 400
     examples = small_table(spark, rows + [("rare", "tiny")], "text string, lang string")
-    sample = sample_per_class(examples, "lang", 90).toPandas()
+    sample = sample_per_class(examples, "lang", "text", 90).toPandas()
     assert sample.text.is_unique and (sample.lang == "big").sum() == 30
     assert "rare" in set(sample.text)
 
