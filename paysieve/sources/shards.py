@@ -7,6 +7,8 @@ cast against the declared schema with native expressions.
 """
 
 import math
+import uuid
+from fnmatch import fnmatchcase
 from functools import reduce
 from operator import or_
 
@@ -16,7 +18,7 @@ from pyspark.sql.types import StructField
 
 from paysieve.operators.cleaning import fill_gaps
 from paysieve.operators.lookup import broadcast_summary
-from paysieve.runtime import spooled
+from paysieve.runtime import locate, spooled
 from paysieve.schema import NUMERIC_COLUMNS, RAW, RAW_COLUMNS
 
 # The file families: name, label, and the pattern of their file names.
@@ -43,12 +45,11 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     its first block, whatever that line says.
     """
     any_family = "{" + ",".join(pattern for _, _, pattern in FAMILIES) + "}"
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=any_family).select(
-        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))").alias("file_name"),
-        F.expr("if(_metadata.file_block_start = 0, _metadata.file_path, NULL)").alias("opens_file"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-    )
+    visible = spark.read.text(folder, lineSep="\n", pathGlobFilter=any_family)
+    lines = _lines(visible, "url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    if hidden := _hidden_files(spark, folder):
+        lines = lines.union(_lines(_under_aliases(spark, hidden), "unhex(_metadata.file_name)"))
+    lines = lines.withColumn("line_id", F.monotonically_increasing_id())
     # The ids depend on how the scan was split, so they are fixed on disk before any use.
     judged = spooled(judge_lines(lines))
     first_blocks = judged.where(F.col("opens_file").isNotNull())
@@ -107,6 +108,42 @@ def validation_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def _lines(scan: DataFrame, file_name: str) -> DataFrame:
+    return scan.select(
+        F.expr(file_name).cast("string").alias("file_name"),
+        F.expr("if(_metadata.file_block_start = 0, _metadata.file_path, NULL)").alias("opens_file"),
+        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+    )
+
+
+def _hidden_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The URIs, by name, of the exports that Spark won't list: those starting with _ or a dot."""
+    file_system, pattern = locate(spark, f"{folder}/[_.]*.csv")
+    paths = [status.getPath() for status in file_system.globStatus(pattern) if status.isFile()]
+    return {
+        name: path.toUri().toString()
+        for path in paths
+        if _is_hidden(name := path.getName())
+        and any(fnmatchcase(name, family) for _, _, family in FAMILIES)
+    }
+
+
+def _is_hidden(name: str) -> bool:
+    """Spark does list a name with a leading _ if it looks like a partition."""
+    return name.startswith(".") or "=" not in name
+
+
+def _under_aliases(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """Scan files where they lie, through a Hadoop view that spells their names in hexadecimal."""
+    view = f"exports{uuid.uuid4().hex}"
+    mounts = {
+        f"fs.viewfs.mounttable.{view}.link./files/{name.encode().hex()}": uri
+        for name, uri in files.items()
+    }
+    aliases = [f"viewfs://{view}/files/{name.encode().hex()}" for name in files]
+    return spark.read.options(**mounts).text(aliases, lineSep="\n")
+
+
 def _parse(text: Column, field: StructField) -> Column:
     """A field's value, or null if it is empty or misspelled."""
     type_name = field.dataType.simpleString()

@@ -100,6 +100,9 @@ def awkward_files() -> dict[str, list[str]]:
         "a_nonfraud_2.csv": [HEADER],
         "a b+c_fraud.csv": [*good[40:50], "cut,short"],
         "a_fraud_nonfraud_3.csv": ["", *good[50:]],
+        "_fraud.csv": [HEADER, good[3], "hidden,junk"],
+        "._nonfraud_é 4.csv": [HEADER, *good[4:14]],
+        "_=_fraud.csv": [HEADER, good[5]],
         "a_nonfraud.csv": [HEADER, good[0], "stray"],
         "a_fraud.csv.tmp": [HEADER, good[1]],
         "a_FRAUD.CSV": [HEADER, good[2]],
