@@ -4,20 +4,18 @@ Every step is an equi-join or a partial aggregate, so a party with millions of
 partners is never gathered into a list, and each step is stored before the next.
 """
 
-from collections import defaultdict, deque
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.draws import draw
-from paysieve.operators.lookup import broadcast_if_small
-from paysieve.runtime import checkpointed, spooled
+from paysieve.operators.skew import lookup_join
+from paysieve.runtime import spooled, together
 
 ROLES = ("sender", "receiver")
 USUAL_HOPS = 8
-MAX_LEFTOVER_LINKS = 500_000
+MAX_THIN_LINKS = 6
 
 
 def parties(payments: DataFrame) -> DataFrame:
@@ -27,10 +25,9 @@ def parties(payments: DataFrame) -> DataFrame:
 
 def touching(payments: DataFrame, involved: DataFrame) -> DataFrame:
     """The payments with a party in ``involved``, and for each role whether that party is."""
-    involved = broadcast_if_small(involved)
     for role in ROLES:
         marks = involved.selectExpr(f"party_id AS {role}_id", f"true AS {role}_involved")
-        payments = payments.join(marks, f"{role}_id", "left").selectExpr(
+        payments = lookup_join(payments, marks, [f"{role}_id"], ["id"], "left").selectExpr(
             *payments.columns, f"{role}_involved IS NOT NULL AS {role}_involved"
         )
     return payments.where("sender_involved OR receiver_involved")
@@ -57,50 +54,91 @@ def connected_parties(payments: DataFrame) -> DataFrame:
     roots = reduce(lambda later, merge: _follow(merge, "root", later), [*merges[::-1], everyone])
     roots = spooled(roots)
     names = roots.groupBy("root").agg(F.min("party_id").alias("circle_id"))
-    return roots.join(broadcast_if_small(names), "root").select("party_id", "circle_id")
+    return lookup_join(roots, names, ["root"], ["party_id"]).select("party_id", "circle_id")
 
 
 def hops_from(origins: DataFrame, payments: DataFrame) -> DataFrame:
     """The fewest ``hops``, each from a sender to a receiver, to every party that can be reached.
 
-    A breadth-first search. Payments to a party are dropped once it is reached, so each
-    step works on a smaller graph, and no list of visited parties is needed. A search that
-    is still going after ``USUAL_HOPS`` is following thin chains; as soon as the links left
-    over fit one task, that task walks them to the end instead of a job per hop.
+    A breadth-first search over *offers*, the best known way to each party. Every step settles
+    the nearest offers and drops those parties' links, so it works on an ever smaller graph. A
+    search that is still going after ``USUAL_HOPS`` is following thin chains. Each step then also
+    bypasses about a third of their parties, so a chain takes a logarithmic number of steps.
+    The bypassed parties get their hops at the end, the last ones first.
     """
-    links = payments.select("sender_id", "receiver_id").distinct()
-    frontier = checkpointed(origins.select("party_id"))
-    layers = [frontier.withColumn("hops", F.lit(0))]
-    while not frontier.isEmpty():
-        links = checkpointed(links.join(frontier.toDF("receiver_id"), "receiver_id", "left_anti"))
-        if len(layers) > USUAL_HOPS and links.count() <= MAX_LEFTOVER_LINKS:
-            layers.append(_walk_leftover(links, frontier, first_hop=len(layers)))
-            break
-        onward = links.join(frontier.toDF("sender_id"), "sender_id", "left_semi")
-        frontier = checkpointed(onward.selectExpr("receiver_id AS party_id").distinct())
-        layers.append(frontier.withColumn("hops", F.lit(len(layers))))
-    return reduce(DataFrame.union, layers)
-
-
-def _walk_leftover(links: DataFrame, frontier: DataFrame, first_hop: int) -> DataFrame:
-    def walk(leftover: pa.Table) -> pa.Table:
-        receivers, hops = defaultdict(list), {}
-        for link in leftover.to_pylist():
-            receivers[link["sender_id"]].append(link["receiver_id"])
-            if link["from_frontier"]:
-                hops[link["receiver_id"]] = first_hop
-        queue = deque(hops)
-        while queue:
-            party = queue.popleft()
-            reached = [receiver for receiver in receivers[party] if receiver not in hops]
-            hops.update(dict.fromkeys(reached, hops[party] + 1))
-            queue.extend(reached)
-        columns = pa.schema({"party_id": pa.string(), "hops": pa.int32()})
-        return pa.table([list(hops), list(hops.values())], schema=columns)
-
-    starts = frontier.selectExpr("party_id AS sender_id", "true AS from_frontier")
-    marked = links.join(starts, "sender_id", "left")
-    return marked.groupBy().applyInArrow(walk, "party_id string, hops int")
+    links = _shortest(payments.selectExpr("sender_id", "receiver_id", "1 AS length"))
+    offers = _best(origins.selectExpr("party_id", "0 AS hops"))
+    layers, bypassed = [offers.limit(0)], []
+    while (nearest := offers.agg(F.min("hops")).first()[0]) is not None:
+        is_settled = F.col("hops") <= nearest + 1
+        layers.append(offers.where(is_settled))
+        links, onward = _settle(links, layers[-1])
+        offers = _best(offers.where(~is_settled).union(onward))
+        if len(layers) > USUAL_HOPS:
+            links, offers, ways_in = _bypass(links, offers, step=len(layers))
+            bypassed.append(ways_in)
+
+    reached = reduce(DataFrame.union, layers)
+    for links_in, own_offers in reversed(bypassed):
+        senders = reached.withColumnRenamed("party_id", "sender_id")
+        ways = own_offers.union(_offers(links_in.join(senders, "sender_id")))
+        reached = reached.union(_best(ways))
+    return reached
+
+
+def _settle(links: DataFrame, settled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links among the parties that aren't settled, and the offers that the settled make."""
+    arrived = settled.toDF("receiver_id", "arrived")
+    links = lookup_join(links, arrived, ["receiver_id"], ["sender_id"], "left")
+    links = links.where("arrived IS NULL").drop("arrived")
+    departed = settled.toDF("sender_id", "hops")
+    links = spooled(lookup_join(links, departed, ["sender_id"], ["receiver_id"], "left"))
+    return links.where("hops IS NULL").drop("hops"), _offers(links.where("hops IS NOT NULL"))
+
+
+def _bypass(
+    links: DataFrame, offers: DataFrame, step: int
+) -> tuple[DataFrame, DataFrame, tuple[DataFrame, DataFrame]]:
+    """Replace thin parties, no two of them linked, by shortcuts from their senders to receivers.
+
+    Returns the new links and offers, and the links and offers that led to those parties.
+    """
+    degrees = links.selectExpr("explode(array(sender_id, receiver_id)) AS party_id")
+    thin = degrees.groupBy("party_id").count().where(F.col("count") <= MAX_THIN_LINKS).drop("count")
+    among_thin = reduce(lambda t, role: t.join(thin.toDF(f"{role}_id"), f"{role}_id"), ROLES, links)
+    loser = F.greatest(*[_ticket(f"{role}_id", step) for role in ROLES])["party"]
+    chosen = spooled(thin.join(among_thin.select(loser.alias("party_id")), "party_id", "left_anti"))
+
+    sender, receiver = (chosen.toDF(f"{role}_id") for role in ROLES)
+    links_in, links_out = links.join(receiver, "receiver_id"), links.join(sender, "sender_id")
+    shortcuts = (
+        links_in.selectExpr("sender_id AS start", "receiver_id AS sender_id", "length AS so_far")
+        .join(links_out, "sender_id")
+        .selectExpr("start AS sender_id", "receiver_id", "so_far + length AS length")
+    )
+    untouched = links.join(receiver, "receiver_id", "anti").join(sender, "sender_id", "anti")
+    own_offers = offers.join(chosen, "party_id")
+    passed_on = _offers(links_out.join(own_offers.toDF("sender_id", "hops"), "sender_id"))
+    links, offers = together(
+        links.sparkSession,
+        lambda: _shortest(untouched.unionByName(shortcuts)),
+        lambda: _best(offers.join(chosen, "party_id", "left_anti").union(passed_on)),
+    )
+    return links, offers, (links_in, own_offers)
+
+
+def _offers(links: DataFrame) -> DataFrame:
+    """The ways along links that carry the ``hops`` to their sender."""
+    return links.selectExpr("receiver_id AS party_id", "hops + length AS hops")
+
+
+def _best(offers: DataFrame) -> DataFrame:
+    return spooled(offers.groupBy("party_id").agg(F.min("hops").alias("hops")))
+
+
+def _shortest(links: DataFrame) -> DataFrame:
+    pairs = links.where("sender_id != receiver_id").groupBy("sender_id", "receiver_id")
+    return spooled(pairs.agg(F.min("length").alias("length")))
 
 
 def _ticket(party: str, step: int) -> Column:

@@ -1,6 +1,6 @@
-"""The only place that broadcasts a table, and it measures the table first.
+"""Broadcasting a table only after measuring it.
 
-A table that proves too large is joined by shuffle, where adaptive execution splits hot keys.
+A table that proves too large is joined by shuffle. Where keys may be hot, use ``skew``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,9 +22,10 @@ def pinned(summary: DataFrame) -> DataFrame:
     """
     if summary.isLocal():
         return summary
+    summary = checkpointed(summary)
     head = summary.limit(MAX_SUMMARY_ROWS + 1).toArrow()
     if head.num_rows > MAX_SUMMARY_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return checkpointed(summary)
+        return summary
     return summary.sparkSession.createDataFrame(head, summary.schema)
 
 
@@ -37,8 +38,13 @@ def broadcast_summary(summary: DataFrame) -> DataFrame:
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Store a flat table that grows with the data, and broadcast it only while it is small."""
     table = checkpointed(table)
-    size = table.agg(F.sum(sum(_bytes_of(field) for field in table.schema))).first()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether a flat table is measured to be small enough for a broadcast."""
+    size = stored.agg(F.sum(sum(_bytes_of(field) for field in stored.schema))).first()[0] or 0
+    return size <= MAX_BROADCAST_BYTES
 
 
 def _bytes_of(field: StructField) -> Column:

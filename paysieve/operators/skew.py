@@ -1,4 +1,4 @@
-"""A many-to-one join that spreads hot keys over many tasks, whatever the session's settings."""
+"""Many-to-one joins that spread hot keys over many tasks, whatever the session's settings."""
 
 import math
 from collections.abc import Sequence
@@ -6,11 +6,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.operators.lookup import is_small
+from paysieve.runtime import checkpointed, spooled
+
 GROUP_ROWS = "_group_rows"
 MIN_ROWS_PER_SALT = 100
 SALTS_PER_PARTITION = 4
 
 
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Inner- or left-join a flat table with one row per key: broadcast if small, else salted."""
+    table = checkpointed(table)
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
+    return salted_join(rows, spooled(counts.join(table, list(keys), how)), keys, spread_by, how)
+
+
 def salted_join(
     rows: DataFrame,
     groups: DataFrame,
