@@ -1,38 +1,43 @@
 """Nearest neighbours by Euclidean distance, without joining every point to every other.
 
-Sampled pivots divide space into cells. A point first searches its own cell, which
-bounds how far its neighbours can be. It then visits only the cells that come
-closer than that bound (Lu et al., "Efficient Processing of k Nearest Neighbor
-Joins using MapReduce", VLDB 2012). A task holds two blocks of bounded size and
-returns ``k`` rows per searching point.
+Sampled pivots divide space into *cells*, and nearby cells form *regions*. A point travels to a
+region once, with the list of cells that it must search there. In a first wave it searches the
+nearest cells, which bounds how far its neighbours can be. In a second it searches those that
+neither the plane between two pivots nor the cell's own extent puts beyond that bound (Lu et al.,
+"Efficient Processing of k Nearest Neighbor Joins using MapReduce", VLDB 2012). A task divides
+each of its cells again, into *clumps* of a few points, and prunes those by the same two bounds.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.draws import draw, draw_fraction
-from paysieve.operators.blocks import as_matrix, row_score
-from paysieve.operators.lookup import broadcast_summary
-from paysieve.runtime import checkpointed
+from paysieve.operators.blocks import as_matrix
+from paysieve.runtime import checkpointed, small_table, together
 
 N_NEIGHBOURS = 5
 APPROXIMATE_RECALL = 0.97
 CALIBRATION_POINTS = 1_000
 
-BLOCK_ROWS = 2_000
-CELLS_PER_BLOCK = 4
-# The pivots are broadcast. This many of them, with 27 inputs each, take 11 MB.
-MAX_CELLS = 50_000
+CLUMP_ROWS = 12
+FIRST_WAVE_CELLS = 2
+MIN_REGIONS = 4
+BLOCK_ROWS = 20_000
+# The pivots travel with the tasks. This many, enough for 10 billion points, take 22 MB.
+MAX_CELLS = 100_000
 
-_MATRIX_ENTRIES = 2**19
+_MATRIX_ENTRIES = 2**18
 _ROUNDING = 1e-10
-_MATCHES = "id string, neighbour_id string, distance double, depth double"
+_VISITS = "id string, features array<double>, region int, cells array<int>, depths array<float>"
+_MATCHES = "id string, neighbour_id string, distance double, depth float"
 
 
 def nearest_neighbours(
@@ -44,153 +49,255 @@ def nearest_neighbours(
     search radius. An exact search for a sample decides how much can be skipped while still
     finding that share of the neighbours. ``points`` is read repeatedly, so it should be stored.
     """
-    n_points = points.count()
-    # A visit's depth is how far out in the search radius the visited cell begins, from 0 to 1.
-    points = points.select("id", "features", F.lit(0.0).alias("depth"))
-    if n_points <= block_rows:
-        one_block = points.selectExpr("*", "0 AS block", "true AS searches", "true AS is_candidate")
-        return _closest(_match_blocks(one_block, ["block"], k), k).drop("depth")
-
-    n_cells = min(MAX_CELLS, math.ceil(CELLS_PER_BLOCK * n_points / block_rows))
-    pivots = _draw_pivots(points, n_cells)
-    home_cell = row_score(lambda block: _home_cells(block, pivots.value).astype(float))
-    placed = checkpointed(points.withColumn("cell", home_cell.cast("int")))
-    # Of many equal vectors, only the k + 1 with the lowest ids can be anybody's neighbours.
-    among_equals = F.row_number().over(Window.partitionBy("features").orderBy("id"))
-    candidates = placed.withColumn("copy_no", among_equals).where(F.col("copy_no") <= k + 1)
-    candidates = checkpointed(candidates.drop("copy_no"))
-    at_home = checkpointed(_closest(_search(placed, candidates, k, block_rows), k))
+    spark, n_points = points.sparkSession, points.count()
+    if not n_points:
+        return _closest(small_table(spark, [], _MATCHES), k).drop("depth")
+    points = points.select("id", "features")
+    cells = Cells.draw(points, n_points, block_rows)
+    first_visits, (candidates, extents, sizes) = together(
+        spark,
+        lambda: _visits(points.withColumn("radius", F.lit(math.inf)), cells, cells.first_wave),
+        lambda: _candidates(points, cells, k),
+    )
+    search = partial(_search, candidates=candidates, sizes=sizes, k=k, block_rows=block_rows)
+    nearby = checkpointed(_closest(search(first_visits), k))
 
     def neighbours_of(chosen: Column, max_depth: float) -> DataFrame:
-        found = at_home.where(chosen)
+        found = nearby.where(chosen)
         radii = found.where(F.col("neighbour_rank") == k).selectExpr("id", "distance AS radius")
-        visits = _visits(placed.where(chosen).join(radii, "id", "left"), pivots, k, max_depth)
-        abroad = _search(checkpointed(visits), candidates, k, block_rows)
-        return _closest(found.drop("neighbour_rank").unionByName(abroad), k)
+        wave = partial(cells.second_wave, extents=extents, max_depth=max_depth)
+        searchers = points.where(chosen).join(radii, "id", "left").na.fill({"radius": math.inf})
+        further = search(_visits(searchers, cells, wave))
+        return _closest(found.drop("neighbour_rank").unionByName(further), k)
 
     max_depth = 1.0
-    if recall < 1:
+    if recall < 1 < n_points:
         in_sample = draw_fraction("id", "calibration") < CALIBRATION_POINTS / n_points
-        max_depth = neighbours_of(in_sample, 1.0).agg(F.percentile("depth", recall)).first()[0]
+        doubt = 2 * math.sqrt(recall * (1 - recall) / min(n_points, CALIBRATION_POINTS))
+        needed = F.percentile_approx("depth", min(1.0, recall + doubt))
+        (max_depth,) = neighbours_of(in_sample, 1.0).agg(needed).first()
     return neighbours_of(F.lit(True), max_depth).drop("depth")
 
 
-def _draw_pivots(points: DataFrame, n_cells: int) -> Broadcast:
-    """At most ``n_cells`` distinct vectors of the points, chosen by their values alone."""
-    drawn = points.select("features").distinct().orderBy(draw("features", "pivots")).limit(n_cells)
-    return points.sparkSession.sparkContext.broadcast(as_matrix(drawn.toArrow()["features"]))
+@dataclass(frozen=True)
+class Cells:
+    """The pivots, about the root of the number of points, in the order of their ``regions``.
 
+    A wave gives each point and cell a *depth*: how far out in the point's search radius the cell
+    begins, from 0 to 1, or infinity if it needs no visit.
+    """
 
-def _search(searchers: DataFrame, candidates: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """Match searchers with the candidates of their ``cell``. A crowded cell becomes a grid."""
-    rows = searchers.selectExpr("*", "true AS searches", "false AS is_candidate").unionByName(
-        candidates.selectExpr("*", "false AS searches", "true AS is_candidate")
-    )
-    grids = rows.groupBy("cell").agg(
-        F.ceil(F.count_if("searches") / block_rows).alias("height"),
-        F.ceil(F.count_if("is_candidate") / block_rows).alias("width"),
-    )
-    blocks = (
-        rows.join(broadcast_summary(grids.where("height > 0 AND width > 0")), "cell")
-        .selectExpr(
-            "*",
-            "pmod(xxhash64(id), if(searches, height, width)) AS own",
-            "explode(sequence(0, if(searches, width, height) - 1)) AS other",
-        )
-        .selectExpr(
-            *rows.columns, "if(searches, own * width + other, other * width + own) AS block"
-        )
-    )
-    return _match_blocks(blocks, ["cell", "block"], k)
-
-
-def _match_blocks(blocks: DataFrame, keys: list[str], k: int) -> DataFrame:
-    def match(block: pa.Table) -> pa.Table:
-        searchers = block.filter(block["searches"])
-        candidates = block.filter(block["is_candidate"]).sort_by("id")
-        rows, columns, distances = _best_in_block(searchers, candidates, k + 1)
-        return pa.table(
-            {
-                "id": searchers["id"].take(rows),
-                "neighbour_id": candidates["id"].take(columns),
-                "distance": distances,
-                "depth": searchers["depth"].take(rows),
-            }
-        )
+    pivots: np.ndarray
+    regions: np.ndarray
 
-    return blocks.groupBy(*keys).applyInArrow(match, _MATCHES).where("id != neighbour_id")
+    @classmethod
+    def draw(cls, points: DataFrame, n_points: int, block_rows: int) -> "Cells":
+        """Take distinct vectors of the points as pivots, chosen by their values alone."""
+        n_cells = min(MAX_CELLS, max(MIN_REGIONS, math.isqrt(n_points)))
+        drawn = points.select("features").distinct().orderBy(draw("features", "pivots"))
+        pivots = as_matrix(drawn.limit(n_cells).toArrow()["features"])
+        return cls.around(pivots, max(MIN_REGIONS, math.ceil(n_points / block_rows)))
 
+    @classmethod
+    def around(cls, pivots: np.ndarray, n_regions: int) -> "Cells":
+        groups = _halved(pivots, min(n_regions, len(pivots)))
+        regions = np.repeat(np.arange(len(groups), dtype=np.int32), [len(g) for g in groups])
+        return cls(np.vstack(groups), regions)
 
-def _best_in_block(searchers: pa.Table, candidates: pa.Table, k: int) -> tuple[np.ndarray, ...]:
-    """Row numbers of searchers and of their ``k`` nearest candidates, with the distances.
+    def first_wave(self, points: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        return np.where(_among_nearest(*_squared_distances(points, self.pivots)), 0, np.inf)
 
-    A matrix product shortlists them. It loses digits, so the shortlist is measured again.
-    """
-    if not (searchers.num_rows and candidates.num_rows):
-        return np.empty(0, int), np.empty(0, int), np.empty(0)
-    left, right = as_matrix(searchers["features"]), as_matrix(candidates["features"])
-    rough, doubt = _squared_distances(left, right)
-    last = min(k, len(right)) - 1
-    limit = np.partition(rough + doubt, last, axis=1)[:, [last]]
-    rows, columns = np.nonzero(rough - doubt <= limit)
-    distances = np.linalg.norm(left[rows] - right[columns], axis=1)
-    order = np.lexsort((columns, distances, rows))
-    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    return rows[best], columns[best], distances[best]
+    def second_wave(
+        self, points: np.ndarray, radii: np.ndarray, extents: np.ndarray, max_depth: float
+    ) -> np.ndarray:
+        to_pivot, doubt = _squared_distances(points, self.pivots)
+        gaps = _gaps(to_pivot, doubt, self.pivots, extents)
+        depths = (gaps / np.maximum(radii, _ROUNDING)[:, None]).astype(np.float32)
+        surely_visited = _among_nearest(to_pivot, doubt / 2)
+        return np.where(surely_visited | (depths > max_depth), np.inf, depths)
 
 
-def _visits(points: DataFrame, pivots: Broadcast, k: int, max_depth: float) -> DataFrame:
-    """A copy of each point for every other cell that begins within ``max_depth`` of its radius."""
+def _among_nearest(to_pivot: np.ndarray, doubt: np.ndarray) -> np.ndarray:
+    return to_pivot - doubt <= _smallest(to_pivot + doubt, FIRST_WAVE_CELLS)[:, None]
+
+
+def _smallest(values: np.ndarray, n: int) -> np.ndarray:
+    """The ``n``-th smallest value of each row, or infinity if there are fewer."""
+    enough = n <= values.shape[1]
+    return np.partition(values, n - 1)[:, n - 1] if enough else np.full(len(values), np.inf)
+
+
+def _homes(points: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest pivot, and how far that is."""
+    parts = np.array_split(points, math.ceil(len(points) * len(pivots) / _MATRIX_ENTRIES))
+    homes = np.concatenate([_squared_distances(part, pivots)[0].argmin(axis=1) for part in parts])
+    return homes.astype(np.int32), np.linalg.norm(points - pivots[homes], axis=1)
 
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(1, _MATRIX_ENTRIES // len(pivots.value))
-        for batch in batches:
-            for start in range(0, batch.num_rows, step):
-                part = batch.slice(start, step)
-                depths = _cell_depths(part, pivots.value, k)
-                rows, cells = np.nonzero(depths <= max_depth)
-                copies = part.select(["id", "features"]).take(rows)
-                copies = copies.append_column("depth", pa.array(depths[rows, cells]))
-                yield copies.append_column("cell", pa.array(cells, pa.int32()))
 
-    return points.mapInArrow(plan, "id string, features array<double>, depth double, cell int")
+def _gaps(
+    to_pivot: np.ndarray, doubt: np.ndarray, pivots: np.ndarray, extents: np.ndarray
+) -> np.ndarray:
+    """How near the points of each pivot, which lie within its extent, can come to a searcher."""
+    least, most = np.maximum(to_pivot - doubt, 0), to_pivot + doubt
+    apart = np.sqrt(np.add(*_squared_distances(pivots[most.argmin(axis=1)], pivots)))
+    to_plane = (least - most.min(axis=1, keepdims=True)) / (2 * apart)
+    return np.maximum(np.maximum(to_plane, np.sqrt(least) - extents), 0)
 
 
-def _cell_depths(points: pa.RecordBatch, pivots: np.ndarray, k: int) -> np.ndarray:
-    """Per point and other cell: the distance to the plane between their pivots, in radii.
+def _halved(pivots: np.ndarray, n_groups: int) -> list[np.ndarray]:
+    """Groups of about equal size, from cuts across the direction of widest spread."""
+    if n_groups == 1:
+        return [pivots]
+    centred = pivots - pivots.mean(axis=0)
+    ordered = pivots[np.argsort(centred @ np.linalg.eigh(centred.T @ centred)[1][:, -1])]
+    n_low = n_groups // 2
+    cut = len(pivots) * n_low // n_groups
+    return _halved(ordered[:cut], n_low) + _halved(ordered[cut:], n_groups - n_low)
 
-    A point with too few neighbours at home has no radius. The pivots are points too, so it
-    must visit every cell within the distance at which it has ``k`` pivots besides itself.
+
+def _in_steps(batches: Iterator[pa.RecordBatch], cells: Cells) -> Iterator[pa.RecordBatch]:
+    step = max(1, _MATRIX_ENTRIES // len(cells.pivots))
+    return (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step))
+
+
+def _candidates(
+    points: DataFrame, cells: Cells, k: int
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The points in their cells, each cell's extent and each region's number of points.
+
+    Of many equal vectors, only the ``k + 1`` with the lowest ids can be anybody's neighbours.
     """
-    home = points["cell"].to_numpy()
-    at_home = np.arange(len(home)), home
-    to_pivot, doubt = _squared_distances(as_matrix(points["features"]), pivots)
-    excess = (to_pivot - doubt) - (to_pivot + doubt)[at_home][:, None]
-    to_plane = excess / (2 * np.sqrt(np.add(*_squared_distances(pivots[home], pivots))))
-
-    radius = points["radius"].to_numpy(zero_copy_only=False)[:, None]
-    limit = np.sqrt(np.partition(to_pivot + doubt, k)[:, [k]]) if k < len(pivots) else np.inf
-    depths = np.where(
-        np.isnan(radius),
-        np.where(to_plane <= limit, 0.0, np.inf),
-        np.maximum(to_plane, 0) / np.maximum(radius, _ROUNDING),
-    )
-    depths[at_home] = np.inf
-    return depths
 
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _in_steps(batches, cells):
+            cell, extent = _homes(as_matrix(part["features"]), cells.pivots)
+            columns = [*part.columns, cells.regions[cell], cell, extent]
+            yield pa.record_batch(columns, names=[*part.column_names, "region", "cell", "extent"])
 
-def _home_cells(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    parts = np.array_split(points, math.ceil(len(points) * len(pivots) / _MATRIX_ENTRIES))
-    return np.concatenate([_squared_distances(part, pivots)[0].argmin(axis=1) for part in parts])
+    among_equals = F.row_number().over(Window.partitionBy("features").orderBy("id"))
+    few = points.withColumn("copy_no", among_equals).where(F.col("copy_no") <= k + 1)
+    columns = "id string, features array<double>, region int, cell int, extent double"
+    placed = checkpointed(few.drop("copy_no").mapInArrow(place, columns))
+    per_cell = placed.groupBy("cell").agg(F.max("extent"), F.count("*")).toArrow()
+    cell, extent, size = (column.to_numpy() for column in per_cell.columns)
+    extents = np.bincount(cell, extent, len(cells.pivots))
+    return placed.drop("extent"), extents, np.bincount(cells.regions[cell], size, len(cells.pivots))
+
+
+def _visits(
+    points: DataFrame, cells: Cells, wave: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """A copy of each point for every region in which the wave gives it cells to search."""
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _in_steps(batches, cells):
+            depths = wave(as_matrix(part["features"]), part["radius"].to_numpy())
+            row, cell = np.nonzero(np.isfinite(depths))
+            region = cells.regions[cell]
+            firsts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(region, prepend=-1))
+            listed = partial(pa.ListArray.from_arrays, np.append(firsts, len(row)))
+            yield (
+                part.take(row[firsts])
+                .add_column(2, "region", pa.array(region[firsts]))
+                .add_column(3, "cells", listed(cell.astype(np.int32)))
+                .add_column(4, "depths", listed(depths[row, cell].astype(np.float32)))
+            )
+
+    return checkpointed(points.mapInArrow(plan, f"{_VISITS}, radius double"))
+
+
+def _search(
+    visits: DataFrame, candidates: DataFrame, sizes: np.ndarray, k: int, block_rows: int
+) -> DataFrame:
+    """Match visits with the candidates of their region. A crowded region becomes a grid."""
+    grids = [
+        (region, math.ceil(n_visits / block_rows), math.ceil(sizes[region] / (2 * block_rows)))
+        for region, n_visits in visits.groupBy("region").count().collect()
+        if sizes[region]
+    ]
+    shapes = small_table(visits.sparkSession, grids, "region int, height int, width int")
+    blocks = (
+        visits.unionByName(candidates, allowMissingColumns=True)
+        .join(F.broadcast(shapes), "region")
+        .selectExpr(
+            "*",
+            "pmod(xxhash64(id), if(cell IS NULL, height, width)) AS own",
+            "explode(sequence(0, if(cell IS NULL, width, height) - 1)) AS other",
+        )
+        .selectExpr("*", "if(cell IS NULL, own * width + other, other * width + own) AS block")
+        .drop("height", "width", "own", "other")
+    )
+    n_blocks = max(1, sum(height * width for _, height, width in grids))
+    grouped = blocks.repartition(n_blocks, "region", "block").groupBy("region", "block")
+    matches = grouped.applyInArrow(lambda block: _match(block, k), _MATCHES)
+    return matches.where("id != neighbour_id")
+
+
+def _match(block: pa.Table, k: int) -> pa.Table:
+    """Each visit's ``k + 1`` nearest candidates in its cells, one of which may be itself."""
+    visits = block.filter(block["cell"].is_null()).combine_chunks()
+    candidates = block.filter(block["cell"].is_valid()).sort_by("id")
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0, np.float32))]
+    if len(visits) and len(candidates):
+        left, right = as_matrix(visits["features"]), as_matrix(candidates["features"])
+        radii = visits["radius"].to_numpy()
+        for rows, depths, columns in _meetings(visits, candidates["cell"].to_numpy()):
+            for row, column, distances in _within(left[rows], right[columns], radii[rows], k + 1):
+                found.append((rows[row], columns[column], distances, depths[row]))
+    rows, columns, distances, depths = map(np.concatenate, zip(*found, strict=True))
+    order = np.lexsort((columns, distances, rows))
+    best = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) <= k]
+    ids = visits["id"].take(rows[best]), candidates["id"].take(columns[best])
+    names = ["id", "neighbour_id", "distance", "depth"]
+    return pa.table([*ids, distances[best], depths[best]], names)
+
+
+def _meetings(visits: pa.Table, homes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Cell by cell: the rows of some of its visitors, their depths, and the rows of its points."""
+    lists, depths = visits["cells"].chunk(0), visits["depths"].chunk(0).flatten().to_numpy()
+    rows, cells = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    by_cell = np.argsort(cells)
+    for first, end in pairwise(np.flatnonzero(np.diff(cells[by_cell], prepend=-1, append=-1))):
+        columns = np.flatnonzero(homes == cells[by_cell[first]])
+        if n_parts := math.ceil((end - first) * len(columns) / (CLUMP_ROWS * _MATRIX_ENTRIES)):
+            for some in np.array_split(by_cell[first:end], n_parts):
+                yield rows[some], depths[some], columns
+
+
+def _within(
+    left: np.ndarray, right: np.ndarray, radii: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row numbers and distances of pairs that may be in the radius and among the ``k`` nearest.
+
+    Every searcher starts with its nearest clump, and its radius shrinks with each clump that it
+    sees. A matrix product shortlists the pairs. It loses digits, so those are measured again.
+    """
+    pivots = right[::CLUMP_ROWS]
+    homes, reaches = _homes(right, pivots)
+    clumps = [np.flatnonzero(homes == clump) for clump in range(len(pivots))]
+    to_pivot, doubt = _squared_distances(left, pivots)
+    gaps = _gaps(to_pivot, doubt, pivots, np.array([reaches[c].max(initial=0) for c in clumps]))
+    limits = np.minimum(radii**2, _smallest(to_pivot + doubt, k))
+    nearest, best = to_pivot.argmin(axis=1), np.full((len(left), k), np.inf)
+    for at_home, (clump, columns) in product((True, False), enumerate(clumps)):
+        rows = np.flatnonzero(((nearest == clump) == at_home) & (gaps[:, clump] ** 2 <= limits))
+        rough, doubt = _squared_distances(left[rows], right[columns])
+        best[rows] = np.sort(np.hstack([best[rows], rough + doubt]))[:, :k]
+        limits[rows] = np.minimum(limits[rows], best[rows, -1])
+        row, column = np.nonzero(rough - doubt <= limits[rows, None])
+        row, column = rows[row], columns[column]
+        yield row, column, np.linalg.norm(left[row] - right[column], axis=1)
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Squared distances by a matrix product, and a generous bound on their rounding error."""
-    norms = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1)
+    norms = np.vecdot(left, left)[:, None] + np.vecdot(right, right)
     return norms - 2 * left @ right.T, _ROUNDING * (1 + norms)
 
 
 def _closest(matches: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
-    ranked = matches.select("id", rank.alias("neighbour_rank"), "neighbour_id", "distance", "depth")
-    return ranked.where(F.col("neighbour_rank") <= k)
+    """The ``k`` best matches of each point. Rounding may let both waves find the same one."""
+    rank = F.dense_rank().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
+    ranked = matches.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= k)
+    once = ranked.groupBy("id", "neighbour_rank", "neighbour_id", "distance")
+    return once.agg(F.min("depth").alias("depth"))
