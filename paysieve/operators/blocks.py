@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from paysieve.runtime import checkpointed
 
 # How many rows a learner gets through in the time that it takes to launch one more task.
-MLLIB_ROWS_PER_LAUNCH = 60_000
-NUMPY_ROWS_PER_LAUNCH = 3_000
-MAX_PARTITION_ROWS = 500_000
+ROWS_PER_LAUNCH = 4_000
+# Even the smallest fit is split, so that it is the same method as the largest.
+MIN_PARTITIONS = 4
+MAX_PARTITION_ROWS = 100_000
 REDUCTION_FAN_IN = 64
 
 _PARTIAL_SUM = "part int, total array<double>"
@@ -36,26 +38,35 @@ def with_mllib_vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector("features"))
 
 
-def laid_out(rows: DataFrame, rows_per_launch: int, n_rows: int | None = None) -> DataFrame:
+def n_partitions(n_rows: int) -> int:
+    """Learners scan their rows hundreds of times, so this weighs work against task launches."""
+    balanced = math.sqrt(n_rows / ROWS_PER_LAUNCH)
+    return math.ceil(max(MIN_PARTITIONS, balanced, n_rows / MAX_PARTITION_ROWS))
+
+
+def laid_out(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Checkpoint training rows in partitions and an order that depend on their ids alone.
 
     Learners sample and batch by position, so this is what makes a seed repeat a fit on
-    another cluster or file layout. They scan the rows hundreds of times, so the number of
-    partitions weighs the work per task against the cost of launching it.
+    another cluster or file layout.
     """
-    n_rows = rows.count() if n_rows is None else n_rows
-    partitions = math.ceil(max(1, math.sqrt(n_rows / rows_per_launch), n_rows / MAX_PARTITION_ROWS))
+    partitions = n_partitions(rows.count() if n_rows is None else n_rows)
     return checkpointed(rows.repartition(partitions, "id").sortWithinPartitions("id"))
 
 
 def for_mllib(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """The rows, ``laid_out`` for an MLlib learner."""
-    return laid_out(with_mllib_vectors(rows), MLLIB_ROWS_PER_LAUNCH, n_rows)
+    return laid_out(with_mllib_vectors(rows), n_rows)
 
 
-def for_numpy(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """The rows' vectors, ``laid_out`` for ``sum_over_partitions``."""
-    return laid_out(rows.select("id", "features"), NUMPY_ROWS_PER_LAUNCH, n_rows)
+@contextmanager
+def for_numpy(rows: DataFrame, n_rows: int | None = None) -> Iterator[DataFrame]:
+    """The rows' vectors, ``laid_out`` and cached for many a ``sum_over_partitions``."""
+    vectors = laid_out(rows.select("id", "features"), n_rows).select("features").persist()
+    try:
+        yield vectors
+    finally:
+        vectors.unpersist()
 
 
 def row_score(score: Callable[[np.ndarray], np.ndarray]) -> Column:

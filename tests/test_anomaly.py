@@ -8,7 +8,7 @@ import pytest
 from paysieve.models import autoencoder
 from paysieve.models.autoencoder import Autoencoder
 from paysieve.models.clusters import cluster
-from paysieve.models.isolation_forest import IsolationForest
+from paysieve.models.isolation_forest import IsolationForest, tree_samples
 from paysieve.models.mixture import GaussianMixture
 from paysieve.operators import blocks
 from tests.support import vectors
@@ -46,6 +46,13 @@ def test_the_forest_isolates_planted_rows_whatever_the_layout(spark, points):
     assert (again.anomaly_score(points) == forest.anomaly_score(points)).all()
 
 
+def test_every_tree_draws_independently_from_all_rows(spark, points):
+    rows = vectors(spark, points)
+    drawn = tree_samples(rows, 2_000, n_trees=10, sample_rows=20, seed=1).toPandas()
+    assert drawn.groupby("tree").id.nunique().tolist() == [20] * 10
+    assert drawn.id.nunique() == pytest.approx(2_000 * (1 - 0.99**10), abs=8)
+
+
 def test_the_forest_finds_equal_rows_exactly_average(spark):
     same = np.ones((40, 3))
     forest = IsolationForest.fit(vectors(spark, same), n_trees=3)
@@ -80,7 +87,15 @@ def test_the_autoencoders_gradient_equals_finite_differences(points):
 def test_the_autoencoder_learns_over_several_partitions_and_legs(spark, points, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_PARTITION_ROWS", 700)
     monkeypatch.setattr(autoencoder, "MAX_STEPS_APART", 12)
+    scanned = []
+
+    def counting_sum(rows, summarise):
+        scanned.append(rows.count())
+        return blocks.sum_over_partitions(rows, summarise)
+
+    monkeypatch.setattr(autoencoder, "sum_over_partitions", counting_sum)
     network = Autoencoder.fit(vectors(spark, points), epochs=6)
+    assert len(scanned) > 6 and sum(scanned) == 6 * len(points)
     assert len(network.epoch_losses) == 6
     assert network.epoch_losses[-1] < 0.1 < network.epoch_losses[0]
     assert_planted_rows_score_highest(network.reconstruction_error, points)
