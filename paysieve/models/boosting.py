@@ -1,21 +1,21 @@
-"""Gradient-boosted trees that stop when average precision no longer improves.
-
-MLlib can neither watch that metric nor continue a fit, so trees are added in
-instalments. Each is an MLlib fit in which a row weighs as much as the ensemble so
-far is wrong about it. Under those weights the best log-odds are exactly what the
-ensemble still lacks (Fithian and Hastie, "Local case-control sampling", Annals of
-Statistics 2014), so the instalments add up to one ordinary MLlib model. As in every
-MLlib fit, an instalment's first tree is not shrunk by the learning rate.
+"""Gradient-boosted trees that stop when a validation metric no longer improves.
+
+MLlib can neither wait out a bad round nor continue a fit. But the first trees of a fit don't
+depend on how many follow, so one fit runs past the likely stop, all its rounds are measured in
+one scan of the validation rows, and the trees after the stop are cut off. The first tree is
+MLlib's starting estimate; every later one is a gradient step at the learning rate.
 """
 
 import json
 import logging
-import re
-from collections import Counter
+import math
 from collections.abc import Sequence
 from fractions import Fraction
-from typing import Self
+from functools import cached_property
+from typing import NamedTuple, Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from paysieve.functions.draws import SEED
 from paysieve.models.classifier import Classifier, ranked_inputs, with_leaves
 from paysieve.operators import metrics
-from paysieve.operators.blocks import for_mllib, with_mllib_vectors
+from paysieve.operators.blocks import as_matrix, for_mllib, with_mllib_vectors
 from paysieve.operators.oversampling import oversample
-from paysieve.operators.sampling import in_sample
-from paysieve.runtime import small_table, together
+from paysieve.operators.sampling import class_sizes, in_sample
+from paysieve.runtime import scratch_path, small_table, together
 from paysieve.schema import MODEL_INPUTS
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,22 @@ MAX_DEPTH = 6
 LEARNING_RATE = 0.3
 PATIENCE = 10
 VALIDATION_SHARE = Fraction(1, 5)
-ROUNDS_PER_INSTALMENT = 10
+
+# The metrics that can stop the training, and the sign that makes more of each better.
+STOP_METRICS = {"average_precision": 1, "logloss": -1}
+DEFAULT_STOP_METRIC = "average_precision"
+
+
+class Progress(NamedTuple):
+    """How the first ``round_no`` trees do on some rows. Precision is undefined without frauds."""
+
+    round_no: int
+    average_precision: float | None = None
+    logloss: float | None = None
+
+    def merit(self, metric: str) -> float:
+        value = getattr(self, metric)
+        return -math.inf if value is None else STOP_METRICS[metric] * value
 
 
 class BoostedModel(Classifier):
@@ -46,99 +61,139 @@ class BoostedModel(Classifier):
     name = "boosted_trees"
     model_type = GBTClassificationModel
 
-    def __init__(self, model: GBTClassificationModel, validation_curve: Sequence[float] = ()):
+    def __init__(self, model: GBTClassificationModel, validation_curve: Sequence[Progress] = ()):
         super().__init__(model)
         self.validation_curve = tuple(validation_curve)
 
     @classmethod
-    def train(cls, rows: DataFrame) -> Self:
-        """Hold rows back before oversampling, so that no synthetic fraud derives from them."""
-        held_back = in_sample(rows, VALIDATION_SHARE, "validation")
-        balanced, validation = together(
-            rows.sparkSession,
-            lambda: oversample(rows.where(~held_back)),
-            lambda: for_mllib(rows.where(held_back)),
-        )
-        return cls.fit(balanced.rows, validation)
+    def train(cls, rows: DataFrame, stop_metric: str = DEFAULT_STOP_METRIC) -> Self:
+        if stop_metric not in STOP_METRICS:
+            raise ValueError(f"The stop metric must be one of {', '.join(STOP_METRICS)}.")
+        return cls.fit(*hold_back(rows), stop_metric=stop_metric)
 
     @classmethod
-    def fit(cls, rows: DataFrame, validation: DataFrame, max_rounds: int = MAX_ROUNDS) -> Self:
+    def fit(
+        cls,
+        rows: DataFrame,
+        validation: DataFrame,
+        max_rounds: int = MAX_ROUNDS,
+        stop_metric: str = DEFAULT_STOP_METRIC,
+    ) -> Self:
         """Add trees until ``PATIENCE`` of them in a row have not helped on ``validation``."""
-        spark = rows.sparkSession
-        boosted = cls.fit_trees(rows, min(ROUNDS_PER_INSTALMENT, max_rounds))
-        curve = []
-        while True:
-            curve += boosted.precision_by_round(validation, first_round=len(curve) + 1)
-            log.info("Validation average precision after %d trees: %.4f", len(curve), curve[-1])
-            n_rounds = stopping_round(curve) or max_rounds
-            if n_rounds <= len(curve):
-                return cls(_ensemble(spark, [boosted.model], n_rounds), curve[:n_rounds])
-            boosted = boosted.continued(rows, min(ROUNDS_PER_INSTALMENT, max_rounds - len(curve)))
+        boosted, curves = cls.fit_past_stops(rows, validation, [stop_metric], max_rounds)
+        curve = curves[stop_metric]
+        log.info("Boosting stopped with %s", curve[-1])
+        return cls(boosted._first_trees(len(curve)), curve)
+
+    @classmethod
+    def fit_past_stops(
+        cls,
+        rows: DataFrame,
+        validation: DataFrame,
+        stop_metrics: Sequence[str],
+        max_rounds: int = MAX_ROUNDS,
+    ) -> tuple[Self, dict[str, list[Progress]]]:
+        """A fit with enough trees for every metric, and each metric's curve up to its stop.
+
+        A metric of few frauds soon stops improving, so then a shorter fit is tried first.
+        That saves time and can't change a curve.
+        """
+        likely_enough = 2 * (PATIENCE + class_sizes(validation)[1])
+        for n_trees in sorted({min(likely_enough, max_rounds), max_rounds}):
+            boosted = cls.fit_trees(rows, n_trees)
+            curve = boosted.progress(validation)
+            stops = {m: stopping_round([point.merit(m) for point in curve]) for m in stop_metrics}
+            if all(stops.values()):
+                break
+        return boosted, {metric: curve[:stop] for metric, stop in stops.items()}
 
     @classmethod
     def fit_trees(cls, rows: DataFrame, n_trees: int) -> Self:
         """Fit a fixed number of trees on the rows as they are."""
-        return cls(_learner(n_trees).fit(with_mllib_vectors(rows)))
-
-    def continued(self, rows: DataFrame, n_trees: int) -> Self:
-        """This model with one more instalment of trees."""
-        error = vector_to_array("probability")[1 - F.col("fraud")].alias("error")
-        weighted = self.model.transform(with_mllib_vectors(rows)).select("fraud", "features", error)
-        instalment = _learner(n_trees).setWeightCol("error").fit(weighted)
-        total = self.model.getNumTrees + n_trees
-        return type(self)(_ensemble(rows.sparkSession, [self.model, instalment], total))
+        learner = GBTClassifier(
+            labelCol="fraud", maxIter=n_trees, maxDepth=MAX_DEPTH, stepSize=LEARNING_RATE, seed=SEED
+        )
+        return cls(learner.fit(with_mllib_vectors(rows)))
 
     def explanations(self, rows: DataFrame) -> dict[str, DataFrame]:
-        spark = rows.sparkSession
-        curve = enumerate(self.validation_curve, start=1)
+        spark, columns = rows.sparkSession, "round_no int, average_precision double, logloss double"
         return {
-            "validation_curve": small_table(spark, curve, "round_no int, average_precision double"),
+            "validation_curve": small_table(spark, self.validation_curve, columns),
             "split_counts": self.split_counts(spark),
         }
 
     def split_counts(self, spark: SparkSession) -> DataFrame:
         """How many splits test each input, ranked."""
-        counts = Counter(map(int, re.findall(r"If \(feature (\d+) ", self.model.toDebugString)))
-        per_input = [counts[index] for index in range(len(MODEL_INPUTS))]
-        return ranked_inputs(spark, per_input, "split_count", "long")
+        tested = self._nodes["feature"].to_numpy()
+        per_input = np.bincount(tested[tested >= 0], minlength=len(MODEL_INPUTS))
+        return ranked_inputs(spark, per_input.tolist(), "split_count", "long")
 
-    def score_by_round(self, rows: DataFrame, first_round: int = 1) -> DataFrame:
+    def score_by_round(self, rows: DataFrame) -> DataFrame:
         """Each row once per ``round_no``, with the ``score`` of that many trees."""
-        leaf_steps = self._leaf_steps()
-        steps = F.zip_with(
-            F.from_json(F.lit(json.dumps(leaf_steps)), "array<array<double>>"),
-            vector_to_array("leaf"),
-            lambda tree, leaf: tree[leaf.cast("int")],
-        )
+        leaves = self._nodes.filter(self._nodes["feature"].to_numpy() < 0)
+        trees = leaves["tree"].to_numpy()
+        steps = leaves["prediction"].to_numpy() * np.array(self.model.treeWeights)[trees]
+        first_leaves = np.unique(trees, return_index=True)[1]
 
-        def total(first: int | str, length: int | str) -> str:
-            return f"aggregate(slice(steps, {first}, {length}), 0D, (sum, step) -> sum + step)"
+        @F.arrow_udf("array<double>")
+        def margins(reached: pa.Array) -> pa.Array:
+            running = steps[as_matrix(reached).astype(int) + first_leaves].cumsum(axis=1)
+            return pa.array(list(running))
 
         kept = [column for column in rows.columns if column != "features"]
-        half_log_odds = f"earlier + {total(first_round, f'round_no - {first_round - 1}')}"
         return (
             with_leaves(self.model, rows)
-            .select(*kept, steps.alias("steps"))
-            .selectExpr("*", f"{total(1, first_round - 1)} AS earlier")
-            .selectExpr("*", f"explode(sequence({first_round}, {len(leaf_steps)})) AS round_no")
-            .selectExpr(*kept, "round_no", f"1 / (1 + exp(-2 * ({half_log_odds}))) AS score")
+            .select(*kept, F.posexplode(margins(vector_to_array("leaf"))).alias("tree", "margin"))
+            .selectExpr(*kept, "tree + 1 AS round_no", "1 / (1 + exp(-2 * margin)) AS score")
         )
 
-    def precision_by_round(self, rows: DataFrame, first_round: int = 1) -> list[float]:
-        """Average precision on labelled rows after each tree; 0 if they hold no fraud."""
-        staged = self.score_by_round(rows.select("fraud", "features"), first_round)
+    def progress(self, rows: DataFrame) -> list[Progress]:
+        """The metrics on labelled rows after each tree."""
+        staged = self.score_by_round(rows.select("fraud", "features"))
         steps = metrics.score_steps(staged.withColumnRenamed("round_no", "model"))
-        areas = metrics.accumulate(steps).groupBy("model").agg(*metrics.curve_areas())
-        found = dict(areas.select("model", "average_precision").collect())
-        return [found.get(n) or 0.0 for n in range(first_round, self.model.getNumTrees + 1)]
-
-    def _leaf_steps(self) -> list[list[float]]:
-        """Per tree and leaf, from the left, what a row that ends there adds to its margin."""
-        trees = self.model.toDebugString.split("  Tree ")[1:]
-        return [
-            [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-            for weight, tree in zip(self.model.treeWeights, trees, strict=True)
-        ]
+        rounds = metrics.accumulate(steps).groupBy("model")
+        measured = rounds.agg(*metrics.curve_areas(), metrics.logloss())
+        found = {r.model: r for r in measured.select("model", *STOP_METRICS).collect()}
+        return [Progress(*found.get(n, [n])) for n in range(1, self.model.getNumTrees + 1)]
+
+    @cached_property
+    def _saved(self) -> str:
+        """Where the model lies in MLlib's format, the only form in which it shows its nodes."""
+        path = scratch_path(SparkSession.active())
+        self.model.save(path)
+        return path
+
+    @cached_property
+    def _nodes(self) -> pa.Table:
+        """All nodes, tree by tree and with leaves from the left; a leaf's ``feature`` is -1."""
+        nodes = SparkSession.active().read.parquet(f"{self._saved}/data")
+        nodes = nodes.select(F.col("treeID").alias("tree"), "nodeData.*")
+        nodes = nodes.selectExpr("tree", "id", "prediction", "split.featureIndex AS feature")
+        return nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
+
+    def _first_trees(self, n_trees: int) -> GBTClassificationModel:
+        """An ordinary MLlib model, loaded from a copy of the saved form without the later trees."""
+        if n_trees == self.model.getNumTrees:
+            return self.model
+        spark = SparkSession.active()
+        path = scratch_path(spark)
+        for part in ("data", "treesMetadata"):
+            table = spark.read.parquet(f"{self._saved}/{part}")
+            table.where(table[0] < n_trees).write.parquet(f"{path}/{part}")
+        metadata = json.loads(spark.read.text(f"{self._saved}/metadata").first().value)
+        shortened = small_table(spark, [[json.dumps(metadata | {"numTrees": n_trees})]], "v string")
+        shortened.coalesce(1).write.text(f"{path}/metadata")
+        return GBTClassificationModel.load(path)
+
+
+def hold_back(rows: DataFrame) -> list[DataFrame]:
+    """Balanced rows to fit on, and real ones to validate on that no synthetic row derives from."""
+    held_back = in_sample(rows, VALIDATION_SHARE, "validation")
+    return together(
+        rows.sparkSession,
+        lambda: oversample(rows.where(~held_back)).rows,
+        lambda: for_mllib(rows.where(held_back)),
+    )
 
 
 def stopping_round(curve: Sequence[float], patience: int = PATIENCE) -> int | None:
@@ -150,27 +205,3 @@ def stopping_round(curve: Sequence[float], patience: int = PATIENCE) -> int | No
         if index - best >= patience:
             return index + 1
     return None
-
-
-def _learner(n_trees: int) -> GBTClassifier:
-    return GBTClassifier(
-        labelCol="fraud",
-        maxIter=n_trees,
-        maxDepth=MAX_DEPTH,
-        stepSize=LEARNING_RATE,
-        seed=SEED,
-    )
-
-
-def _ensemble(
-    spark: SparkSession, models: Sequence[GBTClassificationModel], n_trees: int
-) -> GBTClassificationModel:
-    """One model of the first ``n_trees`` trees of several. Only the JVM API has its constructor."""
-    gateway = spark.sparkContext._gateway
-    ml = gateway.jvm.org.apache.spark.ml
-    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, n_trees)
-    weights = gateway.new_array(gateway.jvm.double, n_trees)
-    trees[:] = [tree for model in models for tree in model._java_obj.trees()][:n_trees]
-    weights[:] = [weight for model in models for weight in model.treeWeights][:n_trees]
-    joined = ml.classification.GBTClassificationModel(models[0].uid, trees, weights)
-    return GBTClassificationModel._from_java(joined)

@@ -16,6 +16,7 @@ from paysieve.runtime import checkpointed
 
 RATES = ("sensitivity", "specificity", "f1")
 AREAS = ("roc_auc", "average_precision", "roc_auc_labels", "average_precision_labels")
+SMALLEST_PROBABILITY = 1e-15
 
 
 def confusion_matrix(scored: DataFrame, *keys: Column | str) -> DataFrame:
@@ -94,6 +95,15 @@ def curve_areas() -> list[Column]:
     ]
 
 
+def logloss() -> Column:
+    """Aggregate over steps whose thresholds are probabilities: the mean natural log loss."""
+    loss = (
+        f"-frauds * ln(greatest(threshold, {SMALLEST_PROBABILITY}))"
+        f" - honest * ln(greatest(1 - threshold, {SMALLEST_PROBABILITY}))"
+    )
+    return F.expr(f"sum({loss}) / sum(frauds + honest)").alias("logloss")
+
+
 def evaluate(scored: DataFrame) -> DataFrame:
     """One row per model: class sizes, confusion cells, ``RATES`` and ``AREAS``.
 
@@ -142,6 +152,19 @@ def tuned_cuts(scored: DataFrame) -> DataFrame:
     return best_cuts(cuts(score_steps(scored)))
 
 
+def marked_curve(scored: DataFrame) -> DataFrame:
+    """Each model's precision-recall curve with its area; ``is_cut`` marks the best F2."""
+    curve = checkpointed(cuts(score_steps(scored)))
+    best = best_cuts(curve, *curve_areas()).selectExpr(
+        "model", "threshold AS best", "average_precision"
+    )
+    return curve.join(broadcast_summary(best), "model").selectExpr(
+        *["model", "threshold", "n_fraud", "n_nonfraud", "tp", "fp", "precision", "recall", "f2"],
+        "average_precision",
+        "threshold = best AS is_cut",
+    )
+
+
 def with_model_rank(evaluation: DataFrame) -> DataFrame:
     """Rank the models by falling average precision; nulls come last and ties go by name."""
     order = [F.isnull("average_precision"), -F.col("average_precision"), "model"]

@@ -1,17 +1,22 @@
 """The supervised learners on made-up vectors."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pytest
 
+from paysieve.models import tree as tree_module
 from paysieve.models.boosting import BoostedModel, stopping_round
 from paysieve.models.logistic import LogisticModel
 from paysieve.models.tree import TreeModel
 from paysieve.operators.blocks import for_mllib
+from paysieve.operators.oversampling import BalancedSet
 from paysieve.operators.sampling import balanced_weight
+from paysieve.plans.common_sql import PAYMENTS, features_of
 from paysieve.plans.explanation import weighted_logistic_fit
 from paysieve.schema import MODEL_INPUTS
 from paysieve.sources.storage import MissingOutputError
-from tests.support import mean_precision, vectors
+from tests.support import mean_precision, run_sql, vectors
 
 
 def noisy_problem(n_rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -22,31 +27,55 @@ def noisy_problem(n_rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     return points, (2 * points[:, 0] - points[:, 1] + rng.normal(size=n_rows) > 3).astype(int)
 
 
-def test_the_logistic_fit_reaches_the_optimum_that_newtons_method_finds(spark):
-    points, labels = noisy_problem(600, seed=0)
-    rows = for_mllib(vectors(spark, points, labels))
-    weight = balanced_weight(*np.bincount(labels).tolist())
-    fitted = LogisticModel.fit_weighted(rows, weight)
-
-    design, weights = np.c_[points, np.ones(600)], (300 / np.bincount(labels))[labels]
+def newtons_optimum(points: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, Callable]:
+    """The coefficients, intercept last, that minimise the class-weighted objective; and that."""
+    design = np.c_[points, np.ones(len(points))]
+    weights = (len(labels) / 2 / np.bincount(labels))[labels]
     ridge, beta = np.diag([1.0] * 27 + [0.0]), np.zeros(28)
     for _ in range(30):
         p = 1 / (1 + np.exp(-design @ beta))
         hessian = (design.T * weights * p * (1 - p)) @ design + ridge
         beta -= np.linalg.solve(hessian, design.T @ (weights * (p - labels)) + ridge @ beta)
-    losses = np.logaddexp(0, (1 - 2 * labels) * (design @ beta))
-    minimum = weights @ losses + beta @ ridge @ beta / 2
 
+    def objective(at: np.ndarray) -> float:
+        return weights @ np.logaddexp(0, (1 - 2 * labels) * (design @ at)) + at @ ridge @ at / 2
+
+    return beta, objective
+
+
+def test_the_logistic_fit_reaches_the_optimum_that_newtons_method_finds(spark):
+    points, labels = noisy_problem(600, seed=0)
+    rows = for_mllib(vectors(spark, points, labels))
+    weight = balanced_weight(*np.bincount(labels).tolist())
+    fitted = LogisticModel.fit_weighted(rows, weight)
+    beta, objective = newtons_optimum(points, labels)
+    minimum = objective(beta)
+
+    assert rows.rdd.getNumPartitions() > 1
     assert fitted.objective(rows, weight) == pytest.approx(minimum, rel=1e-5)
     assert [*fitted.weights, fitted.intercept] == pytest.approx(beta, abs=0.01)
     assert fitted.weights[3] == 0
 
 
-def test_the_weighted_fit_job_beats_a_model_that_knows_nothing(spark, awkward_dir):
+def test_the_weighted_fit_job_comes_within_a_percent_of_the_minimum(spark, awkward_dir):
     terms = weighted_logistic_fit(spark, awkward_dir).toPandas()
     assert terms.feature.tolist() == [*MODEL_INPUTS, "intercept"]
-    (objective,) = terms.objective.unique()
-    assert (terms.coefficient[:-1] ** 2).sum() / 2 < objective < 300 * np.log(2)
+    table = run_sql(awkward_dir, f"FROM {features_of(PAYMENTS, PAYMENTS, PAYMENTS)}").to_pandas()
+    raw = table[list(MODEL_INPUTS)].astype(float)
+    scaled = ((raw - raw.mean()) / raw.std(ddof=0)).fillna(0)
+    beta, objective = newtons_optimum(scaled.to_numpy(), table.fraud.to_numpy())
+    (reported,) = terms.objective.unique()
+    assert reported == pytest.approx(objective(terms.coefficient.to_numpy()))
+    assert reported <= 1.01 * objective(beta)
+
+
+def test_a_tree_at_its_depth_limit_scores_by_the_fraud_share_of_each_leaf(spark, monkeypatch):
+    monkeypatch.setattr(tree_module, "MAX_DEPTH", 3)
+    rows = vectors(spark, *noisy_problem(600, seed=3))
+    tree = TreeModel.fit(BalancedSet(for_mllib(rows), (0, 0)))
+    shares = tree.score(rows).toPandas().groupby("score").fraud.mean()
+    assert tree.model.depth == 3 and shares.between(0, 1, inclusive="neither").any()
+    assert shares.tolist() == pytest.approx(shares.index.tolist())
 
 
 def test_a_tree_that_saw_no_fraud_is_one_honest_leaf(spark):
@@ -65,14 +94,14 @@ def test_boosting_stops_when_its_patience_is_used_up(curve, expected):
     assert stopping_round(curve, patience=2) == expected
 
 
-def test_boosting_improves_across_instalments_and_stops_by_its_validation_curve(spark, tmp_path):
+def test_boosting_improves_tree_by_tree_and_stops_by_its_validation_curve(spark, tmp_path):
     points, labels = noisy_problem(1_500, seed=1)
     held_points, held_labels = noisy_problem(300, seed=2)
     rows, held = for_mllib(vectors(spark, points, labels)), vectors(spark, held_points, held_labels)
     boosted = BoostedModel.fit(rows, held, max_rounds=24)
     n_rounds = boosted.model.getNumTrees
-    assert n_rounds == len(boosted.validation_curve)
-    assert n_rounds == (stopping_round(boosted.validation_curve) or 24)
+    curve = [point.average_precision for point in boosted.validation_curve]
+    assert n_rounds == len(curve) == (stopping_round(curve) or 24)
 
     def staged(table):
         scores = boosted.score_by_round(table).toPandas()
@@ -82,7 +111,9 @@ def test_boosting_improves_across_instalments_and_stops_by_its_validation_curve(
     assert n_rounds > 10 and (np.diff(losses) < 0).all()
     held_scores = staged(held)
     expected_curve = [mean_precision(held_labels, scores) for scores in held_scores]
-    assert boosted.validation_curve == pytest.approx(expected_curve)
+    assert curve == pytest.approx(expected_curve)
+    held_losses = -np.log(np.abs(1 - held_labels - held_scores)).mean(axis=1)
+    assert [point.logloss for point in boosted.validation_curve] == pytest.approx(held_losses)
 
     boosted.save(str(tmp_path))
     final = BoostedModel.load(spark, str(tmp_path)).score(held).toPandas().sort_values("id")
