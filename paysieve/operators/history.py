@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.clock import DAY, SECOND, whole
 from paysieve.functions.payment import is_failure
-from paysieve.operators.lookup import broadcast_if_small
 from paysieve.operators.ordered import SLICE, slice_groups, with_running_sums
+from paysieve.operators.skew import lookup_join
 from paysieve.runtime import spooled
 
 HISTORY_INPUTS = ("id", "sender_id", "receiver_id", "status", "timestamp")
@@ -25,11 +25,15 @@ HISTORY_FEATURES = (
     "seconds_diff_last_failed",
 )
 
+# A tally counts a pair's payments or, where it has no receiver, a sender's failures.
+PAIR = ("sender_id", "receiver_id")
+TALLIES = "sender_id string, receiver_id string, n long, last_at timestamp"
+
 _START = Window.unboundedPreceding
 
 
 def with_history(payments: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
-    """Add the ``HISTORY_FEATURES``, and ``last_failed_at`` with the ``elapsed_seconds`` since.
+    """Add the ``HISTORY_FEATURES``, ``last_paid_at``, ``last_failed_at`` and ``elapsed_seconds``.
 
     - ``transaction_frequency``: earlier payments from this sender to this receiver.
     - ``transaction_time_diff``: seconds since the last of those, or 0.
@@ -49,13 +53,54 @@ def continue_history(past: DataFrame, new: DataFrame) -> DataFrame:
     payment shrinks to one summary per receiver. The tables must not share an id.
     """
     resume_at = new.groupBy("sender_id").agg(F.min(F.unix_micros("timestamp")).alias("_resume_at"))
-    relevant = past.select(*HISTORY_INPUTS).join(broadcast_if_small(resume_at), "sender_id")
+    relevant = lookup_join(past.select(*HISTORY_INPUTS), resume_at, ["sender_id"], ["id"])
     id_if_interleaved = F.when(F.col("_at") >= F.col("_resume_at"), F.col("id")).alias("id")
     pairs = _events(relevant).groupBy("sender_id", "receiver_id", id_if_interleaved)
     summaries = pairs.agg(*_summary())
     return _replay(spooled(_events(new).unionByName(summaries, allowMissingColumns=True)))
 
 
+def resume_history(tallies: DataFrame, payments: DataFrame) -> DataFrame:
+    """Like ``with_history``, for payments that are later than all that ``tallies`` count."""
+    of_pair, at = F.col("receiver_id").isNotNull(), F.unix_micros("last_at")
+    summaries = tallies.where("n > 0").select(
+        *PAIR,
+        at.alias("_at"),
+        F.when(of_pair, F.col("n")).alias("_payments"),
+        F.when(~of_pair, F.col("n")).alias("_failures"),
+        F.when(~of_pair, at).alias("_failed_at"),
+    )
+    return _replay(spooled(_events(payments).unionByName(summaries, allowMissingColumns=True)))
+
+
+def tallied(payments: DataFrame) -> DataFrame:
+    """What each payment adds to the tallies of its pair and of its sender."""
+    time, failed = F.col("timestamp"), is_failure()
+    return _tally_rows(payments, (F.lit(1), time), (failed, F.when(failed, time)))
+
+
+def advanced(tallies: DataFrame, payments: DataFrame) -> DataFrame:
+    """The tallies after these payments."""
+    pairs = tallies.unionByName(tallied(payments)).groupBy(*PAIR)
+    return pairs.agg(F.sum("n").alias("n"), F.max("last_at").alias("last_at"))
+
+
+def rewound(tallies: DataFrame, latest: DataFrame) -> DataFrame:
+    """The tallies before some senders' ``latest`` payments, whose own features remember them.
+
+    ``latest`` has been through ``with_history``, and holds all of a sender's payments from some
+    instant on.
+    """
+    failures_before = F.col("sender_total_failed_transactions") - is_failure().cast("long")
+    remembered = _tally_rows(
+        latest,
+        (F.col("transaction_frequency"), F.col("last_paid_at")),
+        (failures_before, F.col("last_failed_at")),
+    )
+    pairs = tallies.unionByName(remembered).groupBy(*PAIR)
+    return pairs.agg(F.min(F.struct("n", "last_at")).alias("first")).select(*PAIR, "first.*")
+
+
 def failure_runs(payments: DataFrame, min_length: int = 2) -> DataFrame:
     """One row per unbroken run of a sender's failures, with the payment that ended it."""
     ends_run = (~is_failure()).cast("int")
@@ -80,6 +125,16 @@ def failure_runs(payments: DataFrame, min_length: int = 2) -> DataFrame:
     )
 
 
+def _tally_rows(
+    payments: DataFrame, of_pair: tuple[Column, Column], of_sender: tuple[Column, Column]
+) -> DataFrame:
+    both = [
+        F.struct(receiver.alias("receiver_id"), n.cast("long").alias("n"), time.alias("last_at"))
+        for receiver, (n, time) in ((F.col("receiver_id"), of_pair), (F.lit(None), of_sender))
+    ]
+    return payments.select("sender_id", F.inline(F.array(*both)))
+
+
 def _events(payments: DataFrame) -> DataFrame:
     at, failed = F.unix_micros("timestamp"), is_failure()
     return payments.withColumns(
@@ -136,6 +191,7 @@ def _replay(events: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
             "transaction_time_diff": (at - F.coalesce("_paid_at", at)) / SECOND,
             "sender_total_failed_transactions": F.col("_failures"),
             "seconds_diff_last_failed": whole(since_failure % DAY, SECOND),
+            "last_paid_at": F.timestamp_micros("_paid_at"),
             "last_failed_at": F.timestamp_micros("_failed_at"),
             "elapsed_seconds": whole(since_failure, SECOND),
         }

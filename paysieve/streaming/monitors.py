@@ -12,10 +12,9 @@ from paysieve.operators.quantiles import outlier_fences
 from paysieve.operators.reports import label_scores
 from paysieve.operators.statistics import FENCES
 from paysieve.runtime import new_folder, together
-from paysieve.schema import FEED
 from paysieve.sources.storage import load_table, publish_once, write_table
 from paysieve.sources.tables import read_payments, stream_table
-from paysieve.streaming.deliveries import find_changes
+from paysieve.streaming.deliveries import Ledger, accepted_rows
 from paysieve.streaming.keyed_table import KeyedTable
 from paysieve.streaming.running import for_each_delivery, keep_aggregate
 
@@ -60,21 +59,22 @@ def stream_outlier_counts(
         "n_outliers": outside(F.col("amount"), *fences),
         "n_late": F.unix_micros("received_at") - F.unix_micros("timestamp") > LATE_AFTER,
     }
-    payments = KeyedTable(spark, f"{output_dir}/payments", ["id"], FEED.toDDL())
+    payments = Ledger(spark, f"{output_dir}/payments")
     hours = KeyedTable(spark, f"{output_dir}/hours", ["hour_start"], HOURLY_COUNTS)
 
     def apply(delivery: DataFrame, batch_id: int) -> None:
-        changes = find_changes(payments.read(before=batch_id), delivery)
+        changes = payments.changes(delivery, batch_id)
         moves = _hourly(changes.accepted, tests, +1).union(_hourly(changes.withdrawn, tests, -1))
         so_far = hours.read(before=batch_id).join(moves, "hour_start", "left_semi")
         totals = so_far.union(moves).groupBy("hour_start").agg(*[F.sum(n).alias(n) for n in tests])
         together(
             spark,
             lambda: hours.upsert(totals, batch_id),
-            lambda: payments.upsert(changes.accepted, batch_id),
+            lambda: payments.record(changes.accepted, changes.withdrawn, batch_id),
         )
 
-    for_each_delivery(stream_table(spark, data_dir, "payment_feed"), output_dir, apply)
+    feed = accepted_rows(stream_table(spark, data_dir, "payment_feed"))
+    for_each_delivery(feed, output_dir, apply)
     return hours.read().where("n_payments > 0")
 
 

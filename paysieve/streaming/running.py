@@ -7,21 +7,26 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from paysieve.streaming.keyed_table import KeyedTable
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State without a watermark keeps growing, so it lives on disk. Times are stored in a form for
+# which Parquet keeps minima and maxima, so that a search for recent rows skips old files.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 def catch_up(spark: SparkSession, output_dir: str, **writers: DataStreamWriter) -> None:
     """Run the named streams over all input that their checkpoints haven't recorded yet.
 
-    State without a watermark keeps growing, so it lives on disk in RocksDB unless the
-    session names another store.
+    They run with the ``STREAM_SETTINGS`` that the session has no choice of its own for.
     """
-    unchosen = spark.conf.get(STATE_STORE_SETTING, None) is None
+    unchosen = [setting for setting in STREAM_SETTINGS if spark.conf.get(setting, None) is None]
     queries = []
     try:
-        if unchosen:
-            spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+        for setting in unchosen:
+            spark.conf.set(setting, STREAM_SETTINGS[setting])
         for name, writer in writers.items():
             writer = writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}")
             queries.append(writer.trigger(availableNow=True).start())
@@ -30,12 +35,12 @@ def catch_up(spark: SparkSession, output_dir: str, **writers: DataStreamWriter)
     finally:
         for query in queries:
             query.stop()
-        if unchosen:
-            spark.conf.unset(STATE_STORE_SETTING)
+        for setting in unchosen:
+            spark.conf.unset(setting)
 
 
 def for_each_delivery(
-    stream: DataFrame, output_dir: str, apply: Callable[[DataFrame, int], None]
+    stream: DataFrame, output_dir: str, apply: Callable[[DataFrame, int], object]
 ) -> None:
     """Catch up by calling ``apply`` per micro-batch; after a stop, the last one comes again."""
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)

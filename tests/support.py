@@ -11,6 +11,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +20,7 @@ from pyspark.sql.types import StructType
 from paysieve.runtime import small_table
 from paysieve.schema import LABELLED, SUCCEEDED
 from paysieve.sources.tables import TABLE_SCHEMAS
+from paysieve.streaming.keyed_table import KeyedTable
 
 
 def shared_tables(scale: str) -> str:
@@ -75,6 +78,22 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_after_writing(path_end: str = "") -> Iterator[None]:
+    """Expect a stream to stop just after it writes to a table, before it records the batch."""
+    upsert = KeyedTable.upsert
+
+    def upsert_then_stop(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
+        upsert(table, rows, batch_id)
+        if table.path.endswith(path_end):
+            raise InterruptedError("made-up outage")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(KeyedTable, "upsert", upsert_then_stop)
+        with pytest.raises(StreamingQueryException, match="outage"):
+            yield
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -1,22 +1,29 @@
 """Streams that stop and resume, and the table that they keep."""
 
+from datetime import timedelta
+
 import pytest
-from pyspark.errors import StreamingQueryException
 
+from paysieve.operators import history
 from paysieve.runtime import small_table
+from paysieve.schema import FAILED, SUCCEEDED
 from paysieve.streaming import keyed_table, results_sql
 from paysieve.streaming.arrivals import stream_feed_upsert, stream_shard_ingest
 from paysieve.streaming.keyed_table import KeyedTable
-from paysieve.streaming.monitors import stream_outlier_counts
+from paysieve.streaming.monitors import (
+    stream_daily_confusion,
+    stream_flow_fraud_rates,
+    stream_outlier_counts,
+)
 from paysieve.streaming.scoring import stream_history_features
-from tests.awkward import awkward_feed, awkward_tables
-from tests.support import assert_same_rows, deliver, run_sql
+from tests.awkward import BULK_RUN, awkward_feed, awkward_tables
+from tests.support import assert_same_rows, deliver, payment, run_sql, stopped_after_writing
 
 
-def test_a_keyed_table_upserts_across_snapshots_and_counts_a_retried_batch_once(
+def test_a_keyed_table_upserts_across_merges_and_counts_a_retried_batch_once(
     spark, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(keyed_table, "BATCHES_PER_SNAPSHOT", 3)
+    monkeypatch.setattr(keyed_table, "MERGE_FAN_IN", 2)
     columns = "key string, value int"
     table = KeyedTable(spark, str(tmp_path), ["key"], columns)
     expected = {}
@@ -31,34 +38,50 @@ def test_a_keyed_table_upserts_across_snapshots_and_counts_a_retried_batch_once(
 
 
 @pytest.mark.parametrize(
-    ("job", "statement"),
+    ("job", "source", "statement"),
     [
-        (stream_feed_upsert, results_sql.LATEST_FEED_STATES),
-        (stream_outlier_counts, results_sql.HOURLY_OUTLIER_COUNTS),
-        (stream_history_features, results_sql.FEED_HISTORIES),
+        (stream_feed_upsert, "payment_feed", results_sql.LATEST_FEED_STATES),
+        (stream_outlier_counts, "payment_feed", results_sql.HOURLY_OUTLIER_COUNTS),
+        (stream_history_features, "payment_feed", results_sql.FEED_HISTORIES),
+        (stream_daily_confusion, "payment_scores", results_sql.DAILY_CONFUSION),
+        (stream_flow_fraud_rates, "payments", results_sql.FLOW_FRAUD_RATES),
     ],
-    ids=["upsert", "counts", "histories"],
+    ids=["upsert", "counts", "histories", "confusion", "rates"],
 )
 def test_a_stream_that_stops_after_writing_neither_loses_nor_doubles_rows(
-    spark, tmp_path, monkeypatch, job, statement
+    spark, tmp_path, job, source, statement
 ):
-    upsert = KeyedTable.upsert
-
-    def upsert_then_stop(table, rows, batch_id):
-        upsert(table, rows, batch_id)
-        raise InterruptedError("made-up outage")
-
-    feed, output_dir = awkward_feed(60), f"{tmp_path}/out"
-    deliver(tmp_path, "payments", awkward_tables()["payments"])
-    deliver(tmp_path, "payment_feed", feed[:45])
+    tables, output_dir = awkward_tables() | {"payment_feed": awkward_feed(60)}, f"{tmp_path}/out"
+    if source != "payments":
+        deliver(tmp_path, "payments", tables["payments"])
+    deliver(tmp_path, source, tables[source][:45])
     job(spark, str(tmp_path), output_dir)
-    deliver(tmp_path, "payment_feed", feed[45:])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
-        patch.setattr(KeyedTable, "upsert", upsert_then_stop)
+    deliver(tmp_path, source, tables[source][45:])
+    with stopped_after_writing():
         job(spark, str(tmp_path), output_dir)
     assert_same_rows(job(spark, str(tmp_path), output_dir), run_sql(tmp_path, statement))
 
 
+def test_a_payment_replays_only_the_stored_rows_that_follow_it(spark, tmp_path, monkeypatch):
+    replayed, resume = [], history.resume_history
+
+    def watched_resume(tallies, payments):
+        replayed.append((tallies.count(), payments.count()))
+        return resume(tallies, payments)
+
+    def sent(second):
+        time, status = BULK_RUN + timedelta(seconds=second), SUCCEEDED if second % 3 else FAILED
+        columns = {"receiver_id": f"r{second // 2 % 20}", "status": status}
+        return payment(f"p{second}", timestamp=time, received_at=time, **columns)
+
+    monkeypatch.setattr(history, "resume_history", watched_resume)
+    for seconds in (range(0, 400, 2), [400], [393]):
+        deliver(tmp_path, "payment_feed", [sent(second) for second in seconds])
+        found = stream_history_features(spark, str(tmp_path), f"{tmp_path}/out")
+    assert replayed == [(0, 200), (2, 1), (6, 5)]
+    assert_same_rows(found, run_sql(tmp_path, results_sql.FEED_HISTORIES))
+
+
 def test_shard_lines_are_stored_once_across_runs_and_bad_ones_set_aside(spark, tmp_path):
     lines, output_dir = awkward_tables()["shard_lines"], f"{tmp_path}/out"
     for half in (lines[::2], lines[1::2]):
