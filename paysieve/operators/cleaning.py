@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.operators.lookup import broadcast_if_small
+from paysieve.runtime import spooled
 from paysieve.schema import LABELLED_COLUMNS, NUMERIC_COLUMNS, RAW_COLUMNS
 
 # What stands in for a null in each column that may have one.
@@ -41,11 +43,20 @@ def label_batch(honest: DataFrame, frauds: DataFrame) -> DataFrame:
 
 
 def one_row_per_payment(labelled: DataFrame) -> DataFrame:
-    """Resolve repeated ids. A fraud label wins, and then the greater values, for repeatability."""
-    winner = F.max(F.struct("fraud", *RAW_COLUMNS[1:])).alias("row")
+    """Resolve repeated ids. A fraud label wins, and then the least row, column by column."""
+    winner = F.min(F.struct(-F.col("fraud"), *LABELLED_COLUMNS[1:])).alias("row")
     return labelled.groupBy("id").agg(winner).select("id", "row.*").select(*LABELLED_COLUMNS)
 
 
+def with_unique_ids(labelled: DataFrame) -> DataFrame:
+    """Like ``one_row_per_payment``, for a table that is expected to repeat no id.
+
+    Only the ids are shuffled to check that.
+    """
+    repeated = labelled.groupBy("id").count().where("count > 1")
+    return spooled(one_row_per_payment(labelled)) if repeated.count() else labelled
+
+
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """The row with the earliest ``received_at`` of each id."""
     return one_row_per_key(feed, ["id"], F.min_by, "received_at")
@@ -67,19 +78,15 @@ def merge_labelled(history: DataFrame, batch: DataFrame) -> DataFrame:
 
     A known payment keeps its raw columns, and its label can only rise. A row that the
     batch doesn't change keeps its action too, so merging twice equals merging once.
+    The history meets only the batch's ids, so a small batch leaves it unshuffled.
     """
-    old, new = history.alias("old"), batch.alias("new")
-    known = F.col("old.merge_action").isNotNull()
-    confirmed = F.col("new.fraud") > F.col("old.fraud")
-    return old.join(new, "id", "full").select(
-        "id",
-        *[
-            F.when(known, F.col(f"old.{name}")).otherwise(F.col(f"new.{name}")).alias(name)
-            for name in RAW_COLUMNS[1:]
-        ],
-        F.greatest("old.fraud", "new.fraud").alias("fraud"),
-        F.when(~known, "inserted")
-        .when(confirmed, "relabeled")
-        .otherwise(F.col("old.merge_action"))
-        .alias("merge_action"),
+    batch = spooled(batch)
+    confirmed = broadcast_if_small(batch.where("fraud = 1").selectExpr("id", "1 AS confirmed"))
+    relabelled = history.join(confirmed, "id", "left").selectExpr(
+        *RAW_COLUMNS,
+        "greatest(fraud, confirmed) AS fraud",
+        "if(confirmed > fraud, 'relabeled', merge_action) AS merge_action",
     )
+    known = history.select("id").join(broadcast_if_small(batch.select("id")), "id", "left_semi")
+    inserted = batch.join(known, "id", "left_anti").withColumn("merge_action", F.lit("inserted"))
+    return relabelled.unionByName(inserted)

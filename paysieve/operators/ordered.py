@@ -41,6 +41,7 @@ class Sliced:
 
     rows: DataFrame
     split_rows: DataFrame | None
+    n_slices: int
 
 
 def slice_groups(
@@ -66,9 +67,10 @@ def slice_groups(
     positions = [_LOWEST_POSITION, *[cut.position for cut in cuts]]
     rows = _with_slice(located, positions)
     if not cuts:
-        return Sliced(rows, None)
+        return Sliced(rows, None, 1)
     split_groups = ", ".join({f"{cut.group}L" for cut in cuts})
-    return Sliced(rows, _with_slice(located.where(f"_group IN ({split_groups})"), positions))
+    split_rows = _with_slice(located.where(f"_group IN ({split_groups})"), positions)
+    return Sliced(rows, split_rows, len(positions))
 
 
 def with_running_sums(
@@ -78,8 +80,13 @@ def with_running_sums(
     terms: Mapping[str, Column],
     *,
     n_rows: int | None = None,
+    sort: bool = False,
 ) -> DataFrame:
-    """Add, for each term, its sum over the group's rows up to and including this one."""
+    """Add, for each term, its sum over the group's rows up to and including this one.
+
+    With ``sort``, which suits a few large groups, consecutive slices go to consecutive
+    partitions. The same shuffle then leaves the table sorted by ``keys`` and ``order``.
+    """
     if n_rows is None and table.isLocal():
         n_rows = MAX_SUMMARY_ROWS  # A pinned summary has been measured already.
     sliced = slice_groups(table.withColumns(dict(terms)), keys, order, n_rows=n_rows)
@@ -92,14 +99,16 @@ def with_running_sums(
         )
         rows = rows.unionByName(carries, allowMissingColumns=True)
 
-    carry_first = Window.partitionBy(*keys, SLICE).orderBy("_is_row", *order)
+    # Slices come in threes, of which two hold only the ties around a cut.
+    rows = rows.withColumn("_stretch", F.expr(f"int({SLICE} DIV 3)"))
+    if sort:
+        rows = rows.repartitionById(sliced.n_slices // 3 + 1, "_stretch")
+    else:
+        rows = rows.repartition(*keys, SLICE)
+    carry_first = Window.partitionBy(*keys, SLICE, "_stretch").orderBy("_is_row", *order)
     so_far = carry_first.rowsBetween(_START, Window.currentRow)
-    return (
-        rows.repartition(*keys, SLICE)
-        .withColumns({name: F.sum(name).over(so_far) for name in terms})
-        .where("_is_row")
-        .drop("_is_row", SLICE)
-    )
+    summed = rows.withColumns({name: F.sum(name).over(so_far) for name in terms})
+    return summed.where("_is_row").drop("_is_row", "_stretch", SLICE)
 
 
 def with_row_number(
@@ -109,9 +118,10 @@ def with_row_number(
     name: str,
     *,
     n_rows: int | None = None,
+    sort: bool = False,
 ) -> DataFrame:
     """Number each group's rows from 1. Negate a numeric column to have it fall."""
-    return with_running_sums(table, keys, order, {name: F.lit(1)}, n_rows=n_rows)
+    return with_running_sums(table, keys, order, {name: F.lit(1)}, n_rows=n_rows, sort=sort)
 
 
 def _position(keys: Sequence[str], order: Sequence[Column | str]) -> Column:

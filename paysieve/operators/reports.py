@@ -33,8 +33,9 @@ def is_wrong() -> Column:
 
 
 def with_fraud_rank(scored: DataFrame) -> DataFrame:
-    """Number each model's rows from 1 by falling score, ties by id."""
-    return with_row_number(spooled(scored), ["model"], [-F.col("score"), "id"], "fraud_rank")
+    """Number and sort each model's rows from 1 by falling score, ties by id."""
+    order = [-F.col("score"), "id"]
+    return with_row_number(spooled(scored), ["model"], order, "fraud_rank", sort=True)
 
 
 def ranked_report(scored_payments: DataFrame) -> DataFrame:

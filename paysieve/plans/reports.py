@@ -67,5 +67,6 @@ def error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish_per_model(ranked: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     ranked = checkpointed(ranked)
     with publish(ranked.sparkSession, output_dir) as folder:
-        write_csv(ranked.orderBy("model", "fraud_rank"), f"{folder}/{name}", folder_per="model")
+        in_order = ranked.sortWithinPartitions("model", "fraud_rank")
+        write_csv(in_order, f"{folder}/{name}", folder_per="model")
     return ranked

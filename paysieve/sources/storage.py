@@ -6,14 +6,16 @@ run that stops halfway is never seen, a model never gets paired with another
 run's scaler, and nothing is deleted under a reader's feet.
 """
 
+import hashlib
 import logging
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from paysieve.runtime import locate, new_folder
+from paysieve.runtime import locate, new_folder, spooled
 
 log = logging.getLogger(__name__)
 
@@ -63,17 +65,25 @@ def publish(spark: SparkSession, output_dir: str | None) -> Iterator[str]:
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     yield folder
-    file_system.create(location.suffix(f"/{COMPLETE_MARKER}"), False).close()
+    _mark(spark, folder, COMPLETE_MARKER)
     log.info("Published %s", folder)
 
 
-def publish_once(spark: SparkSession, output_dir: str, write: Callable[[str], object]) -> str:
-    """The current version folder of ``output_dir``, which ``write`` fills if there is none yet."""
-    if published_versions(spark, output_dir):
+def publish_once(
+    spark: SparkSession, output_dir: str, write: Callable[[str], object], inputs: Sequence[str] = ()
+) -> str:
+    """The current version folder of ``output_dir``, which ``write`` fills if there is none yet.
+
+    ``inputs`` identify what ``write`` reads. A version that was made from others is replaced.
+    """
+    stamp = "_INPUTS-" + hashlib.sha256("\n".join(inputs).encode()).hexdigest()
+    versions = published_versions(spark, output_dir)
+    if versions and (not inputs or find(spark, f"{versions[-1]}/{stamp}")):
         log.info("Keeping what an earlier run published under %s", output_dir)
     else:
         with publish(spark, output_dir) as folder:
             write(folder)
+            _mark(spark, folder, stamp)
     return current_version(spark, output_dir)
 
 
@@ -116,7 +126,18 @@ def write_csv(table: DataFrame, path: str, *, folder_per: str | None = None) ->
 
 
 def export_csv(table: DataFrame, path: str) -> DataFrame:
-    """Write a table without nulls as CSV, and return it as read back, which loses nothing."""
+    """Compute a table once, write it as CSV, and return it in a form that is quick to read."""
+    table = spooled(table)
     write_csv(table, path)
-    reader = table.sparkSession.read.schema(table.schema)
-    return reader.options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST").csv(path).na.fill("")
+    return table
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back, without loss, a table without nulls that ``write_csv`` wrote."""
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST")
+    return reader.csv(path).na.fill("")
+
+
+def _mark(spark: SparkSession, folder: str, name: str) -> None:
+    file_system, location = locate(spark, f"{folder}/{name}")
+    file_system.create(location, False).close()

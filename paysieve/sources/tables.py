@@ -25,6 +25,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return schema.conform(table, TABLE_SCHEMAS[name], name)
 
 
+def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A digest of the paths, sizes and times of a table's files, which are not opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(f"{data_dir}/{name}.parquet")
+    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the same table as a stream of the files that appear in it."""
     files = spark.conf.get(FILES_PER_DELIVERY_SETTING, str(DEFAULT_FILES_PER_DELIVERY))

@@ -33,6 +33,7 @@ def test_files_read_in_small_blocks_lose_only_their_first_line(
         tuple(row) for row in spark.read.parquet(f"{tmp_path}/v000001/quarantine").collect()
     }
     assert ("a b+c_fraud.csv", "bad_shape", "cut,short") in quarantine
+    assert ("_fraud.csv", "bad_shape", "hidden,junk") in quarantine
     assert ("a_nonfraud_0.csv", "bad_shape", "") in quarantine
     assert ("a_nonfraud_0.csv", "bad_number", shards.HEADER) in quarantine
     assert not {"a_nonfraud_2.csv", "a_nonfraud.csv"} & {name for name, _, _ in quarantine}
@@ -73,9 +74,8 @@ def test_the_snapshot_keeps_any_text_and_a_rerun_replaces_it(spark, tmp_path):
         assert_same_rows(snapshot.drop("row_no"), frame(spark, rows))
 
 
-def test_reports_in_several_files_are_in_rank_order(spark, awkward_dir, tmp_path):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        prediction_report(spark, awkward_dir, str(tmp_path))
+def test_reports_in_several_files_are_in_rank_order(spark, awkward_dir, tiny_slices, tmp_path):
+    prediction_report(spark, awkward_dir, str(tmp_path))
     folder = tmp_path / "v000001" / "ranked_report" / "model=coarse"
     assert len(list(folder.glob("part-*"))) > 1
     assert read_csv_files(folder).fraud_rank.tolist() == list(range(1, 301))

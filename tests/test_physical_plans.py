@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from paysieve.cli import jobs
-from paysieve.operators import lookup
-from paysieve.operators.cleaning import fill_gaps
+from paysieve.operators import history, lookup, skew
+from paysieve.operators.cleaning import distinct_rows, fill_gaps, merge_labelled
 from paysieve.operators.features import feature_table
-from paysieve.sources.tables import read_payments
-from tests.support import settings
+from paysieve.operators.reports import ranked_report
+from paysieve.sources.tables import read_batch, read_labelled_scores, read_payments, stream_table
+from tests.support import deliver, frame, payment, settings, utc
 
 
 @pytest.fixture
@@ -59,3 +61,46 @@ def test_a_table_is_broadcast_only_below_the_size_limit(spark, explain, monkeypa
         table = spark.range(20).selectExpr("id", f"repeat('x', {text_length}) AS text")
         plan = explain(spark.range(99).join(side(table), "id"))
         assert ("BroadcastHashJoin" in plan) == broadcast
+
+
+def test_a_small_batch_leaves_the_historys_wide_rows_unshuffled(spark, awkward_dir, explain):
+    stored = read_payments(spark, awkward_dir).withColumn("merge_action", F.lit("kept"))
+    plan = explain(merge_labelled(stored, read_batch(spark, awkward_dir)))
+    wide, narrow = [line for line in plan.splitlines() if "payments.parquet" in line]
+    assert "Exchange hash" not in plan[: plan.index(wide)]
+    assert narrow.endswith("ReadSchema: struct<id:string>")
+
+
+def test_one_shuffle_ranks_and_sorts_a_report(spark, awkward_dir, tiny_slices, explain):
+    report = ranked_report(read_labelled_scores(spark, awkward_dir))
+    assert "rangepartitioning" not in explain(report)
+    places = report.select("model", "fraud_rank", F.spark_partition_id()).collect()
+    assert places == sorted(places) and len({place[2] for place in places}) > 8
+
+
+def test_a_hot_senders_past_is_spread_without_broadcasts_or_session_flags(spark, monkeypatch):
+    joined = []
+
+    def watched_join(*arguments):
+        joined.append(skew.lookup_join(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(history, "lookup_join", watched_join)
+    past = frame(spark, [payment(f"old{n}") for n in range(3_000)])
+    new = frame(spark, [payment("new", timestamp=utc("2025-06-01 00:00:00"))])
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, plain):
+        assert history.continue_history(past, new).first().transaction_frequency == 3_000
+        per_task = joined[0].groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) < 1_000
+
+
+def test_a_flood_of_copies_in_a_stream_is_thinned_before_the_shuffle(spark, tmp_path):
+    deliver(tmp_path, "payments", [payment("flood")] * 20_000 + [payment("other")])
+    rows = distinct_rows(stream_table(spark, str(tmp_path), "payments"))
+    writer = rows.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/state")
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 2 and state.customMetrics["numDroppedDuplicateRows"] < 5
