@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,7 @@ from paysieve.plans import (
     investigation,
     preparation,
     reports,
+    retraining,
     training,
     validation,
 )
@@ -35,6 +37,7 @@ JOB_MODULES = (
     preparation,
     training,
     validation,
+    retraining,
     explanation,
     inference,
     evaluation,
@@ -44,22 +47,29 @@ JOB_MODULES = (
     scoring,
 )
 
+FOLDER_HELP = "the output folder of the job that stored it"
+OPTION_HELP = {
+    "model": "logistic_regression, decision_tree or boosted_trees",
+    "stop_metric": "average_precision or logloss",
+    "tokenizer_dir": "the folder of the tokenizer files, if not TOKENIZER_DIR",
+}
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of the ``JOB_MODULES``."""
+
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of the job modules."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A subcommand per job. A job's keyword-only parameters become its options."""
     parser = argparse.ArgumentParser(prog="paysieve", description="Fraud analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -71,18 +81,19 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
                     required=parameter.default is parameter.empty,
-                    help="the output folder of the job that stored it",
+                    default=parameter.default,
+                    help=OPTION_HELP.get(parameter.name, FOLDER_HELP),
                 )
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job. If it stores nothing by itself, its table is published as ``result``."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     name, input_dir, output_dir, show = map(options.pop, ("job", "input_dir", "output_dir", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("paysieve").setLevel(logging.INFO)
-    job, spark = jobs()[name], build_session()
+    job, spark = jobs(modules)[name], build_session()
     try:
         if "output_dir" in inspect.signature(job).parameters:
             result = job(spark, input_dir, output_dir, **options)

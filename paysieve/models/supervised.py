@@ -19,6 +19,14 @@ from paysieve.runtime import together
 CLASSIFIERS = (LogisticModel, TreeModel, BoostedModel)
 
 
+def classifier_named(name: str) -> type[Classifier]:
+    """One of the ``CLASSIFIERS``."""
+    kinds = {kind.name: kind for kind in CLASSIFIERS}
+    if name not in kinds:
+        raise ValueError(f"The model must be one of {', '.join(kinds)}.")
+    return kinds[name]
+
+
 def fit_logistic_and_tree(balanced: BalancedSet) -> list[Classifier]:
     """Fit the two models that need no validation rows on one balanced set."""
     spark = balanced.rows.sparkSession
@@ -47,9 +55,9 @@ class FraudScorer:
         """Train one kind of model on the training rows."""
         return cls(data.preprocessor, kind.train(training_rows(data.vectors())))
 
-    def features(self, payments: DataFrame) -> DataFrame:
+    def features(self, payments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The feature table of filled payments, with histories among just those payments."""
-        return self.preprocessor.state.transform(with_history(payments))
+        return self.preprocessor.state.transform(with_history(payments), keep)
 
     def score(self, features: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
         """Score a feature table that this scorer's feature state has made."""

@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.operators.cleaning import fill_gaps
+from paysieve.operators.cleaning import fill_gaps, with_unique_ids
 from paysieve.operators.features import FeatureState, feature_table
 from paysieve.operators.history import with_history
 from paysieve.operators.sampling import training_rows, with_split
@@ -53,16 +53,20 @@ class PreparedData:
 
     @classmethod
     def from_payments(cls, payments: DataFrame) -> Self:
-        """Split labelled payments and fit on the training part. Histories count all payments."""
-        filled = fill_gaps(payments)
-        split = with_split(filled)
+        """Split labelled payments, each id once, and fit on the training part."""
+        return cls.from_split(with_split(fill_gaps(with_unique_ids(payments))))
+
+    @classmethod
+    def from_split(cls, payments: DataFrame) -> Self:
+        """Fit on the filled payments whose ``split`` says so. Histories count all payments."""
         state, history = together(
             payments.sparkSession,
-            lambda: FeatureState.fit(training_rows(split)),
-            lambda: with_history(split),
+            lambda: FeatureState.fit(training_rows(payments)),
+            lambda: with_history(payments),
         )
         features = spooled(state.transform(history, keep=["split"]))
-        return cls(filled, features, Preprocessor(state, Scaler.fit(training_rows(features))))
+        scaler = Scaler.fit(training_rows(features))
+        return cls(payments.drop("split"), features, Preprocessor(state, scaler))
 
     def vectors(self, keep: Sequence[str] = ROW_LABELS) -> DataFrame:
         """Every payment's scaled inputs, as the array ``features``."""

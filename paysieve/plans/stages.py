@@ -1,22 +1,28 @@
 """Steps that several jobs share, and the files through which they hand over to one another."""
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.confusion import FIXED_CUT, flag
 from paysieve.models.boosting import BoostedModel
 from paysieve.models.classifier import Classifier
-from paysieve.models.supervised import FraudScorer
+from paysieve.models.supervised import FraudScorer, classifier_named, train_all
 from paysieve.operators import metrics, reports
 from paysieve.operators.cleaning import fill_gaps
 from paysieve.operators.flows import DICTIONARY_COLUMNS
 from paysieve.operators.preparation import ROW_LABELS, PreparedData
 from paysieve.operators.sampling import holdout_rows, training_rows
 from paysieve.runtime import checkpointed, together
+from paysieve.schema import LABELLED_COLUMNS
 from paysieve.sources.storage import (
     current_version,
+    find,
     load_table,
     publish_once,
+    published_versions,
     write_csv,
     write_table,
     write_tables,
@@ -35,51 +41,111 @@ def load_flow_dictionary(spark: SparkSession, dictionary_dir: str) -> DataFrame:
     return load_table(spark, f"{folder}/flow_dictionary", "flow dictionary")
 
 
+def model_folder(spark: SparkSession, model_dir: str, kind: type[Classifier]) -> str:
+    """The newest version with a model of this kind. Retraining one kind leaves the others."""
+    for folder in reversed(published_versions(spark, model_dir)):
+        if find(spark, f"{folder}/*/{kind.name}"):
+            return folder
+    return current_version(spark, model_dir, "model")
+
+
 def load_scorer(
     spark: SparkSession, model_dir: str, kind: type[Classifier] = BoostedModel
 ) -> FraudScorer:
     """Read the model that a training job published, with its feature state and scaler."""
-    return FraudScorer.load(spark, current_version(spark, model_dir, "model"), kind)
+    return FraudScorer.load(spark, model_folder(spark, model_dir, kind), kind)
 
 
-def train_scorer_once(spark: SparkSession, data_dir: str, model_dir: str) -> str:
-    """Return ``model_dir``, after training a boosted model on ``payments`` if it holds none."""
+def train_scorer_once(
+    spark: SparkSession, data_dir: str, model_dir: str, kind: type[Classifier] = BoostedModel
+) -> str:
+    """Return ``model_dir``, after training a model on ``payments`` if it holds none."""
 
     def train(folder: str) -> None:
         data = PreparedData.from_payments(read_payments(spark, data_dir))
-        FraudScorer.train(data).save(spark, folder)
+        train_and_store(data, kind.train, folder)
 
     publish_once(spark, model_dir, train)
     return model_dir
 
 
-def train_and_store(data: PreparedData, kind: type[Classifier], folder: str) -> DataFrame:
-    """Train one kind of model, store it in ``folder`` ready to score, and return its scores."""
+def train_and_store(
+    data: PreparedData, train: Callable[[DataFrame], Classifier], folder: str
+) -> DataFrame:
+    """Train one model, store it in ``folder`` ready to score, and return its scores."""
     spark = data.features.sparkSession
-    rows = training_rows(data.vectors())
     classifier, _ = together(
-        spark, lambda: kind.train(rows), lambda: data.preprocessor.save(spark, folder)
+        spark,
+        lambda: train(training_rows(data.vectors())),
+        lambda: data.preprocessor.save(spark, folder),
     )
-    tested = store_classifier(data, classifier, folder).selectExpr(
-        "id", "fraud", "'test' AS split", "fraud_predicted", "fraud_predicted_proba", "fraud_rank"
-    )
-    fitted = classifier.score(rows).selectExpr(
-        *ROW_LABELS, "fraud_predicted", "score AS fraud_predicted_proba"
+    return store_classifier(data, classifier, folder).drop("model")
+
+
+def train_and_store_all(data: PreparedData, folder: str) -> DataFrame:
+    """Like ``train_and_store``, for the three supervised models; ``model`` tells them apart."""
+    spark = data.features.sparkSession
+    classifiers, _ = together(
+        spark,
+        lambda: train_all(training_rows(data.vectors())),
+        lambda: data.preprocessor.save(spark, folder),
     )
-    return tested.unionByName(fitted, allowMissingColumns=True)
+    stores = [partial(store_classifier, data, classifier, folder) for classifier in classifiers]
+    return reduce(DataFrame.union, together(spark, *stores))
 
 
 def store_classifier(data: PreparedData, classifier: Classifier, folder: str) -> DataFrame:
-    """Store a model, its explanations and its assessment, and return its ranked test report."""
+    """Store a model with its explanations, its assessment and the cut tuned on the test rows.
+
+    Returns every payment's score, with a rank for the test rows.
+    """
     report_folder = f"{folder}/reports/{classifier.name}"
     rows = data.vectors()
-    tested = classifier.score(holdout_rows(rows).select("id", "features")).join(data.payments, "id")
+    tested = checkpointed(classifier.score(holdout_rows(rows).drop("split")))
+
+    def write_curve_and_cut() -> None:
+        curve = write_table(metrics.marked_curve(tested), f"{report_folder}/pr_curve")
+        write_table(curve.where("is_cut").select("threshold"), f"{folder}/cuts/{classifier.name}")
+
+    with_payments = tested.drop("fraud").join(data.payments, "id")
     report, *_ = together(
         rows.sparkSession,
-        lambda: write_assessment(tested, data.features, FIXED_CUT, report_folder),
+        lambda: write_assessment(with_payments, data.features, FIXED_CUT, report_folder),
+        write_curve_and_cut,
         lambda: write_tables(classifier.explanations(rows), report_folder),
         lambda: classifier.save(folder),
     )
+    fitted = classifier.score(training_rows(rows)).selectExpr(
+        "model", *ROW_LABELS, "fraud_predicted", "score AS fraud_predicted_proba"
+    )
+    ranked = report.withColumns({"model": F.lit(classifier.name), "split": F.lit("test")})
+    ranked = ranked.select(*fitted.columns, "fraud_rank")
+    return ranked.unionByName(fitted, allowMissingColumns=True)
+
+
+def score_at_stored_cut(payments: DataFrame, model_dir: str, model: str, folder: str) -> DataFrame:
+    """Rank filled payments by a stored model, flag them at its stored cut, and write the report.
+
+    The payments need no labels. If they have them, the confusion matrix is written too.
+    """
+    spark, kind = payments.sparkSession, classifier_named(model)
+    stored = model_folder(spark, model_dir, kind)
+    scorer = FraudScorer.load(spark, stored, kind)
+    (cut,) = load_table(spark, f"{stored}/cuts/{model}", f"{model} cut").first() or [FIXED_CUT]
+    scored = scorer.score(scorer.features(payments)).join(payments, "id")
+    report = checkpointed(
+        reports.with_fraud_rank(scored).select(
+            "model",
+            *[name for name in LABELLED_COLUMNS if name in payments.columns],
+            flag(F.col("score"), cut, inclusive=True).alias("fraud_predicted"),
+            F.col("score").alias("fraud_predicted_proba"),
+            "fraud_rank",
+            F.lit(cut).alias("threshold"),
+        )
+    )
+    write_csv(report, f"{folder}/ranked_report")
+    if "fraud" in report.columns:
+        write_table(metrics.confusion_matrix(report, "threshold"), f"{folder}/metrics")
     return report
 
 
@@ -108,7 +174,7 @@ def write_assessment(
     together(
         report.sparkSession,
         write_metrics,
-        lambda: write_csv(report.drop("model").orderBy("fraud_rank"), f"{folder}/ranked_report"),
+        lambda: write_csv(report.drop("model"), f"{folder}/ranked_report"),
         lambda: write_table(reports.misclassified(scored, features), f"{folder}/misclassified"),
     )
     return report.drop("model")
