@@ -188,7 +188,7 @@ class SqlCodec:
         return as_lists(offsets, found["token"].combine_chunks())
 
     def _contract_long(self, word: bytes) -> list[int]:
-        """The same contractions in the same order, from a heap, for a word too long to recurse on."""
+        """For a word too long to recurse on: the same contractions, in order from a heap."""
         end_of, start_before = list(range(1, len(word) + 1)), list(range(-1, len(word)))
         heap = []
 

@@ -75,7 +75,9 @@ class Coder:
         stream = np.compress(written.ravel(), words)
         return struct.pack(_HEADER, MAGIC, len(ids)) + checkpoints.tobytes() + stream.tobytes()
 
-    def decode(self, frame: bytes, first_block: int = 0, end_block: int | None = None) -> np.ndarray:
+    def decode(
+        self, frame: bytes, first_block: int = 0, end_block: int | None = None
+    ) -> np.ndarray:
         """The verified ids of a frame, or of some of its blocks."""
         n_ids, checkpoints, words = _parsed(frame)
         lengths = checkpoints["n_words"].astype(np.int64)

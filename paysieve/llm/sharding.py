@@ -86,7 +86,8 @@ def with_curve_index(points: DataFrame, axes: Sequence[str], bits: int) -> DataF
     points = points.withColumn("curve_index", F.expr(interleaved)).drop(*axes)
     index = F.col("curve_index")
     for doubling in range((bits * len(axes) - 1).bit_length()):
-        points = points.withColumn("curve_index", index.bitwiseXOR(F.shiftright(index, 2**doubling)))
+        folded = index.bitwiseXOR(F.shiftright(index, 2**doubling))
+        points = points.withColumn("curve_index", folded)
     return points
 
 

@@ -2,11 +2,15 @@
 
 import random
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.llm.byte_bpe import SPLIT_PATTERN, read_ranks
+from paysieve.llm.jobs import RANKS_FILE
+from paysieve.llm.tables import tokenizer_path
 from paysieve.runtime import small_table
 
 Document = tuple[int | None, str | None]
@@ -74,3 +78,11 @@ def own_rows(result: DataFrame, *columns: str) -> list[tuple]:
 def same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> bool:
     """Whether both hold the same rows equally often."""
     return Counter(repr(tuple(r)) for r in actual) == Counter(repr(tuple(r)) for r in expected)
+
+
+def tiktoken_encoder() -> Callable[[str], list[int]]:
+    """What the tiktoken library makes of a text under the jobs' ranks."""
+    ranks = read_ranks(tokenizer_path(RANKS_FILE))
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary

@@ -5,11 +5,10 @@ import sys
 
 import pyarrow as pa
 import pytest
-import tiktoken
 from hypothesis import given, settings, strategies
 
 from paysieve.llm import words
-from paysieve.llm.byte_bpe import SPLIT_PATTERN, SqlCodec, decode_tokens, encode_texts, read_ranks
+from paysieve.llm.byte_bpe import SqlCodec, decode_tokens, encode_texts, read_ranks
 from paysieve.llm.jobs import RANKS_FILE, bpe_round_trip
 from paysieve.llm.tables import read_corpus_table, tokenizer_path
 from paysieve.runtime import small_table
@@ -19,6 +18,7 @@ from tests.llm.support import (
     odd_documents,
     own_rows,
     same_rows,
+    tiktoken_encoder,
     with_clashing_columns,
 )
 from tests.support import shared_tables
@@ -34,9 +34,8 @@ def ranks():
 
 
 @pytest.fixture(scope="module")
-def library(ranks):
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+def library():
+    return tiktoken_encoder()
 
 
 @pytest.fixture(scope="module")

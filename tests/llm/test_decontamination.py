@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paysieve.llm import decontamination
 from paysieve.llm.bm25 import K1, B, Bm25Index
@@ -62,7 +63,8 @@ def test_copies_are_found_wherever_they_lie_and_lookalikes_are_not(spark):
     cases |= {f"{filler(7, n)} {' '.join(PASSAGE[n : n + 15])}": [(2, 0.1, 0)] for n in range(70)}
     docs, items = documents(spark, enumerate(cases)), small_table(spark, ITEMS, ITEM_SCHEMA)
     found = sorted(find_leaks(docs, items, LeakRule()).collect())
-    assert [[(leak.item_id, *leak[-2:]) for leak in row.leaks] for row in found] == [*cases.values()]
+    overlaps = [[(leak.item_id, *leak[-2:]) for leak in row.leaks] for row in found]
+    assert overlaps == list(cases.values())
 
 
 def test_a_large_benchmark_is_searched_in_shards(spark, monkeypatch):
@@ -79,7 +81,7 @@ def test_odd_rows_and_clashing_columns(spark, usable):
     items = small_table(spark, [*usable, (3, None), (4, ""), (5, "very same row")], ITEM_SCHEMA)
     rows = [*odd_documents(), (None, QUESTION)]
     found = find_leaks(with_clashing_columns(documents(spark, rows), ["leaks"]), items, LeakRule())
-    found = [(n, bad, len(own)) for n, bad, own in own_rows(found, "doc_id", "contaminated", "leaks")]
+    found = own_rows(found.withColumn("leaks", F.size("leaks")), "doc_id", "contaminated", "leaks")
     leaking = (None, True, 2) if usable else (None, False, 0)
     assert same_rows(found, [*[(n, False, 0) for n, _ in rows[:-1]], leaking])
 

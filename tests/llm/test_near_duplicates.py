@@ -60,7 +60,8 @@ def edited(words, seed, n_edits):
 def test_signatures_estimate_the_similarity():
     words = invented_words(1, 2_000)
     texts = [" ".join(words[shift : shift + 1_004]) for shift in (0, 100, 333, 996)]
-    signatures = [np.frombuffer(s, np.uint8) for s in MinHash().sketch(pa.array(texts))["signature"]]
+    sketches = MinHash().sketch(pa.array(texts))
+    signatures = [np.frombuffer(signature, np.uint8) for signature in sketches["signature"]]
     agreement = [(signatures[0] == other).mean() for other in signatures[1:]]
     assert agreement == pytest.approx([900 / 1100, 0.5, 0], abs=0.1)
 

@@ -1,13 +1,14 @@
 """The stages of the corpus pipeline, on a corpus with one planted case for each."""
 
-import tiktoken
-
 import corpus_pipeline
-from paysieve.llm.byte_bpe import SPLIT_PATTERN, read_ranks
-from paysieve.llm.jobs import RANKS_FILE
-from paysieve.llm.tables import tokenizer_path
 from paysieve.runtime import small_table, spooled
-from tests.llm.support import invented_words, own_rows, same_rows, with_clashing_columns
+from tests.llm.support import (
+    invented_words,
+    own_rows,
+    same_rows,
+    tiktoken_encoder,
+    with_clashing_columns,
+)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -22,7 +23,8 @@ def line(seed, lang="aa", n_words=20):
 def write_tables(spark, folder, rows, items):
     docs = with_clashing_columns(small_table(spark, rows, SCHEMA), ["score", "leaks", "others"])
     docs.write.parquet(f"{folder}/documents.parquet")
-    small_table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = small_table(spark, items, "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return docs
 
 
@@ -57,9 +59,8 @@ def test_every_stage_takes_effect_and_leaves_clean_documents(spark, tmp_path, mo
     texts = [*[row[:2] for row in clean], (30, line(30))]
     counted = [(n, text, len(text)) for n, text in texts]
     assert same_rows(own_rows(outputs[-2], "doc_id", "text", "n_chars"), counted)
-    ranks = read_ranks(tokenizer_path(RANKS_FILE))
-    library = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    expected = [(n, library.encode_ordinary(text), True) for n, text in texts]
+    encode = tiktoken_encoder()
+    expected = [(n, encode(text), True) for n, text in texts]
     assert same_rows(tokens.drop("n_tokens").collect(), expected)
 
 

@@ -61,7 +61,8 @@ def test_odd_vectors_and_clashing_columns(spark):
     table = with_clashing_columns(table.withColumn("vector", quantised("vector", 2)), ["score"])
     exact = [(n, [math.floor(2 * x) for x in vector]) for n, vector in usable]
     assert same_rows(top_k(table, table, 9).collect(), brute_force(exact[:-1], exact, 9))
-    assert top_k(table, table.limit(0), 3).collect() == top_k(table.limit(0), table, 3).collect() == []
+    assert top_k(table, table.limit(0), 3).collect() == []
+    assert top_k(table.limit(0), table, 3).collect() == []
 
 
 def test_the_job_on_the_shared_embeddings(spark):
