@@ -35,7 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated three-line passages, recount ``n_chars``, and drop what that leaves blank."""
+    """Cut out repeated three-line passages, recount ``n_chars``, and drop emptied texts."""
     shortened = remove_repeated_lines(_wrapped(docs))
     changed = F.col("n_lines_removed") > 0
     kept = shortened.where(~changed | F.col("text").rlike(r"\S"))
