@@ -39,16 +39,21 @@ def salted_join(
     """Join ``rows`` to a stored table that has one row per key and says how many rows match it.
 
     That count is the column ``GROUP_ROWS``. A key with more than its share of the rows is cut
-    into salts by a hash of ``spread_by``, and its one row is copied to each salt. Only those
-    keys are broadcast, and there can't be more than ``SALTS_PER_PARTITION`` for each partition.
+    into salts, a power of two of them, by a hash of ``spread_by``; its one row is copied to each.
+    The hashes of those keys become part of the plan. There can't be more of them than
+    ``SALTS_PER_PARTITION`` for each shuffle partition.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_rows = groups.agg(F.sum(GROUP_ROWS)).first()[0] or 0
-    share = max(MIN_ROWS_PER_SALT, math.ceil(n_rows / (SALTS_PER_PARTITION * partitions)))
-    n_salts = F.ceil(F.col(GROUP_ROWS) / share)
-
-    hot = F.broadcast(groups.where(F.col(GROUP_ROWS) > share).select(*keys, n_salts.alias("_salt")))
-    salt = F.zeroifnull(F.pmod(F.xxhash64(*spread_by), "_salt"))
-    salted = rows.join(hot, list(keys), "left").withColumn("_salt", salt)
+    n_rows, largest = groups.agg(F.sum(GROUP_ROWS), F.max(GROUP_ROWS)).first()
+    share = max(MIN_ROWS_PER_SALT, math.ceil((n_rows or 0) / (SALTS_PER_PARTITION * partitions)))
+    key_hash, n_salts = f"xxhash64({', '.join(keys)})", F.lit(1)
+    if n_rows and largest > share:
+        hot = groups.where(F.col(GROUP_ROWS) > share)
+        by_size = hot.groupBy(F.ceil(F.log2(F.col(GROUP_ROWS) / share)))
+        for power, hashes in sorted(by_size.agg(F.collect_set(F.expr(key_hash))).collect()):
+            listed = ", ".join(f"{value}L" for value in hashes)
+            n_salts = F.when(F.expr(f"{key_hash} IN ({listed})"), 2**power).otherwise(n_salts)
+
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_salts).cast("int"))
     copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt", GROUP_ROWS)
