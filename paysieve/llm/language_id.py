@@ -34,21 +34,28 @@ _RESULTS = (
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, in order, and the network that tells them apart."""
+    """The learned languages, in order, their network, and which byte values it has met."""
 
     languages: tuple[str, ...]
     weights: gru.Weights
+    known_bytes: np.ndarray
 
     def pooled(self, texts: pa.Array) -> np.ndarray:
-        """Each text's mean probabilities over the bytes of its letters; zeros if it has none."""
+        """Each text's mean probabilities over the bytes of its letters; zeros if it has none.
+
+        A byte that training never met, as in a foreign script, counts equally for all languages.
+        """
         text = Utf8.of(pc.utf8_lower(texts))
         letters, lengths = text.mask(r"\p{L}"), np.diff(text.offsets)
+        foreign = np.flatnonzero(letters & ~self.known_bytes[text.data])
+        letters[foreign] = False
         n_windows = -(-lengths // WINDOW_BYTES)
         owner, number = unrolled(n_windows)
         starts = text.offsets[owner] + number * lengths[owner] // n_windows[owner]
         ends = np.append(starts[1:], len(text.data))
 
-        sums = np.zeros((len(texts), len(self.languages)))
+        evenly = np.ones(len(self.languages)) / max(len(self.languages), 1)
+        sums = np.outer(np.diff(np.searchsorted(foreign, text.offsets)), evenly)
         for first in range(0, len(starts) if self.languages else 0, WINDOWS_AT_ONCE):
             part = slice(first, first + WINDOWS_AT_ONCE)
             symbols = _windows(text.data, starts[part], ends[part], gru.PAD)
@@ -81,11 +88,12 @@ def fit_language_model(
     languages, counts = sample["lang"].value_counts().flatten()
     random = np.random.default_rng(SEED)
     weights = gru.initial_weights(n_hidden, len(languages), random)
+    text = Utf8.of(pc.utf8_lower(sample["text"].combine_chunks()))
     if len(languages) > 1:
-        text = Utf8.of(pc.utf8_lower(sample["text"].combine_chunks()))
         batches = [_training_batch(text, counts.to_numpy(), random) for _ in range(n_steps)]
         weights = gru.trained(weights, batches, LEARNING_RATE)
-    return LanguageModel(tuple(languages.to_pylist()), weights)
+    known_bytes = np.isin(np.arange(256), text.data) | (np.arange(256) < 128)
+    return LanguageModel(tuple(languages.to_pylist()), weights, known_bytes)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

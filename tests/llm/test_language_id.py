@@ -69,6 +69,10 @@ def test_the_whole_text_counts(model):
     assert model.pooled(pa.array([mixed]))[0] == pytest.approx([0.25, 0.75], abs=0.03)
 
 
+def test_a_foreign_script_belongs_to_no_language(model):
+    assert model.pooled(pa.array(["совсем другой язык"]))[0] == pytest.approx([0.5, 0.5])
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     rows = [*odd_documents(), (1, prose("aa", 70)), (2, prose("zz", 71))]
     docs = with_clashing_columns(documents(spark, rows), ["score", "lang_pred"])
