@@ -1,7 +1,11 @@
 """From raw documents to token ids: the stages that prepare a corpus for training.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever else those hold or are called.
+
+Null and empty texts go in the first stage; the others pass them on, and they have no tokens. A
+null in any other column drops no row. A repeated row is kept once from the third stage on, and
+ties go to the smallest ``doc_id``. Texts of any length are read whole. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
