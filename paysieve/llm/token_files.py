@@ -18,12 +18,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paysieve.llm.batches import arrow_schema, as_batch, offsets_of, sizes, slices, whole_text
+from paysieve.llm.batches import (
+    arrow_schema,
+    as_batch,
+    as_lists,
+    offsets_of,
+    sizes,
+    slices,
+    whole_text,
+)
 from paysieve.llm.rans import Coder, scaled_frequencies
 from paysieve.llm.words import NOT_ASCII_SPACE, CachedEncoder, Utf8
 from paysieve.operators.lookup import broadcast_summary, pinned
@@ -33,7 +42,8 @@ from paysieve.sources.storage import load_table, write_table
 
 PART_TEXT_BYTES = 128 * 2**20
 FRAME_TEXT_BYTES = 4 * 2**20
-TOKENIZER_CALL_BYTES = 2**14
+TOKENIZER_CALL_BYTES = 2**12
+JOINED_WORDS = 100
 
 # Rows are megabytes long, so Parquet must look at its sizes after every one.
 _WIDE_ROWS = {
@@ -67,8 +77,8 @@ class Vocabulary:
     def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
         """For use in one task: a function from texts to their ids, without the end id."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
-        encode = partial(_library_ids, Tokenizer.from_str(self.definition))
-        return partial(_ids_by_word, CachedEncoder(encode)) if self.by_word else encode
+        tokenizer = Tokenizer.from_str(self.definition)
+        return _WordEncoder(tokenizer) if self.by_word else partial(_library_ids, tokenizer)
 
 
 def write_token_files(docs: DataFrame, vocabulary: Vocabulary, path: str) -> None:
@@ -184,16 +194,39 @@ def _by_id(numbers: DataFrame) -> np.ndarray:
 
 
 def _library_ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    def encode(some: pa.Array) -> pa.ListArray:
-        encodings = tokenizer.encode_batch_fast(np.asarray(some).tolist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-    calls = slices(sizes(texts), TOKENIZER_CALL_BYTES)
-    return pa.concat_arrays([encode(texts[call]) for call in calls])
-
-
-def _ids_by_word(cache: CachedEncoder, texts: pa.Array) -> pa.ListArray:
-    text = Utf8.of(texts)
-    after_letter = np.roll((text.data | 0x20) - ord("a") < 26, 1)
-    words = text.words(NOT_ASCII_SPACE, after_letter & text.mask(r"[!-&(-/:;?@]"))
-    return cache(words.strings(), words.offsets)
+    strings = np.asarray(texts).tolist()
+    ids = [
+        encoding.ids
+        for call in slices(sizes(texts), TOKENIZER_CALL_BYTES)
+        for encoding in tokenizer.encode_batch_fast(strings[call], add_special_tokens=False)
+    ]
+    return pa.array(ids, pa.list_(pa.int32()))
+
+
+class _WordEncoder:
+    """Cuts texts at white space and between a letter and punctuation, and caches the words."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._cache = tokenizer, CachedEncoder(self._encode_words)
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        tokens = tokenizer.get_vocab().items()
+        self._word_ends = np.array([n for token, n in tokens if suffix and token.endswith(suffix)])
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        text = Utf8.of(texts)
+        after_letter = np.roll((text.data | 0x20) - ord("a") < 26, 1)
+        words = text.words(NOT_ASCII_SPACE, after_letter & text.mask(r"[!-&(-/:;?@]"))
+        return self._cache(words.strings(), words.offsets)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words of letters alone go in runs, twice as fast, and are parted at their end marks."""
+        plain = np.asarray(pc.utf8_is_alpha(words))
+        edges = np.append(np.arange(0, plain.sum(), JOINED_WORDS), plain.sum())
+        runs = pc.binary_join(as_lists(edges, words.filter(plain).cast(pa.string())), " ")
+        ids = _library_ids(self._tokenizer, runs).flatten()
+        ends = np.flatnonzero(np.isin(ids, self._word_ends))
+        if len(ends) != plain.sum():
+            return _library_ids(self._tokenizer, words)
+        others = _library_ids(self._tokenizer, words.filter(~plain))
+        encoded = pa.concat_arrays([as_lists(np.append(0, ends + 1), ids), others])
+        return encoded.take(np.argsort(np.argsort(~plain, stable=True)))
