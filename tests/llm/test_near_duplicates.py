@@ -11,6 +11,7 @@ import pytest
 from paysieve.llm import linking
 from paysieve.llm.components import connected_components
 from paysieve.llm.jobs import near_duplicates
+from paysieve.llm.jobs_sql import NEAR_DUPLICATES
 from paysieve.llm.linking import Similarity, connect, spanning_links
 from paysieve.llm.minhash import MinHash
 from paysieve.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -24,7 +25,7 @@ from tests.llm.support import (
     same_rows,
     with_clashing_columns,
 )
-from tests.support import shared_tables
+from tests.support import assert_same_rows, run_sql, shared_tables
 
 
 def smallest_reachable(nodes, links):
@@ -122,4 +123,6 @@ def test_an_empty_table(spark):
 def test_the_job_on_the_shared_corpus(spark):
     data_dir = shared_tables("sf0.001")
     rows = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text").collect()
-    assert same_rows(near_duplicates(spark, data_dir).collect(), all_pairs(rows, 85))
+    found = near_duplicates(spark, data_dir)
+    assert same_rows(found.collect(), all_pairs(rows, 85))
+    assert_same_rows(found, run_sql(data_dir, NEAR_DUPLICATES))

@@ -7,11 +7,11 @@ import pyarrow as pa
 import pytest
 
 from paysieve.llm.jobs import nearest_vectors
-from paysieve.llm.tables import read_corpus_table
+from paysieve.llm.jobs_sql import NEAREST_VECTORS
 from paysieve.llm.top_k import BlockSearch, quantised, segment_statistics, top_k
 from paysieve.runtime import small_table
 from tests.llm.support import same_rows, with_clashing_columns
-from tests.support import shared_tables
+from tests.support import assert_same_rows, run_sql, shared_tables
 
 SCHEMA = "vec_id long, vector array<long>"
 
@@ -67,9 +67,4 @@ def test_odd_vectors_and_clashing_columns(spark):
 
 def test_the_job_on_the_shared_embeddings(spark):
     data_dir = shared_tables("sf0.01")
-    rows = [
-        (row.vec_id, [math.floor(256 * x) for x in row.embedding])
-        for row in read_corpus_table(spark, data_dir, "embeddings").collect()
-    ]
-    expected = brute_force([row for row in rows if row[0] % 50 == 0], rows, 5)
-    assert same_rows(nearest_vectors(spark, data_dir).collect(), expected)
+    assert_same_rows(nearest_vectors(spark, data_dir), run_sql(data_dir, NEAREST_VECTORS))
