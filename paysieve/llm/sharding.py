@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paysieve.llm.rows import unused_name, with_fields
 from paysieve.operators.ordered import with_row_number, with_running_sums
 from paysieve.runtime import spooled, together
+from paysieve.sources.storage import find
 
 INDEX_BITS = 62
 
@@ -28,7 +29,7 @@ def assign_shards(
     """Add ``curve_index``, ``shard`` and ``slot``, the row's place in its shard from 0.
 
     Each dimension, a number or a text, is cut into at most ``2**bits`` cells of about equal
-    count. The rows are ordered by curve index and cut into runs whose lengths differ by at most
+    count. The rows are sorted by curve index and cut into runs whose lengths differ by at most
     one, even if most rows share a cell. Null is a dimension's lowest value. Ties go by the
     ``tie_breakers``, and repeated rows take consecutive slots. With fewer rows than shards, some
     shards stay empty; an empty table gives an empty result.
@@ -47,7 +48,8 @@ def assign_shards(
         *[axis.alias(f"axis{number}") for number, axis in enumerate(axes)],
     )
     on_curve = with_curve_index(points, [f"axis{number}" for number in range(len(axes))], bits)
-    ranked = with_row_number(on_curve, [], ["curve_index", *ties], "place", n_rows=n_rows)
+    order = ["curve_index", *ties]
+    ranked = with_row_number(on_curve, [], order, "place", n_rows=n_rows, sort=True)
 
     shard = f"(place - 1) * {n_shards} DIV {max(n_rows, 1)}"
     rows_before_shard = f"(({shard}) * {n_rows} + {n_shards - 1}) DIV {n_shards}"
@@ -94,17 +96,18 @@ def with_curve_index(points: DataFrame, axes: Sequence[str], bits: int) -> DataF
 def write_shards(sharded: DataFrame, dimensions: Sequence[str], path: str) -> None:
     """Write ``rows``, a folder per shard in slot order, and ``bounds``, each shard's box.
 
-    A large shard is written by many tasks, each a stretch of the curve with a box of its own.
+    The rows come sorted from ``assign_shards`` and aren't shuffled again. A large shard is written
+    by many tasks, each a stretch of the curve with a box of its own.
     """
-    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    folders = [] if sharded.isEmpty() else ["shard"]
-    in_order.write.partitionBy(*folders).parquet(f"{path}/rows")
+    spark, rows = sharded.sparkSession, f"{path}/rows"
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(rows)
+    if not find(spark, f"{rows}/shard=*"):
+        sharded.limit(0).write.mode("append").parquet(rows)  # Readers still need the schema.
     boxes = [
         F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(name)
         for name in dimensions
     ]
-    stored = sharded.sparkSession.read.parquet(f"{path}/rows")
-    stored.groupBy("shard").agg(*boxes).write.parquet(f"{path}/bounds")
+    spark.read.parquet(rows).groupBy("shard").agg(*boxes).write.parquet(f"{path}/bounds")
 
 
 def read_box(spark: SparkSession, path: str, box: Mapping[str, tuple]) -> DataFrame:
