@@ -106,7 +106,7 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
-        _, sizes = np.unique_counts(rows["block_key"])
+        _, sizes = np.unique(rows["block_key"], return_counts=True)
         starts = offsets_of(sizes[:-1])
         yield from (rows[starts[s.start] : starts[s.stop]] for s in slices(sizes[:-1], n_rows))
         unfinished = [rows[starts[-1] :]]
