@@ -104,7 +104,13 @@ def rewound(tallies: DataFrame, latest: DataFrame) -> DataFrame:
 def failure_runs(payments: DataFrame, min_length: int = 2) -> DataFrame:
     """One row per unbroken run of a sender's failures, with the payment that ended it."""
     ends_run = (~is_failure()).cast("int")
-    numbered = with_running_sums(payments, ["sender_id"], ["timestamp", "id"], {"ended": ends_run})
+    numbered = with_running_sums(
+        payments,
+        ["sender_id"],
+        ["timestamp", "id"],
+        {"ended": ends_run},
+        previous={"follows_failure": is_failure()},
+    ).where(is_failure() | F.expr("follows_failure IS NOT FALSE"))
     failure = F.when(is_failure(), F.struct("timestamp", "id"))
     runs = numbered.groupBy("sender_id", F.col("ended") - ends_run).agg(
         F.min(failure).alias("first"),

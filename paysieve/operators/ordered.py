@@ -81,15 +81,18 @@ def with_running_sums(
     *,
     n_rows: int | None = None,
     sort: bool = False,
+    previous: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add, for each term, its sum over the group's rows up to and including this one.
 
     With ``sort``, which suits a few large groups, consecutive slices go to consecutive
     partitions. The same shuffle then leaves the table sorted by ``keys`` and ``order``.
+    ``previous`` adds values of the row before; they are null where a slice begins.
     """
+    previous = previous or {}
     if n_rows is None and table.isLocal():
         n_rows = MAX_SUMMARY_ROWS  # A pinned summary has been measured already.
-    sliced = slice_groups(table.withColumns(dict(terms)), keys, order, n_rows=n_rows)
+    sliced = slice_groups(table.withColumns({**terms, **previous}), keys, order, n_rows=n_rows)
     rows = sliced.rows.withColumn("_is_row", F.lit(True))
     if sliced.split_rows is not None:
         earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(_START, -1)
@@ -107,7 +110,10 @@ def with_running_sums(
         rows = rows.repartition(*keys, SLICE)
     carry_first = Window.partitionBy(*keys, SLICE, "_stretch").orderBy("_is_row", *order)
     so_far = carry_first.rowsBetween(_START, Window.currentRow)
-    summed = rows.withColumns({name: F.sum(name).over(so_far) for name in terms})
+    summed = rows.withColumns(
+        {name: F.sum(name).over(so_far) for name in terms}
+        | {name: F.lag(name).over(carry_first) for name in previous}
+    )
     return summed.where("_is_row").drop("_is_row", "_stretch", SLICE)
 
 
