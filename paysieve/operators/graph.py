@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.draws import draw
 from paysieve.operators.skew import lookup_join
-from paysieve.runtime import spooled, together
+from paysieve.runtime import checkpointed, spooled, together
 
 ROLES = ("sender", "receiver")
 USUAL_HOPS = 8
@@ -25,12 +25,8 @@ def parties(payments: DataFrame) -> DataFrame:
 
 def touching(payments: DataFrame, involved: DataFrame) -> DataFrame:
     """The payments with a party in ``involved``, and for each role whether that party is."""
-    for role in ROLES:
-        marks = involved.selectExpr(f"party_id AS {role}_id", f"true AS {role}_involved")
-        payments = lookup_join(payments, marks, [f"{role}_id"], ["id"], "left").selectExpr(
-            *payments.columns, f"{role}_involved IS NOT NULL AS {role}_involved"
-        )
-    return payments.where("sender_involved OR receiver_involved")
+    marked = _marked(payments, checkpointed(involved), ["id"])
+    return marked.where("sender_involved OR receiver_involved")
 
 
 def connected_parties(payments: DataFrame) -> DataFrame:
@@ -104,19 +100,20 @@ def _bypass(
     Returns the new links and offers, and the links and offers that led to those parties.
     """
     degrees = links.selectExpr("explode(array(sender_id, receiver_id)) AS party_id")
-    thin = degrees.groupBy("party_id").count().where(F.col("count") <= MAX_THIN_LINKS).drop("count")
-    among_thin = reduce(lambda t, role: t.join(thin.toDF(f"{role}_id"), f"{role}_id"), ROLES, links)
-    loser = F.greatest(*[_ticket(f"{role}_id", step) for role in ROLES])["party"]
-    chosen = spooled(thin.join(among_thin.select(loser.alias("party_id")), "party_id", "left_anti"))
-
-    sender, receiver = (chosen.toDF(f"{role}_id") for role in ROLES)
-    links_in, links_out = links.join(receiver, "receiver_id"), links.join(sender, "sender_id")
+    thin = spooled(degrees.groupBy("party_id").count().where(F.col("count") <= MAX_THIN_LINKS))
+    ends = [f"{role}_id" for role in ROLES]
+    among_thin = _marked(links, thin, ends).where("sender_involved AND receiver_involved")
+    losers = among_thin.select(F.greatest(*[_ticket(end, step) for end in ends])["party"])
+    chosen = spooled(thin.drop("count").join(losers.toDF("party_id"), "party_id", "left_anti"))
+
+    marked = spooled(_marked(links, chosen, ends))
+    links_in, links_out = marked.where("receiver_involved"), marked.where("sender_involved")
+    untouched = marked.where("NOT (sender_involved OR receiver_involved)").select(*links.columns)
     shortcuts = (
         links_in.selectExpr("sender_id AS start", "receiver_id AS sender_id", "length AS so_far")
         .join(links_out, "sender_id")
         .selectExpr("start AS sender_id", "receiver_id", "so_far + length AS length")
     )
-    untouched = links.join(receiver, "receiver_id", "anti").join(sender, "sender_id", "anti")
     own_offers = offers.join(chosen, "party_id")
     passed_on = _offers(links_out.join(own_offers.toDF("sender_id", "hops"), "sender_id"))
     links, offers = together(
@@ -127,6 +124,16 @@ def _bypass(
     return links, offers, (links_in, own_offers)
 
 
+def _marked(table: DataFrame, involved: DataFrame, spread_by: list[str]) -> DataFrame:
+    """Add, for each role, whether that party is in ``involved``."""
+    for role in ROLES:
+        marks = involved.selectExpr(f"party_id AS {role}_id", f"true AS {role}_involved")
+        table = lookup_join(table, marks, [f"{role}_id"], spread_by, "left").selectExpr(
+            *table.columns, f"{role}_involved IS NOT NULL AS {role}_involved"
+        )
+    return table
+
+
 def _offers(links: DataFrame) -> DataFrame:
     """The ways along links that carry the ``hops`` to their sender."""
     return links.selectExpr("receiver_id AS party_id", "hops + length AS hops")
@@ -147,5 +154,5 @@ def _ticket(party: str, step: int) -> Column:
 
 def _follow(table: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the parties in ``column`` by the ``root`` that they were merged into, if any."""
-    joined = table.join(merge.toDF(column, "_merged_into"), column, "left")
+    joined = lookup_join(table, merge.toDF(column, "_merged_into"), [column], table.columns, "left")
     return joined.withColumn(column, F.coalesce("_merged_into", column)).select(*table.columns)

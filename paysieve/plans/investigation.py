@@ -7,7 +7,7 @@ from paysieve.functions.payment import age_gap, is_failure
 from paysieve.operators import graph
 from paysieve.operators.cleaning import fill_gaps
 from paysieve.operators.history import failure_runs
-from paysieve.operators.lookup import broadcast_if_small
+from paysieve.operators.skew import lookup_join
 from paysieve.schema import RAW_COLUMNS, SUCCEEDED
 from paysieve.sources.tables import read_payments
 
@@ -48,7 +48,7 @@ def fraud_circles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("amount").alias("circle_amount"),
         )
     )
-    described = members.join(broadcast_if_small(circles), "circle_id")
+    described = lookup_join(members, circles, ["circle_id"], ["party_id"])
     return described.select("party_id", *circles.columns)
 
 
