@@ -99,7 +99,8 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, path: str) -> Non
     write_table(table, f"{path}/frequencies")
 
     frames = _coded(runs, frequencies).sortWithinPartitions("part", "offset")
-    frames.write.options(**_WIDE_ROWS).partitionBy("part").parquet(f"{path}/frames")
+    writer = frames.write.options(**_WIDE_ROWS).partitionBy("part")
+    writer.parquet(f"{path}/frames", compression="none")
 
     totals = pinned(runs.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens")))
     parts = with_running_sums(totals, [], ["part"], {"end": F.col("n_tokens")})
@@ -135,17 +136,17 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _in_order(docs: DataFrame) -> DataFrame:
     """Sort the texts into parts of at most about ``PART_TEXT_BYTES``, equally many per core."""
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     n_parts = cores * math.ceil(n_bytes / (cores * PART_TEXT_BYTES))
     order = [F.asc_nulls_last("doc_id"), "tie"]
-    keyed = texts.withColumn("tie", F.xxhash64("text"))
-    return keyed.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).drop("tie")
+    keyed = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "xxhash64(text) AS tie")
+    parts = keyed.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    return parts.select("doc_id", whole_text().alias("text"))
 
 
 def _tokenised(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Runs of consecutive documents, with their plain ids and how often each id occurs."""
+    """Runs of consecutive documents, with their ids in the narrowest type and each id's count."""
     schema = arrow_schema(_PLAIN_RUN)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +161,7 @@ def _tokenised(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                     "offset": offset,
                     "doc_ids": batch["doc_id"][some].to_pylist(),
                     "lengths": sizes(encoded) + 1,
-                    "ids": ids.astype("<i4").tobytes(),
+                    "ids": ids.astype(np.min_scalar_type(len(counts))).tobytes(),
                     "n_tokens": len(ids),
                     "seen": np.flatnonzero(counts).astype(np.int32),
                     "counts": counts[counts > 0],
@@ -178,11 +179,15 @@ def _coded(runs: DataFrame, frequencies: np.ndarray) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Coder(frequencies)
         for batch in batches:
-            frames = [coder.encode(np.frombuffer(ids.as_buffer(), "<i4")) for ids in batch["ids"]]
+            buffers = (ids.as_buffer() for ids in batch["ids"])
+            frames = [
+                coder.encode(np.frombuffer(ids, f"u{len(ids) // n_tokens}"))
+                for ids, n_tokens in zip(buffers, batch["n_tokens"].to_pylist(), strict=True)
+            ]
             columns = dict(zip(batch.column_names, batch.columns, strict=True))
             yield as_batch(columns | {"frame": frames}, schema)
 
-    return runs.drop("seen", "counts", "n_tokens").mapInArrow(encode, _CODED_RUN)
+    return runs.drop("seen", "counts").mapInArrow(encode, _CODED_RUN)
 
 
 def _by_id(numbers: DataFrame) -> np.ndarray:
