@@ -35,6 +35,7 @@ def test_weak_parts_need_a_complement_in_reach_and_in_scope(spark):
     cases = {
         f"😀 {ACCESS} {RANDOM}": [("access", ACCESS, True), ("random", RANDOM, True)],
         f"alone {RANDOM}": [],
+        f'token = "{HEX}"': [("assign", HEX, False), ("hex", HEX, False)],
         f"two secrets {RANDOM} pwd=hunter2": [],
         "user=ann https://db.example.org": [],
         "user=ann\npwd=hunter2": pair,
@@ -66,7 +67,7 @@ def test_the_job_equals_a_plain_scan(spark, tmp_path):
 
     def expected(doc_id, text):
         spans = sorted(
-            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
+            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end()}")
             for order, (kind, pattern, group, length) in enumerate(STRONG_PATTERNS)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= length
