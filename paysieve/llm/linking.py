@@ -52,6 +52,7 @@ def spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
         {
             "home": F.pmod(ticket, "n_blocks"),
             "anchor": (F.col("n_blocks") > 1) & (F.pmod(F.xxhash64(ticket), spacing) == 0),
+            "anchored": F.lit(False),
         }
     )
     blocks = F.when(F.col("anchor"), _below("n_blocks")).otherwise(F.array("home"))
@@ -60,14 +61,14 @@ def spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     links = linked.select("node", "root")
     split = linked.where("n_blocks > 1 AND block = home").drop("root")
-    if split.where("NOT anchor").count():
+    if split.where("NOT anchored").count():
         links = links.union(_across_blocks(split, similarity))
     return links
 
 
 def _across_blocks(split: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal the loose members of split groups into batches, and take each batch to every block."""
-    n_batches = F.ceil(F.max("n_blocks") * F.count_if(~F.col("anchor")) / F.count("*"))
+    n_batches = F.ceil(F.max("n_blocks") * F.count_if(~F.col("anchored")) / F.count("*"))
     groups = split.groupBy("group").agg(n_batches, F.count("*"))
     groups = groups.toDF("group", "n_batches", GROUP_ROWS)
     members = salted_join(split, spooled(groups.where("n_batches > 0")), ["group"], ["node"])
@@ -75,8 +76,10 @@ def _across_blocks(split: DataFrame, similarity: Similarity) -> DataFrame:
     own_batch = F.pmod(F.xxhash64("node"), "n_batches")
     as_host = F.transform(_below("n_batches"), lambda batch: F.array(batch, "home"))
     as_guest = F.transform(_below("n_blocks"), lambda block: F.array(own_batch, block))
-    meetings = F.when(F.col("anchor"), as_host).otherwise(F.array_union(as_host, as_guest))
-    dealt = members.select("group", "node", "payload", "anchor", F.explode(meetings).alias("block"))
+    meetings = F.when(F.col("anchored"), as_host).otherwise(F.array_union(as_host, as_guest))
+    dealt = members.select(
+        "group", "node", "payload", "anchored", F.explode(meetings).alias("block")
+    )
     return _per_block(dealt, similarity, _with_guests).select("node", "root")
 
 
@@ -114,7 +117,7 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa
 
 
 def _within_blocks(rows: pa.RecordBatch, blocks: np.ndarray, similar: Similar) -> pa.RecordBatch:
-    """Connect each block. From here on, ``anchor`` marks all members that reach the core.
+    """Connect each block, and mark as ``anchored`` all members that reach the core.
 
     The core is the largest component that the anchors form by themselves. Every block of a group
     has the same anchors in the same order, and so finds the same core.
@@ -127,7 +130,7 @@ def _within_blocks(rows: pa.RecordBatch, blocks: np.ndarray, similar: Similar) -
     roots, own = connect(blocks, similar), np.arange(len(rows))
     split = np.asarray(rows["n_blocks"]) > 1
     changed = {
-        "anchor": pa.array(np.isin(roots, roots[cores])),
+        "anchored": pa.array(np.isin(roots, roots[cores])),
         "payload": rows["payload"].take(pa.array(own, mask=~split)),
         "root": rows["node"].take(roots),
     }
@@ -137,7 +140,7 @@ def _within_blocks(rows: pa.RecordBatch, blocks: np.ndarray, similar: Similar) -
 
 def _with_guests(rows: pa.RecordBatch, blocks: np.ndarray, similar: Similar) -> pa.RecordBatch:
     """Connect blocks whose anchored members are known to belong together."""
-    anchored, known = np.flatnonzero(rows["anchor"]), np.arange(len(rows))
+    anchored, known = np.flatnonzero(rows["anchored"]), np.arange(len(rows))
     known[anchored] = anchored[np.searchsorted(blocks[anchored], blocks[anchored])]
     roots = connect(blocks, similar, known)
     return rows.append_column("root", rows["node"].take(roots)).filter(roots != known)
