@@ -4,7 +4,8 @@ A task compares the members of a block, skips pairs that are connected already,
 spanning forest. A large group is dealt into blocks of bounded size, and a few of its members,
 the anchors, are copied into all of them. Whatever reaches the anchors' core is connected across
 blocks at once, which settles a group of near copies in linear time. Only the members left loose
-are then compared with every block, so no link is ever lost.
+are then compared with every block, so no link is ever lost. That would be quadratic in a tangled
+group, one with many loose members, so the caller can deal with those in a way of its own.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,6 +23,7 @@ from paysieve.runtime import spooled
 
 BLOCK_MEMBERS = 512
 ANCHORS = 16
+MAX_LOOSE_BATCHES = 4
 
 # Given two arrays of row numbers, says which of those pairs are similar.
 Similar = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -40,11 +42,18 @@ def blocks_for(n_members: Column) -> Column:
     return F.ceil(n_members / BLOCK_MEMBERS)
 
 
-def spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    similarity: Similarity,
+    untangle: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Pairs of ``node`` and ``root`` that connect just what all similar pairs in a group would.
 
     ``members`` has a ``group``, a ``node`` and its ``payload``, and says of the group how many
     members it has (``n_members``) and how many blocks it needs (``n_blocks``).
+
+    ``untangle``, if given, supplies the links of the groups whose loose members fill more than
+    ``MAX_LOOSE_BATCHES`` blocks. It gets all their members, each with its group's ``first`` node.
     """
     ticket = F.xxhash64("group", "node")
     spacing = F.greatest(F.expr(f"n_members DIV {ANCHORS}"), 4 * F.col("n_blocks"))
@@ -61,18 +70,27 @@ def spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     links = linked.select("node", "root")
     split = linked.where("n_blocks > 1 AND block = home").drop("root")
-    if split.where("NOT anchored").count():
-        links = links.union(_across_blocks(split, similarity))
-    return links
+    if not split.where("NOT anchored").count():
+        return links
 
+    groups = spooled(_unsettled_groups(split))
+    unsettled = salted_join(split, groups, ["group"], ["node"])
+    tangled = F.col("n_batches") > MAX_LOOSE_BATCHES
+    if untangle and groups.where(tangled).count():
+        links = links.union(untangle(unsettled.where(tangled)))
+        unsettled = unsettled.where(~tangled)
+    return links.union(_across_blocks(unsettled, similarity))
 
-def _across_blocks(split: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal the loose members of split groups into batches, and take each batch to every block."""
+
+def _unsettled_groups(split: DataFrame) -> DataFrame:
+    """The groups with loose members, and how many batches of a block's size those fill."""
     n_batches = F.ceil(F.max("n_blocks") * F.count_if(~F.col("anchored")) / F.count("*"))
-    groups = split.groupBy("group").agg(n_batches, F.count("*"))
-    groups = groups.toDF("group", "n_batches", GROUP_ROWS)
-    members = salted_join(split, spooled(groups.where("n_batches > 0")), ["group"], ["node"])
+    groups = split.groupBy("group").agg(n_batches, F.min("node"), F.count("*"))
+    return groups.toDF("group", "n_batches", "first", GROUP_ROWS).where("n_batches > 0")
+
 
+def _across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal the loose members of split groups into batches, and take each batch to every block."""
     own_batch = F.pmod(F.xxhash64("node"), "n_batches")
     as_host = F.transform(_below("n_batches"), lambda batch: F.array(batch, "home"))
     as_guest = F.transform(_below("n_blocks"), lambda block: F.array(own_batch, block))

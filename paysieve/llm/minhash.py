@@ -11,10 +11,11 @@ import pyarrow.compute as pc
 import xxhash
 
 from paysieve.functions.draws import SEED
-from paysieve.llm.batches import Columns, as_lists
+from paysieve.llm.batches import Columns, as_lists, offsets_of
 from paysieve.llm.linking import Similar
 from paysieve.llm.words import NOT_ASCII_SPACE, Utf8, gram_hashes, sorted_distinct
 
+SHINGLES = "shingles array<long>"
 SKETCH = "n_shingles long, fingerprint binary, buckets array<long>, signature binary"
 SHINGLES_AT_ONCE = 512
 MAX_REJECTION_CHANCE = 1e-9
@@ -55,6 +56,12 @@ class MinHash:
             else:
                 yield gram_hashes(hashes[first:end], max(end - first, 1))
 
+    def shingles(self, texts: pa.Array) -> Columns:
+        """The set of each text as the column ``SHINGLES``."""
+        sets = list(self.shingle_sets(texts))
+        offsets = offsets_of(np.array([len(shingles) for shingles in sets]))
+        return {"shingles": as_lists(offsets, np.concatenate(sets).view(np.int64))}
+
     def sketch(self, texts: pa.Array) -> Columns:
         """The ``SKETCH`` of each text. The signature keeps the lowest byte of each minimum.
 

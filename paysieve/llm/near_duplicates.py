@@ -6,7 +6,9 @@
 3. Only the candidates' texts go on, and links within each cluster are confirmed on full sets.
 4. The components of the confirmed links are the groups.
 
-Neither buckets nor clusters are ever expanded into pairs; see ``linking``.
+Neither buckets nor clusters are ever expanded into pairs; see ``linking``. Boilerplate can fill a
+bucket with texts that aren't similar. Such a bucket becomes one cluster as it is, and
+``rare_shingles`` then cuts that into small ones without losing a link.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +18,7 @@ from paysieve.llm.batches import whole_text, with_computed
 from paysieve.llm.components import connected_components
 from paysieve.llm.linking import Similarity, blocks_for, spanning_links
 from paysieve.llm.minhash import SKETCH, MinHash
+from paysieve.llm.rare_shingles import rare_shingle_links
 from paysieve.llm.rows import document_key, unused_name, with_fields, with_lookup
 from paysieve.operators.skew import GROUP_ROWS, salted_join
 from paysieve.runtime import spooled
@@ -77,12 +80,25 @@ def _candidate_links(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     buckets = entries.groupBy("group").agg(F.count("*").alias("n_members")).where("n_members > 1")
     members = _with_sizes(entries, buckets.withColumn("n_blocks", blocks_for(F.col("n_members"))))
     signed = members.join(nodes.selectExpr("node", "signature AS payload"), "node")
-    return spanning_links(signed, Similarity(minhash.by_signature, SIGNATURES_AT_ONCE))
+    similarity = Similarity(minhash.by_signature, SIGNATURES_AT_ONCE)
+    return spanning_links(signed, similarity, lambda tangled: tangled.select("node", "first"))
 
 
 def _confirmed_links(
     clusters: DataFrame, nodes: DataFrame, texts: DataFrame, minhash: MinHash
 ) -> DataFrame:
+    similarity = Similarity(minhash.by_full_sets, TEXTS_AT_ONCE)
+
+    def untangle(members: DataFrame) -> DataFrame:
+        tangled = spooled(members.select("node", "payload"))
+        smaller = connected_components(rare_shingle_links(tangled, minhash))
+        return spanning_links(_with_texts(smaller, nodes, tangled), similarity)
+
+    return spanning_links(_with_texts(clusters, nodes, texts), similarity, untangle)
+
+
+def _with_texts(clusters: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The clusters as groups for ``spanning_links``. Blocks of long texts hold fewer of them."""
     entries = clusters.withColumnRenamed("component", "group")
     n_blocks = F.greatest(blocks_for(F.count("*")), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
     sizes = entries.join(nodes, "node").groupBy("group")
@@ -90,9 +106,7 @@ def _confirmed_links(
         entries, sizes.agg(F.count("*").alias("n_members"), n_blocks.alias("n_blocks"))
     )
     with_texts = texts.toDF("node", "payload").join(members.hint("shuffle_hash"), "node")
-    return spanning_links(
-        with_texts.dropDuplicates(["node"]), Similarity(minhash.by_full_sets, TEXTS_AT_ONCE)
-    )
+    return with_texts.dropDuplicates(["node"])
 
 
 def _with_sizes(entries: DataFrame, groups: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from paysieve.llm.jobs_sql import NEAR_DUPLICATES
 from paysieve.llm.linking import Similarity, connect, spanning_links
 from paysieve.llm.minhash import MinHash
 from paysieve.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from paysieve.llm.rare_shingles import rare_shingle_links
 from paysieve.llm.tables import read_corpus_table
 from paysieve.runtime import small_table
 from tests.llm.support import (
@@ -58,6 +60,11 @@ def edited(words, seed, n_edits):
     return " ".join(f"new{seed}" if n in places else word for n, word in enumerate(words))
 
 
+def page(seed, n_own_words):
+    """A text that is mostly a template which all pages share."""
+    return " ".join([*invented_words(-1, 104), *invented_words(1_000 + seed, n_own_words)])
+
+
 def test_signatures_estimate_the_similarity():
     words = invented_words(1, 2_000)
     texts = [" ".join(words[shift : shift + 1_004]) for shift in (0, 100, 333, 996)]
@@ -106,6 +113,30 @@ def test_a_hot_borderline_group_chains_and_the_exact_threshold(spark, monkeypatc
     assert same_rows(found.collect(), all_pairs(rows, 85))
 
 
+def test_rare_shingles_connect_similar_pages_and_no_others(spark):
+    texts = [page(seed, 20 + seed % 30) for seed in range(100)]
+    texts += [page(0, 25), page(1, 22), page(200, 2), page(201, 15), page(202, 16), "two words"]
+    exact = invented_words(4, 104)
+    rows = list(enumerate([*texts, " ".join(exact), " ".join(exact[:89])]))
+    links = rare_shingle_links(small_table(spark, rows, "node long, payload string"), MinHash(85))
+    expected = {doc_id: component for doc_id, _, component, _ in all_pairs(rows, 85)}
+    assert len(set(expected.values())) == len(rows) - 4
+    assert smallest_reachable(expected, links.collect()) == expected
+
+
+def test_tangled_buckets_and_clusters_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_MEMBERS", 16)
+    untangled = Mock(wraps=rare_shingle_links)
+    monkeypatch.setattr("paysieve.llm.near_duplicates.rare_shingle_links", untangled)
+    texts = [page(seed, 25 + seed % 20) for seed in range(400)]
+    texts += [page(seed, 14 + seed % 25) for seed in range(0, 400, 7)]
+    texts += [page(500 + n_own_words, n_own_words) for n_own_words in range(4, 20)]
+    rows = list(enumerate(random.Random(6).sample(texts, len(texts))))
+    found = find_near_duplicates(documents(spark, rows), MinHash(85)).drop("text")
+    assert same_rows(found.collect(), all_pairs(rows, 85))
+    untangled.assert_called_once()
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*odd_documents(), (1, "Also there without an id"), (None, "also there without an ID")]
     docs = with_clashing_columns(documents(spark, rows), ["kept", "n_shingles"])
