@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from paysieve.llm.batches import Columns, as_lists, offsets_of, whole_text, with_computed
 from paysieve.llm.crf import Chain, fit_chain
-from paysieve.llm.training_sample import sample_per_class
+from paysieve.llm.training_sample import sample_per_class, without_near_copies
 from paysieve.llm.words import WORD_CHARACTERS, Utf8, Words
 
 STEM_BYTES = (4, 6)
+MIN_CUE_COUNT = 2
 MIN_CUE_RATIO = 6
 MIN_CUE_LOG_LIKELIHOOD = 6
 CUE_PASSES = 3
@@ -58,6 +59,17 @@ class Tokens:
     def begins(self) -> np.ndarray:
         return np.diff(self.owners, prepend=-1) != 0
 
+    @property
+    def echoes(self) -> np.ndarray:
+        """Which words merely repeat the one before them."""
+        return (self.features[0] == np.roll(self.features[0], 1)) & ~self.begins
+
+    @property
+    def new_uses(self) -> np.ndarray:
+        """Which words follow another word for the first time in their text."""
+        uses = {"text": self.owners, "word": self.features[0], "after": self.features[_OWN_SLOTS]}
+        return ~pd.DataFrame(uses).duplicated().to_numpy() & ~self.echoes
+
     def where(self, chosen: np.ndarray) -> "Tokens":
         return Tokens(self.features[:, chosen], self.owners[chosen])
 
@@ -130,7 +142,8 @@ def fit_toxicity_model(
     counts for both, and one with several texts counts with the first in byte order.
 
     The sample holds at most ``max_documents`` whole texts, half from each class, of at most
-    ``max_characters`` each. Without toxic examples the model calls everything clean.
+    ``max_characters`` each. Near copies count once. Without toxic examples the model calls
+    everything clean.
     """
     spans = F.col("toxic_spans") if "toxic_spans" in labels.columns else F.lit(None).cast(_SPANS)
     labels = labels.dropna(subset=["doc_id", "toxic"]).select(
@@ -149,7 +162,8 @@ def fit_toxicity_model(
         .sort_by("place")
     )
     columns = [column.combine_chunks() for column in sample.columns]
-    return ToxicityModel.fit(pa.record_batch(columns, names=sample.column_names))
+    examples = pa.record_batch(columns, names=sample.column_names)
+    return ToxicityModel.fit(without_near_copies(examples, "toxic"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -192,13 +206,14 @@ def _cues(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
     """Which words, or their stems, toxic texts hold far and significantly more often.
 
     Further passes look only at the toxic texts that the cues so far don't explain. As few are
-    left for the last pass, a word's repeats within a text then count too, logarithmically.
+    left for the last pass, a word's further uses within a text then count too, logarithmically.
+    Mechanical repeats don't, or one text of spam would make cues of its words.
     """
     n_words = np.bincount(tokens.owners, minlength=len(toxic))
     cues, unexplained = np.zeros(len(tokens.owners), bool), toxic.copy()
-    slots = []
+    slots, new_uses = [], tokens.new_uses
     for codes, distinct in map(pd.factorize, tokens.features[:_OWN_SLOTS]):
-        pairs, repeats = np.unique_counts(tokens.owners * len(distinct) + codes)
+        pairs, repeats = np.unique_counts((tokens.owners * len(distinct) + codes)[new_uses])
         slots.append((codes, *np.divmod(pairs, len(distinct)), np.log(repeats)))
     for number in range(1, CUE_PASSES + 1):
         for codes, text, feature, log_repeats in slots:
@@ -210,7 +225,7 @@ def _cues(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
 
 
 def _enriched(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-    """A ratio test and a likelihood-ratio test on each feature's counts."""
+    """A minimum, a ratio test and a likelihood-ratio test on each feature's counts."""
     n_toxic, n_clean = max(in_toxic.sum(), 1), max(in_clean.sum(), 1)
     overall = np.maximum(in_toxic + in_clean, 1) / (n_toxic + n_clean)
     log_likelihood = sum(
@@ -218,15 +233,21 @@ def _enriched(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
         for count, total in ((in_toxic, n_toxic), (in_clean, n_clean))
     )
     more_often = in_toxic * n_clean >= MIN_CUE_RATIO * in_clean * n_toxic
-    return more_often & (log_likelihood >= MIN_CUE_LOG_LIKELIHOOD)
+    return (in_toxic >= MIN_CUE_COUNT) & more_often & (log_likelihood >= MIN_CUE_LOG_LIKELIHOOD)
 
 
 def _evidence(marginals: np.ndarray, tokens: Tokens, n_texts: int) -> np.ndarray:
-    """Per text: 1, and the logs of the surprise if no word were toxic, in all and per 100 words."""
-    notable = np.flatnonzero(marginals >= MIN_EVIDENCE)
+    """Per text: 1, and two logs of the surprise if no word were toxic.
+
+    One counts each different word once, and the other is per 100 words. Echoes add nothing.
+    """
+    notable = np.flatnonzero((marginals >= MIN_EVIDENCE) & ~tokens.echoes)
+    owners, words = tokens.owners[notable], tokens.features[0, notable]
     surprise = -np.log1p(-np.minimum(marginals[notable], 0.999))
-    total = np.bincount(tokens.owners[notable], surprise, n_texts)
-    density = 100 * total / np.maximum(np.bincount(tokens.owners, minlength=n_texts), 1)
+    peaks = pd.Series(surprise).groupby([owners, words]).max()
+    total = np.bincount(peaks.index.get_level_values(0), peaks, n_texts)
+    n_words = np.maximum(np.bincount(tokens.owners, minlength=n_texts), 1)
+    density = 100 * np.bincount(owners, surprise, n_texts) / n_words
     return np.column_stack([np.ones(n_texts), np.log1p(total), np.log1p(density)])
 
 

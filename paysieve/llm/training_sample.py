@@ -1,9 +1,13 @@
 """The bounded samples of labelled texts that classifiers are fitted on."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.draws import draw_fraction
+from paysieve.llm.linking import connect
+from paysieve.llm.minhash import MinHash
 from paysieve.runtime import small_table
 
 MAX_CLASSES = 1_000
@@ -36,3 +40,15 @@ def sample_per_class(examples: DataFrame, label: str, key: str, max_rows: int) -
         .where(F.col("place") <= quota)
         .drop("place")
     )
+
+
+def without_near_copies(sample: pa.RecordBatch, label: str) -> pa.RecordBatch:
+    """Of the texts with one ``label`` that share most of their shingles, keep only the first.
+
+    Otherwise every rare word of a much copied text would look typical of its class.
+    """
+    minhash, labels = MinHash(), np.asarray(sample[label])
+    by_label = np.argsort(labels, stable=True)
+    signatures = pa.array(minhash.sketch(sample["text"].take(by_label))["signature"], pa.binary())
+    firsts = connect(labels[by_label], minhash.by_signature(signatures))
+    return sample.take(np.unique(by_label[firsts]))

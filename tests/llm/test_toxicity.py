@@ -87,6 +87,17 @@ def test_offsets_odd_rows_and_clashing_columns(spark, annotated):
         assert offending == [INSULT] * {1: 1, 2: 3_000}.get(doc_id, 0)
 
 
+def test_words_that_are_only_copied_or_repeated_in_toxic_texts_stay_harmless(spark):
+    topic, spam = " ".join(invented_words(7, 80)), "buy now " * 500
+    docs = [(n, f"{prose(n)} {INSULT * (n % 3 == 0)} {prose(-n - 500)}") for n in range(120)]
+    docs += [(3 * n, f"{topic} {INSULT} {prose(n, 2)}") for n in range(100, 130)] + [(600, spam)]
+    labels = small_table(spark, [(n, int(n % 3 == 0), None) for n, _ in docs], LABEL_SCHEMA)
+    model = fit_toxicity_model(documents(spark, docs), labels)
+    texts = [topic, spam, f"{prose(900)} {INSULT}"]
+    scored = score_toxicity(documents(spark, enumerate(texts)), model)
+    assert dict(scored.select("doc_id", "predicted").collect()) == {0: 0, 1: 0, 2: 1}
+
+
 def test_empty_tables(spark):
     model = fit_toxicity_model(documents(spark, []), small_table(spark, [], LABEL_SCHEMA))
     assert score_toxicity(documents(spark, []), model).collect() == []
