@@ -35,7 +35,7 @@ def test_weak_parts_need_a_complement_in_reach_and_in_scope(spark):
     cases = {
         f"😀 {ACCESS} {RANDOM}": [("access", ACCESS, True), ("random", RANDOM, True)],
         f"alone {RANDOM}": [],
-        f'token = "{HEX}"': [("assign", HEX, False), ("hex", HEX, False)],
+        f'token = "{HEX}"': [("assign", f'token = "{HEX}', False), ("hex", HEX, False)],
         f"two secrets {RANDOM} pwd=hunter2": [],
         "user=ann https://db.example.org": [],
         "user=ann\npwd=hunter2": pair,
@@ -67,7 +67,7 @@ def test_the_job_equals_a_plain_scan(spark, tmp_path):
 
     def expected(doc_id, text):
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end()}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, length) in enumerate(STRONG_PATTERNS)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= length
@@ -80,6 +80,14 @@ def test_the_job_equals_a_plain_scan(spark, tmp_path):
     assert all(row.spans.count("assign") == row.n_assign for row in found)
 
 
+def test_an_assignment_spans_its_name_and_value_but_only_the_value_must_be_long(spark, tmp_path):
+    rows = [(1, "😀 token=abcdef password=short")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    [found] = secret_scan(spark, str(tmp_path)).collect()
+    assert (found.n_assign, found.spans) == (1, "assign:2:14")
+    assert found.base_sha256 == hashlib.sha256(b"assign:2:14").hexdigest()
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*odd_documents(), (None, HEX), (7, HEX), (7, HEX), (7, "clean")]
     found = find_credentials(with_clashing_columns(documents(spark, rows), ["findings"]))
