@@ -17,15 +17,21 @@ def scores(model, rows):
     return model.score(rows).toPandas().sort_values("id").score.to_numpy()
 
 
-def test_boosting_on_bins_scores_like_mllib_wherever_the_rows_lie(spark, monkeypatch):
+def test_boosting_on_bins_scores_like_mllib_wherever_the_rows_lie(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(binned_trees, "MAX_CHAINED_TREES", 2)
     # Deeper nodes are so small that gains tie, and MLlib decides those by its rounding errors.
     monkeypatch.setattr(boosting, "MAX_DEPTH", 3)
     rows = spooled(vectors(spark, *noisy_problem(14_000, seed=1)))
     expected = scores(BoostedModel.fit_trees(for_mllib(rows), 4), rows)
-    found, moved = (scores(BoostedModel.fit_trees(r, 4), rows) for r in (rows, rows.repartition(5)))
+    found = scores(BoostedModel.fit_trees(rows, 4), rows)
     assert found == pytest.approx(expected, abs=1e-8)
-    assert np.array_equal(found, moved)
+
+    moved = BoostedModel.fit(rows.repartition(5), rows, max_rounds=4)
+    moved.save(str(tmp_path))
+    assert np.array_equal(scores(BoostedModel.load(spark, str(tmp_path)), rows), found)
+    labels = rows.select("id", "fraud").toPandas().sort_values("id").fraud.to_numpy()
+    loss = -np.log(np.abs(1 - labels - found)).mean()
+    assert moved.validation_curve[-1].logloss == pytest.approx(loss)
 
 
 def test_every_node_has_its_rows_mean_gradient_and_a_best_split(spark):
