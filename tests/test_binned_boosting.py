@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from paysieve.models import binned_trees, boosting
+from paysieve.models import binned_trees, boosting, validation
 from paysieve.models.binning import BinnedRows
 from paysieve.models.boosting import BoostedModel
 from paysieve.operators import oversampling
@@ -57,6 +57,23 @@ def test_every_node_has_its_rows_mean_gradient_and_a_best_split(spark):
         targets = 4 * signs / (1 + np.exp(2 * signs * margins))
 
 
+def test_trees_grown_on_bins_are_cut_back_to_the_stop(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "stopping_round", lambda _: 1)
+    points, labels = noisy_problem(200, seed=3)
+    rows = vectors(spark, points, labels)
+    boosted = BoostedModel.fit(rows, rows, max_rounds=2)
+    loss = -np.log(np.abs(1 - labels - scores(boosted, rows))).mean()
+    assert boosted.model.getNumTrees == 1
+    assert [point.logloss for point in boosted.validation_curve] == pytest.approx([loss])
+
+
+def test_the_folds_of_a_large_set_improve_tree_by_tree(spark):
+    progress = validation.boosting_progress(vectors(spark, *noisy_problem(200, seed=3)), 2, 2)
+    fitted = progress.where("subset = 'train'").toPandas()
+    losses = fitted.pivot(index="fold", columns="round_no", values="logloss")
+    assert losses.shape == (2, 2) and (losses[2] < losses[1]).all()
+
+
 def test_a_large_balanced_set_has_the_same_rows_without_being_laid_out(spark, monkeypatch):
     rows = vectors(spark, *noisy_problem(100, seed=1))
     small = oversampling.oversample(rows).rows
