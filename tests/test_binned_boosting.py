@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from paysieve.models import binned_trees, boosting, validation
 from paysieve.models.binning import BinnedRows
@@ -81,3 +82,18 @@ def test_a_large_balanced_set_has_the_same_rows_without_being_laid_out(spark, mo
     large = oversampling.oversample(rows).rows
     assert has_mllib_vectors(small) and not has_mllib_vectors(large)
     assert for_mllib(large).collect() == small.collect()
+
+
+def test_several_trees_share_one_cached_copy_of_the_rows_and_stay_the_same(spark, monkeypatch):
+    binned = BinnedRows.of(vectors(spark, *noisy_problem(600, seed=4)), 32)
+    weights, copies, persist = [1.0] + [0.3] * 5, [], RDD.persist
+
+    def watched(blocks, level):
+        copies.append(blocks)
+        return persist(blocks, level)
+
+    monkeypatch.setattr(RDD, "persist", watched)
+    trees = binned_trees.boost(binned, weights, 3)
+    assert len(copies) == 2 and not any(blocks.is_cached for blocks in copies)
+    monkeypatch.setattr(binned_trees, "TREES_PER_CACHING", 1)
+    assert trees == binned_trees.boost(binned, weights, 3)
